@@ -280,7 +280,7 @@ def stage_recruiting(rec: DataFrame) -> DataFrame:
 def venue_elevation_backfill(venues: DataFrame, fallback: DataFrame) -> DataFrame:
     """Elevation in feet: the venue's own metres if usable, else the fallback list."""
     txt = F.trim(F.col("v.elevation"))
-    metres = F.try_cast(txt, "double")
+    metres = txt.try_cast("double")
     own_ok = metres.isNotNull() & (metres != F.lit(config.ELEVATION_SENTINEL)) & ~F.isnan(metres)
     own_ft = F.when(own_ok, metres * F.lit(config.METRES_TO_FEET))
     fb = fallback.select(F.col("venue_id").alias("fb_id"), F.col("elevation_feet").alias("fb_ft"))
