@@ -141,3 +141,32 @@ def snake_case(name: str) -> str:
         else:
             out.append(ch)
     return "".join(out).lstrip("_")
+
+
+# Lanczos approximation of the gamma function, g = 7 with nine coefficients
+# (the widely published set; relative error about 1e-15 for x >= 0.5).
+LANCZOS_G = 7.0
+LANCZOS_COEFFICIENTS = (
+    0.99999999999980993, 676.5203681218851, -1259.1392167224028,
+    771.32342877765313, -176.61502916214059, 12.507343278686905,
+    -0.13857109526572012, 9.9843695780195716e-6, 1.5056327351493116e-7,
+)
+
+
+def log_gamma(x: str | Column) -> Column:
+    """ln Gamma(x) for x > 0 as a JVM-side expression.
+
+    Small arguments use ln Gamma(x) = ln Gamma(x + 1) - ln x, so the series
+    is only evaluated at x >= 1. Non-positive input gives NULL.
+    """
+    v = col_of(x).cast("double")
+    shifted = F.when(v < 1.0, v + 1.0).otherwise(v)
+    z = shifted - F.lit(1.0)
+    c = LANCZOS_COEFFICIENTS
+    a = F.lit(c[0])
+    for i in range(1, len(c)):
+        a = a + F.lit(c[i]) / (z + F.lit(float(i)))
+    t = z + F.lit(LANCZOS_G + 0.5)
+    lg = F.lit(0.5 * math.log(2 * math.pi)) + (z + F.lit(0.5)) * F.log(t) - t + F.log(a)
+    lg = F.when(v < 1.0, lg - F.log(v)).otherwise(lg)
+    return F.when(v > 0, lg)

@@ -17,7 +17,7 @@ from duelstat.functions.columns import (haversine_miles, heat_index, map_values,
                                         wind_chill)
 from duelstat.operators import aggregates as agg
 from duelstat.operators import plays as play_ops
-from duelstat.operators import prepare, quality, reshape, windows
+from duelstat.operators import prepare, quality, reshape, stats, windows
 from duelstat.plans.inputs import Inputs
 from duelstat.session import workspace
 from duelstat.sources import feeds, store
@@ -498,3 +498,85 @@ def season_rates(spark, root):
 def outcome_profile(spark, root):
     """Per conference, season-averaged scoring shape of conference games."""
     return agg.outcome_profile(Inputs(spark, root).completed)
+
+
+# ------------------------------------------------------------------ statistics
+
+
+def _game_values(inp: Inputs) -> DataFrame:
+    """Completed games with spread and total."""
+    return inp.completed.select(
+        "season", "conferenceGame", "neutralSite", "homeConference", "homePoints", "awayPoints",
+        (F.col("homePoints") - F.col("awayPoints")).alias("spread"),
+        (F.col("homePoints") + F.col("awayPoints")).alias("total"))
+
+
+def scoring_summary(spark, root):
+    """Team points, game spread and game total described per season."""
+    g = _game_values(Inputs(spark, root))
+    long = g.select("season", F.inline(F.array(
+        F.struct(F.lit("points").alias("measure"), F.col("homePoints").cast("double").alias("value")),
+        F.struct(F.lit("points").alias("measure"), F.col("awayPoints").cast("double").alias("value")),
+        F.struct(F.lit("spread").alias("measure"), F.col("spread").cast("double").alias("value")),
+        F.struct(F.lit("total").alias("measure"), F.col("total").cast("double").alias("value")))))
+    return stats.describe(long, "value", ["season", "measure"])
+
+
+def _team_points(inp: Inputs) -> DataFrame:
+    """Each team's points in each completed game, with its conference and season."""
+    return inp.completed.select("season", F.inline(F.array(
+        F.struct(F.col("homeConference").alias("conference"), F.col("homePoints").alias("points")),
+        F.struct(F.col("awayConference").alias("conference"), F.col("awayPoints").alias("points")))))
+
+
+def score_dispersion(spark, root):
+    """Variance-to-mean ratio of team points per conference."""
+    return stats.dispersion(_team_points(Inputs(spark, root)), "points", ["conference"])
+
+
+def overdispersion_test(spark, root):
+    """Poisson against negative-binomial fits of team points per season."""
+    return stats.overdispersion_test(_team_points(Inputs(spark, root)), "points", ["season"])
+
+
+def home_advantage_test(spark, root):
+    """Paired t-test of home minus away points at non-neutral sites, per season."""
+    g = _game_values(Inputs(spark, root)).where(~F.col("neutralSite"))
+    return stats.paired_ttest(g, "homePoints", "awayPoints", ["season"])
+
+
+def home_away_split_test(spark, root):
+    """Per team, pooled two-sample t-test of points at home against away."""
+    rows = Inputs(spark, root).team_rows.where(~F.col("neutral_site"))
+    return stats.two_sample_ttest(rows, "points_for", "is_home", ["team"])
+
+
+def conference_anova(spark, root):
+    """One-way ANOVA of conference-game totals across conferences, per season."""
+    g = _game_values(Inputs(spark, root)).where(F.col("conferenceGame"))
+    return stats.anova(g, "total", "homeConference", ["season"], min_n=10)
+
+
+def variance_equality_tests(spark, root):
+    """Bartlett and median-centred Levene tests of conference-game totals."""
+    g = _game_values(Inputs(spark, root)).where(F.col("conferenceGame"))
+    return stats.variance_tests(g, "total", "homeConference", min_n=10)
+
+
+def variance_components(spark, root):
+    """Conference, team and residual shares of the variance of team points."""
+    rows = Inputs(spark, root).team_rows
+    return stats.variance_components(rows, "points_for", "conference", "team")
+
+
+def season_distribution_shift(spark, root):
+    """Two-sample Kolmogorov-Smirnov test of game totals for each pair of seasons."""
+    g = _game_values(Inputs(spark, root))
+    return stats.distribution_shift(g, "total", "season").select(
+        F.col("period_a").alias("season_a"), F.col("period_b").alias("season_b"), "n_a", "n_b", "d", "p")
+
+
+def fit_distributions(spark, root):
+    """Normal, skew-normal and t fits of spreads and a log-normal fit of totals, per season."""
+    g = _game_values(Inputs(spark, root))
+    return stats.fit_distributions(g, "spread", "total", ["season"])
