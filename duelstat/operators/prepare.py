@@ -95,22 +95,57 @@ def activate_and_cap(df: DataFrame, elevation_min=2000.0, travel_min=1500.0, tz_
         .cast("int").alias("capped"))
 
 
-def dense_index(keys: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number the distinct rows of ``keys`` from 0 in ``order`` without a
-    single-partition window.
+def _global_positions(sorted_df: DataFrame) -> DataFrame:
+    """0-based position of every row of a globally sorted DataFrame.
 
-    The keys are range-partitioned by a global sort; each partition numbers
-    its rows locally, and a prefix sum over the per-partition counts (one row
-    per partition) gives each partition its offset.
+    After a sort, ``monotonically_increasing_id`` carries the partition index
+    in its upper bits and the row's place within the partition in the lower
+    33 bits. Per-partition counts (one row per partition) give each partition
+    its offset, so no row moves again.
     """
-    d = keys.distinct().orderBy(*order).withColumn("_pid", F.spark_partition_id())
-    local = d.withColumn("_rn", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)) - 1)
+    d = sorted_df.withColumn("_mid", F.monotonically_increasing_id())
+    d = d.withColumn("_pid", F.shiftright("_mid", 33)).withColumn(
+        "_rn", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
     counts = d.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
         "_off", F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
                            F.lit(0)))
-    return (local.join(F.broadcast(offsets.select("_pid", "_off")), "_pid")
-            .select(*order, (F.col("_off") + F.col("_rn")).cast("int").alias(name)))
+    return (d.join(F.broadcast(offsets.select("_pid", "_off")), "_pid")
+            .withColumn("_pos", F.col("_off") + F.col("_rn")).drop("_mid", "_pid", "_rn", "_off"))
+
+
+def dense_index(keys: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Number the distinct rows of ``keys`` from 0 in ``order`` without a
+    single-partition window: a global sort, then partition offsets."""
+    d = _global_positions(keys.distinct().orderBy(*order))
+    return d.select(*order, F.col("_pos").cast("int").alias(name))
+
+
+def exact_quantiles(df: DataFrame, col: str, qs: Sequence[float]) -> list:
+    """Quantiles with linear interpolation between order statistics.
+
+    The column is sorted across the cluster and only the (at most two per
+    quantile) order statistics needed are brought to the driver, so memory
+    does not grow with the number of distinct values. Returns None entries
+    when there are no values.
+    """
+    x = df.select(F.col(col).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    n = x.count()
+    if n == 0:
+        return [None for _ in qs]
+    wanted = set()
+    for q in qs:
+        h = q * (n - 1)
+        wanted.update({int(h // 1), min(int(h // 1) + 1, n - 1)})
+    pos = _global_positions(x.orderBy("_v"))
+    got = {r["_pos"]: r["_v"] for r in pos.where(F.col("_pos").isin(*sorted(wanted))).collect()}
+    out = []
+    for q in qs:
+        h = q * (n - 1)
+        lo = int(h // 1)
+        hi = min(lo + 1, n - 1)
+        out.append(got[lo] + (h - lo) * (got[hi] - got[lo]))
+    return out
 
 
 def encode_teams(team_rows: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from duelstat.functions.columns import (haversine_miles, heat_index, map_values,
                                         wind_chill)
 from duelstat.operators import aggregates as agg
 from duelstat.operators import plays as play_ops
-from duelstat.operators import prepare, quality, reshape, stats, windows
+from duelstat.operators import prepare, quality, regression, reshape, stats, windows
 from duelstat.plans.inputs import Inputs
 from duelstat.session import workspace
 from duelstat.sources import feeds, store
@@ -580,3 +580,123 @@ def fit_distributions(spark, root):
     """Normal, skew-normal and t fits of spreads and a log-normal fit of totals, per season."""
     g = _game_values(Inputs(spark, root))
     return stats.fit_distributions(g, "spread", "total", ["season"])
+
+
+# ------------------------------------------------------------------ correlation and regression
+
+EFFICIENCY_FEATURES = ["points_for", "points_against", "off_epa", "def_epa", "close_off_epa", "close_def_epa"]
+
+
+def efficiency_rows(inp: Inputs) -> DataFrame:
+    """Regular-season team rows with their game efficiency (inner join)."""
+    return inp.team_rows_regular.join(inp.game_efficiency, ["game_id", "team"])
+
+
+def feature_correlations(spark, root):
+    """Pearson correlations of team-game features, with p-values and flags."""
+    return regression.correlation_matrix(efficiency_rows(Inputs(spark, root)), EFFICIENCY_FEATURES)
+
+
+def _ols_rows(inp: Inputs) -> DataFrame:
+    rows = efficiency_rows(inp)
+    opp = inp.game_efficiency.select("game_id", F.col("team").alias("opponent"),
+                                     F.col("def_epa").alias("opp_def_epa"))
+    return rows.join(opp, ["game_id", "opponent"], "left")
+
+
+POINTS_TERMS = ["off_epa", "opp_def_epa"]
+
+
+def points_ols(spark, root):
+    """Per-season least squares of points on own offensive and opponent defensive EPA."""
+    return regression.ols(_ols_rows(Inputs(spark, root)), "points_for", POINTS_TERMS, ["season"])
+
+
+def points_residuals_frame(inp: Inputs) -> DataFrame:
+    rows = _ols_rows(inp)
+    coefs = regression.ols(rows, "points_for", POINTS_TERMS, ["season"])
+    return regression.residualize(rows, coefs, "points_for", POINTS_TERMS, ["season"])
+
+
+def points_residuals(spark, root):
+    """Prediction and residuals of points scored from the per-season fit."""
+    return points_residuals_frame(Inputs(spark, root)).select(
+        "game_id", "team", "predicted", "residual", "abs_residual", "sq_residual")
+
+
+def largest_misses(spark, root, k: int = 25):
+    """The team games with the largest absolute residual of points scored."""
+    r = points_residuals_frame(Inputs(spark, root)).where(F.col("residual").isNotNull())
+    top = r.orderBy(F.col("abs_residual").desc(), "game_id", "team").limit(k)
+    w = Window.orderBy(F.col("abs_residual").desc(), "game_id", "team")
+    return top.select(F.row_number().over(w).alias("rank"), "game_id", "team", "residual", "abs_residual")
+
+
+CLOSE_CONTROLS = ["close_off_epa", "close_def_epa"]
+
+
+def _rest_rows(inp: Inputs) -> DataFrame:
+    rest = trailing_form_frame(inp).select("game_id", "team", "rest_days")
+    return efficiency_rows(inp).join(rest, ["game_id", "team"], "left")
+
+
+def partial_correlation(spark, root):
+    """Per season, correlation of rest days with points after close-game efficiency."""
+    return regression.partial_corr(_rest_rows(Inputs(spark, root)), "rest_days", "points_for",
+                                   CLOSE_CONTROLS, ["season"])
+
+
+def threshold_scan(spark, root, cuts=(7, 10, 14)):
+    """Partial correlation of rest days with points above and below each cut."""
+    rows = _rest_rows(Inputs(spark, root))
+    tags = F.array(*[F.struct(F.lit(c).alias("cut"), F.lit(side).alias("side"), cond.alias("keep"))
+                     for c in cuts
+                     for side, cond in (("above", F.col("rest_days") > c), ("below", F.col("rest_days") <= c))])
+    tagged = rows.select("*", F.inline(F.filter(tags, lambda t: t["keep"]))).drop("keep")
+    return regression.partial_corr(tagged, "rest_days", "points_for", CLOSE_CONTROLS, ["cut", "side"]).select(
+        "cut", "side", "n", "r", "p")
+
+
+def quantile_spread(spark, root, uneven_gap: float = 3.0):
+    """Mean and SD of points per quartile of offensive EPA, flagging uneven spread."""
+    rows = efficiency_rows(Inputs(spark, root)).where(F.col("off_epa").isNotNull())
+    edges = sorted(set(prepare.exact_quantiles(rows, "off_epa", [0.25, 0.5, 0.75])) - {None})
+    b = F.lit(1)
+    for e in edges:
+        b = b + F.when(F.col("off_epa") > F.lit(e), 1).otherwise(0)
+    g = rows.groupBy(b.alias("bin")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg(F.col("points_for").cast("double")).alias("mean_points"),
+        F.stddev_samp(F.col("points_for").cast("double")).alias("sd_points"))
+    spread = g.agg((F.max("sd_points") - F.min("sd_points") > uneven_gap).alias("uneven"))
+    return (g.withColumn("_k", F.lit(1)).join(spread.withColumn("_k", F.lit(1)), "_k")
+            .select(F.col("bin").cast("int").alias("bin"), "n", "mean_points", "sd_points", "uneven"))
+
+
+STABILITY_MEASURES = ["off_ppa", "def_ppa", "off_success_rate", "def_success_rate", "off_explosiveness",
+                      "def_explosiveness"]
+
+
+def season_stability(spark, root, min_pairs: int = 10, stable: float = 0.40, strong: float = 0.60):
+    """Correlation of team-season measures with the same team's next season."""
+    adv = Inputs(spark, root).advanced
+    long = adv.select("team", "season", F.inline(F.array(*[
+        F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in STABILITY_MEASURES])))
+    nxt = long.select("team", "measure", (F.col("season") - 1).alias("season"), F.col("value").alias("next_value"))
+    pairs = long.join(nxt, ["team", "measure", "season"]).where(
+        F.col("value").isNotNull() & F.col("next_value").isNotNull())
+    per = (pairs.groupBy("measure", "season")
+           .agg(F.count(F.lit(1)).alias("n"), F.corr("value", "next_value").alias("r"))
+           .where(F.col("n") >= min_pairs)
+           .withColumn("r", F.when(~F.isnan("r"), F.col("r"))))
+    overall = per.groupBy("measure").agg(F.sum("n").alias("n"), F.avg("r").alias("r"))
+    mr = F.col("r")
+    overall = overall.select("measure", F.lit(None).cast("int").alias("season"), "n", "r",
+                             F.when(mr >= strong, "strong").when(mr >= stable, "stable")
+                             .when(mr.isNotNull(), "unstable").alias("label"))
+    return per.select("measure", "season", "n", "r", F.lit(None).cast("string").alias("label")).unionByName(overall)
+
+
+def bootstrap_correlation(spark, root, replicates: int = 1000, seed: int = 42):
+    """Correlation of offensive EPA with points and its 95% bootstrap interval."""
+    rows = efficiency_rows(Inputs(spark, root))
+    return regression.bootstrap_corr(rows, "off_epa", "points_for", ["game_id", "team"], replicates, seed)
