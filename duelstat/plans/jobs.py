@@ -17,7 +17,7 @@ from duelstat.functions.columns import (haversine_miles, heat_index, map_values,
                                         wind_chill)
 from duelstat.operators import aggregates as agg
 from duelstat.operators import plays as play_ops
-from duelstat.operators import prepare, quality, regression, reshape, stats, windows
+from duelstat.operators import cluster, prepare, quality, regression, reshape, stats, windows
 from duelstat.plans.inputs import Inputs
 from duelstat.session import workspace
 from duelstat.sources import feeds, store
@@ -700,3 +700,102 @@ def bootstrap_correlation(spark, root, replicates: int = 1000, seed: int = 42):
     """Correlation of offensive EPA with points and its 95% bootstrap interval."""
     rows = efficiency_rows(Inputs(spark, root))
     return regression.bootstrap_corr(rows, "off_epa", "points_for", ["game_id", "team"], replicates, seed)
+
+
+# ------------------------------------------------------------------ style clusters
+
+ARCHETYPE_SEASONS = (2022, 2023, 2024, 2025)
+
+
+def style_rows(inp: Inputs) -> DataFrame:
+    """Offensive style rows of the clustering seasons."""
+    return inp.style_metrics.where((F.col("side") == "offense") & F.col("season").isin(*ARCHETYPE_SEASONS))
+
+
+def archetype_frame(spark, root, k: int = 4, seeds=tuple(range(1, 9)), store: bool = True):
+    inp = Inputs(spark, root)
+    a, cent, mom = cluster.fit_archetypes(style_rows(inp), list(config.STYLE_FEATURES), k, seeds=seeds)
+    if store:
+        base = f"{workspace(spark, root)}/archetypes/k={k}"
+        cent.write.mode("overwrite").parquet(f"{base}/centroids")
+        mom.write.mode("overwrite").parquet(f"{base}/scaling")
+    return a
+
+
+def fit_style_archetypes(spark, root):
+    """Offensive style clusters of team-seasons (k = 4), with centroids and scaling stored."""
+    return archetype_frame(spark, root).select("team", "season", "cluster", "distance", "inertia")
+
+
+def select_cluster_count(spark, root):
+    """Inertia, silhouette and smallest share for k = 2..8, and the chosen k."""
+    return cluster.select_k(style_rows(Inputs(spark, root)), list(config.STYLE_FEATURES))
+
+
+def cluster_profile(spark, root):
+    """Per style cluster: size, share, distinct teams and raw-unit means."""
+    a = archetype_frame(spark, root, store=False)
+    total = a.agg(F.count(F.lit(1)).alias("_all"))
+    g = a.groupBy("cluster").agg(
+        F.count(F.lit(1)).alias("rows"), F.countDistinct("team").alias("teams"),
+        *[F.avg(c).alias(c) for c in ("rush_rate", "success_rate", "epa_per_play", "explosive_rate")])
+    return (g.withColumn("_k", F.lit(1)).join(total.withColumn("_k", F.lit(1)), "_k")
+            .select("cluster", "rows", (F.col("rows") / F.col("_all")).alias("share"), "teams",
+                    "rush_rate", "success_rate", "epa_per_play", "explosive_rate"))
+
+
+def cluster_exemplars(spark, root, per_cluster: int = 8):
+    """The members nearest each cluster's raw-unit centroid."""
+    a = archetype_frame(spark, root, store=False)
+    feats = list(config.STYLE_FEATURES)
+    cent = a.groupBy("cluster").agg(*[F.avg(c).alias(f"_c_{c}") for c in feats])
+    j = a.join(F.broadcast(cent), "cluster")
+    dist = F.sqrt(sum((F.pow(F.col(c) - F.col(f"_c_{c}"), 2) for c in feats[1:]),
+                      F.pow(F.col(feats[0]) - F.col(f"_c_{feats[0]}"), 2)))
+    j = j.withColumn("raw_distance", dist)
+    top = agg.top_k_per_group(j, ["cluster"], [F.col("raw_distance").asc(), F.col("team").asc(),
+                                               F.col("season").asc()], per_cluster)
+    return top.select("cluster", F.col("rank").cast("int").alias("rank"), "team", "season",
+                      F.col("raw_distance").alias("distance"))
+
+
+def matchup_labels(spark, root):
+    """Each completed game labelled by the two sides' style clusters."""
+    inp = Inputs(spark, root)
+    a = archetype_frame(spark, root, store=False).select("team", "season", "cluster")
+    g = inp.completed.select(F.col("id").alias("game_id"), "season", "homeTeam", "awayTeam")
+    h = a.select(F.col("team").alias("homeTeam"), "season", F.col("cluster").alias("home_cluster"))
+    w = a.select(F.col("team").alias("awayTeam"), "season", F.col("cluster").alias("away_cluster"))
+    j = g.join(h, ["homeTeam", "season"], "left").join(w, ["awayTeam", "season"], "left")
+    return j.select("game_id", "home_cluster", "away_cluster",
+                    F.concat(F.col("home_cluster").cast("string"), F.lit("_vs_"),
+                             F.col("away_cluster").cast("string")).alias("matchup"))
+
+
+def label_transitions(spark, root, stable: float = 0.45):
+    """Season-to-season retention of team style clusters and transition counts."""
+    a = archetype_frame(spark, root, store=False).select("team", "season", "cluster")
+    nxt = a.select("team", (F.col("season") - 1).alias("season"), F.col("cluster").alias("to_cluster"))
+    pairs = a.withColumnRenamed("cluster", "from_cluster").join(nxt, ["team", "season"])
+    counts = pairs.groupBy("from_cluster", "to_cluster").agg(F.count(F.lit(1)).alias("n"))
+    keep = pairs.groupBy("from_cluster").agg(
+        (F.count(F.when(F.col("from_cluster") == F.col("to_cluster"), 1)) / F.count(F.lit(1))).alias("retention"))
+    return counts.join(keep, "from_cluster").select(
+        "from_cluster", "to_cluster", "n", "retention", (F.col("retention") >= stable).alias("stable"))
+
+
+def cluster_stability(spark, root, runs: int = 20, k: int = 4):
+    """Co-assignment of team-seasons across seeded clusterings, per row and cluster."""
+    inp = Inputs(spark, root)
+    feats = list(config.STYLE_FEATURES)
+    scaled, _ = cluster.scale_features(style_rows(inp), feats, ["team", "season"])
+    scaled = scaled.cache()
+    canon_centers, _ = cluster.fit_kmeans(scaled, feats, k)
+    canonical = cluster.assign(scaled, feats, canon_centers).select("team", "season", "cluster")
+    labelled = None
+    for run in range(runs):
+        centers, _ = cluster.fit_kmeans(scaled, feats, k, seeds=(1000 + run,))
+        lab = cluster.assign(scaled, feats, centers).select(F.lit(run).alias("run"), "team", "season",
+                                                            F.col("cluster").alias("label"))
+        labelled = lab if labelled is None else labelled.unionByName(lab)
+    return cluster.co_assignment(canonical, labelled)
