@@ -21,6 +21,7 @@ from duelstat.operators import cluster, prepare, quality, regression, reshape, s
 from duelstat.plans.inputs import Inputs
 from duelstat.session import workspace
 from duelstat.sources import feeds, store
+from duelstat.streaming import plays as play_stream
 
 # ------------------------------------------------------------------ loads
 
@@ -799,3 +800,189 @@ def cluster_stability(spark, root, runs: int = 20, k: int = 4):
                                                             F.col("cluster").alias("label"))
         labelled = lab if labelled is None else labelled.unionByName(lab)
     return cluster.co_assignment(canonical, labelled)
+
+
+# ------------------------------------------------------------------ assembled tables
+
+
+def game_team_features_frame(inp: Inputs) -> DataFrame:
+    base = inp.team_rows_regular
+    eff = inp.game_efficiency
+    script = inp.game_script.select("game_id", "team", "avg_margin", "script", "script_ordinal")
+    form = trailing_form_frame(inp).drop("season")
+    prior = reshape.join_prior_period(base.select("game_id", "team", "opponent", "season"), inp.sp_ratings,
+                                      ["opponent"], ["team_name"], "season", "season",
+                                      {"sp_rating": "opp_prior_rating"}).select("game_id", "team",
+                                                                                "opp_prior_rating")
+    return (base.join(eff, ["game_id", "team"], "left").join(script, ["game_id", "team"], "left")
+            .join(form, ["game_id", "team"], "left").join(prior, ["game_id", "team"], "left")
+            .withColumn("elo_diff", F.col("pregame_elo") - F.col("opponent_pregame_elo")))
+
+
+def game_team_features(spark, root):
+    """Regular-season team-game table: efficiency, script, form, rest, prior opponent rating, Elo."""
+    return game_team_features_frame(Inputs(spark, root))
+
+
+def team_season_features_frame(inp: Inputs) -> DataFrame:
+    spine = reshape.team_season_spine(inp.completed, inp.fbs_teams)
+    record = agg.season_record(inp.team_rows_regular)
+    sp = inp.sp_ratings.drop("conference").withColumnRenamed("team_name", "team")
+    stats_wide = inp.team_stats_wide.drop("conference").withColumnRenamed("games", "stat_games")
+    adv = inp.advanced.select("team", "season", "off_ppa", "def_ppa", "off_success_rate", "def_success_rate",
+                              "off_explosiveness", "def_explosiveness")
+    rec = agg.recruiting_three_year(inp.recruiting).select("team", F.col("year").alias("season"),
+                                                            "recruiting_3yr")
+    return (spine.join(record, ["team", "season"], "left").join(sp, ["team", "season"], "left")
+            .join(stats_wide, ["team", "season"], "left").join(adv, ["team", "season"], "left")
+            .join(rec, ["team", "season"], "left")
+            .withColumn("epa_diff", F.coalesce(F.col("off_ppa"), F.lit(0.0)) - F.coalesce(F.col("def_ppa"), F.lit(0.0))))
+
+
+def team_season_features(spark, root):
+    """Team-season table: record, ratings, stats, EPA difference and three-year recruiting."""
+    return team_season_features_frame(Inputs(spark, root))
+
+
+def team_season_context(spark, root):
+    """Per team-season rates, game-script shares and close-game measures."""
+    inp = Inputs(spark, root)
+    rates = season_rates(spark, root)
+    shares = agg.label_shares(inp.game_script.join(inp.team_rows_regular.select("game_id", "team"),
+                                                   ["game_id", "team"]),
+                              ["team", "season"], "script", config.SCRIPT_LABELS).withColumnRenamed(
+        "games", "scripted_games")
+    p = inp.plays(["offense", "period", "offenseScore", "defenseScore"])
+    close = agg.close_game_counts(inp.team_rows_regular, play_ops.close_play_games(p)).drop("games")
+    eff = inp.rows_with_efficiency.groupBy("team", "season").agg(
+        F.avg("off_epa").alias("mean_off_epa"), F.avg("def_epa").alias("mean_def_epa"),
+        F.avg(F.when(F.col("close_off_plays") > 0, F.col("close_off_epa"))).alias("mean_close_off_epa"),
+        F.sum("close_off_plays").alias("close_off_plays"))
+    return (rates.join(shares, ["team", "season"], "full").join(close, ["team", "season"], "full")
+            .join(eff, ["team", "season"], "left"))
+
+
+def game_environment(spark, root):
+    """Per game with a Division I side: visitor travel, climb, zone shift and kickoff weather."""
+    inp = Inputs(spark, root)
+    d1 = config.DIVISION_ONE_CONFERENCES
+    games = inp.first_games.where(F.col("homeConference").isin(*d1) | F.col("awayConference").isin(*d1)) \
+        .select(F.col("id").alias("game_id"), "season", "week", F.col("homeTeam").alias("home_team"),
+                F.col("neutralSite").alias("neutral_site"))
+    travel = visitor_travel_frame(inp).drop("season")
+    kick = feeds.weather_at_kickoff(inp.games, inp.table("weather_hourly")).select(
+        "game_id", "kickoff_hour", "precipitation_in", "wind_gusts_mph", "humidity_pct", "weather_code")
+    flags = weather_flags_frame(inp)
+    return (games.join(travel, "game_id", "left").join(kick, "game_id", "left")
+            .join(flags, "game_id", "left"))
+
+
+# ------------------------------------------------------------------ incremental loads
+
+
+def ingest_plays_stream(spark, root):
+    """Stream play deliveries into the play table, once per play id, resumable."""
+    base = workspace(spark, root)
+    play_stream.ingest_plays(spark, root, f"{base}/plays", f"{base}/_streams/plays", pattern="plays.parquet")
+    return play_stream.play_table(spark, f"{base}/plays").select(*feeds.PLAY_COLUMNS.values())
+
+
+def refresh_sources(spark, root):
+    """Load new deliveries of every source into its table, then list games still lacking weather.
+
+    Games, plays and weather are insert-once (first delivery wins); odds,
+    teams, venues, ratings, recruiting and both stats feeds are keyed upserts
+    that overwrite only their value columns. Each table lives under the
+    shared folder; a per-table load summary is stored beside them.
+    """
+    inp = Inputs(spark, root)
+    base = workspace(spark, root)
+    counts = []
+    load_games(spark, root)
+    counts.append(("games", spark.read.parquet(f"{base}/games").count()))
+    ingest_plays_stream(spark, root)
+    counts.append(("plays", store.read_versioned(spark, f"{base}/plays").count()))
+    for name, fn in (("odds", flatten_odds), ("team_stats", pivot_team_stats), ("sp_ratings", stage_sp_ratings),
+                     ("teams", stage_fbs_teams)):
+        counts.append((name, fn(spark, root).count()))
+    venues = feeds.venue_elevation_backfill(inp.table("venues"), inp.table("venue_elevations"))
+    counts.append(("venues", store.upsert(spark, f"{base}/venues", venues, ["venue_id"],
+                                          [c for c in venues.columns if c != "venue_id"]).count()))
+    rec = inp.recruiting
+    counts.append(("recruiting", store.upsert(spark, f"{base}/recruiting", rec, ["year", "team"],
+                                              ["points", "rank", "commits"]).count()))
+    adv = inp.advanced
+    counts.append(("advanced_stats", store.upsert(spark, f"{base}/advanced_stats", adv, ["season", "team"],
+                                                  [c for c in adv.columns if c not in ("season", "team")]).count()))
+    weather = _weather_table(spark, root)
+    counts.append(("weather", weather.count()))
+    spark.createDataFrame(counts, "table_name string, rows bigint").withColumn(
+        "loaded_at", F.current_timestamp()).write.mode("append").parquet(f"{base}/_loads")
+    return feeds.games_missing_weather(inp.games, inp.table("venues"), weather)
+
+
+def build_feature_layer(spark, root):
+    """Build and store the team-game, team-season, context and environment tables, then check them.
+
+    Tables are written under the shared folder in dependency order (each
+    write also cuts the lineage for the next step); the result lists each
+    table's row count and its check violations.
+    """
+    inp = Inputs(spark, root)
+    base = f"{workspace(spark, root)}/features"
+    built = {}
+    for name, frame in (("game_team_features", lambda: game_team_features_frame(inp)),
+                        ("team_season_features", lambda: team_season_features_frame(inp)),
+                        ("team_season_context", lambda: team_season_context(spark, root)),
+                        ("game_environment", lambda: game_environment(spark, root))):
+        frame().write.mode("overwrite").parquet(f"{base}/{name}")
+        built[name] = spark.read.parquet(f"{base}/{name}")
+    gtf = built["game_team_features"]
+    checks = [
+        ("game_team_features", "unique_game_team",
+         gtf.groupBy("game_id", "team").count().where(F.col("count") > 1).count()),
+        ("game_team_features", "two_rows_per_game",
+         gtf.groupBy("game_id").count().where(F.col("count") != 2).count()),
+        ("team_season_features", "unique_team_season",
+         built["team_season_features"].groupBy("team", "season").count().where(F.col("count") > 1).count()),
+        ("team_season_context", "unique_team_season",
+         built["team_season_context"].groupBy("team", "season").count().where(F.col("count") > 1).count()),
+        ("game_environment", "unique_game",
+         built["game_environment"].groupBy("game_id").count().where(F.col("count") > 1).count()),
+        ("game_environment", "travel_not_negative",
+         built["game_environment"].where(F.col("travel_miles") < 0).count()),
+    ]
+    rows = {n: df.count() for n, df in built.items()}
+    return spark.createDataFrame([(t, rows[t], c, int(v)) for t, c, v in checks],
+                                 "table_name string, rows bigint, check string, violations bigint") \
+        .withColumn("passed", F.col("violations") == 0)
+
+
+MODEL_SCALED = ["off_epa", "def_epa", "last3_off_epa", "last3_def_epa", "last3_points_for",
+                "last3_points_against", "opp_prior_rating", "elo_diff", "recruiting_3yr"]
+
+
+def model_features(spark, root):
+    """Scaled, imputed and capped team-game inputs for the score model.
+
+    Order: join, impute trailing form (earlier games, then team-season, then
+    all), activate and cap the visitor's environment (the host's is 0), then
+    z-score with sample SD clipped to +-3; the moments are stored.
+    """
+    inp = Inputs(spark, root)
+    g = game_team_features_frame(inp)
+    rec = agg.recruiting_three_year(inp.recruiting).select("team", F.col("year").alias("season"), "recruiting_3yr")
+    g = g.join(rec, ["team", "season"], "left")
+    for c in ("last3_off_epa", "last3_def_epa", "last3_points_for", "last3_points_against"):
+        filled = windows.earlier_mean_impute(g.select("game_id", "team", "season", "game_date", c), c)
+        g = g.drop(c).join(filled.withColumnRenamed("imputed", f"{c}_imputed"), ["game_id", "team"], "left")
+    env = cap_and_activate(spark, root)
+    g = g.join(env, "game_id", "left")
+    for c in ("elevation", "travel", "tz", "cold", "rest"):
+        g = g.withColumn(c, F.when(F.col("is_home"), F.lit(0.0)).otherwise(F.coalesce(F.col(c), F.lit(0.0))))
+    moments = prepare.fit_moments(g, MODEL_SCALED, ddof=1).cache()
+    moments.write.mode("overwrite").parquet(f"{workspace(spark, root)}/moments/model_features")
+    z = prepare.apply_moments(g, moments, MODEL_SCALED, clip=3.0)
+    return z.select("game_id", "team", "season", "week", "conference", "opponent", "is_home", "points_for",
+                    *[F.coalesce(F.col(f"{c}_z"), F.lit(0.0)).alias(f"{c}_z") for c in MODEL_SCALED],
+                    "elevation", "travel", "tz", "cold", "rest", F.coalesce("capped", F.lit(0)).alias("capped"))

@@ -107,3 +107,44 @@ def upsert(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str]
     merged.write.mode("overwrite").parquet(f"{path}/v={version}")
     spark.createDataFrame([(version,)], "version int").write.mode("append").parquet(f"{path}/_manifest")
     return spark.read.parquet(f"{path}/v={version}")
+
+
+def merge_earliest(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str], order: str) -> int:
+    """Keep, for every key, the row with the smallest ``order`` ever delivered.
+
+    The common case (a key not stored yet) is an append to the current
+    version, which a replayed batch repeats as a no-op because of the anti-
+    join. Only when a batch brings an earlier delivery of a stored key (a late
+    file holding an older record) is the table rewritten, copy-on-write, into a
+    new version. Returns the number of rows inserted or replaced.
+    """
+    fresh = first_by_key(batch, keys, order).cache()
+    current = read_versioned(spark, path)
+    if current is None:
+        fresh.write.mode("overwrite").parquet(f"{path}/v=1")
+        spark.createDataFrame([(1,)], "version int").write.mode("append").parquet(f"{path}/_manifest")
+        n = fresh.count()
+        fresh.unpersist()
+        return n
+    stored = current.select(*keys, F.col(order).alias("_stored_order"))
+    j = fresh.join(stored, list(keys), "left")
+    unseen = j.where(F.col("_stored_order").isNull()).drop("_stored_order")
+    earlier = j.where(F.col(order) < F.col("_stored_order")).drop("_stored_order").cache()
+    n_earlier = earlier.count()
+    if n_earlier == 0:
+        n = unseen.count()
+        if n:
+            v = current_version(spark, path)
+            unseen.write.mode("append").parquet(f"{path}/v={v}")
+        fresh.unpersist()
+        earlier.unpersist()
+        return n
+    v = current_version(spark, path)
+    kept = current.join(earlier.select(*keys), list(keys), "left_anti")
+    merged = kept.unionByName(unseen).unionByName(earlier)
+    merged.write.mode("overwrite").parquet(f"{path}/v={v + 1}")
+    spark.createDataFrame([(v + 1,)], "version int").write.mode("append").parquet(f"{path}/_manifest")
+    n = unseen.count() + n_earlier
+    fresh.unpersist()
+    earlier.unpersist()
+    return n
