@@ -17,7 +17,7 @@ from duelstat.functions.columns import (haversine_miles, heat_index, map_values,
                                         wind_chill)
 from duelstat.operators import aggregates as agg
 from duelstat.operators import plays as play_ops
-from duelstat.operators import cluster, prepare, quality, regression, reshape, stats, windows
+from duelstat.operators import cluster, prepare, quality, regression, reshape, screening, stats, windows
 from duelstat.plans.inputs import Inputs
 from duelstat.session import workspace
 from duelstat.sources import feeds, store
@@ -986,3 +986,144 @@ def model_features(spark, root):
     return z.select("game_id", "team", "season", "week", "conference", "opponent", "is_home", "points_for",
                     *[F.coalesce(F.col(f"{c}_z"), F.lit(0.0)).alias(f"{c}_z") for c in MODEL_SCALED],
                     "elevation", "travel", "tz", "cold", "rest", F.coalesce("capped", F.lit(0)).alias("capped"))
+
+
+# ------------------------------------------------------------------ screening
+
+
+def rated_games(inp: Inputs, rating_lag: int = 0) -> DataFrame:
+    """Completed regular-season games with spread, Elo difference and the
+    rating difference from ``rating_lag`` seasons earlier (0 uses the same
+    season's final ratings, which are not known before the game)."""
+    g = inp.completed.where(F.col("seasonType") == "regular")
+    r = inp.sp_ratings.select((F.col("season") + rating_lag).alias("season"), "team_name", "sp_rating")
+    h = r.select("season", F.col("team_name").alias("homeTeam"), F.col("sp_rating").alias("home_rating"))
+    a = r.select("season", F.col("team_name").alias("awayTeam"), F.col("sp_rating").alias("away_rating"))
+    g = g.join(h, ["season", "homeTeam"], "left").join(a, ["season", "awayTeam"], "left")
+    return g.select(F.col("id").alias("game_id"), "season", "week", "homeTeam", "awayTeam",
+                    (F.col("homePoints") - F.col("awayPoints")).cast("double").alias("spread"),
+                    (F.col("home_rating") - F.col("away_rating")).alias("rating_diff"),
+                    (F.col("homePregameElo") - F.col("awayPregameElo")).alias("elo_diff"))
+
+
+def rating_fit_frame(inp: Inputs, rating_lag: int = 0) -> DataFrame:
+    """Games with the rating model's predicted spread and residual (per-season fit)."""
+    g = rated_games(inp, rating_lag)
+    coefs = regression.ols(g, "spread", ["rating_diff"], ["season"])
+    return regression.residualize(g, coefs, "spread", ["rating_diff"], ["season"])
+
+
+def rating_surplus_frame(inp: Inputs, min_games: int = 7, rating_lag: int = 0) -> DataFrame:
+    fit = rating_fit_frame(inp, rating_lag).where(F.col("residual").isNotNull())
+    sides = fit.select("game_id", "season", "week", F.inline(F.array(
+        F.struct(F.col("homeTeam").alias("team"), F.lit(True).alias("is_home"), F.col("residual").alias("surplus")),
+        F.struct(F.col("awayTeam").alias("team"), F.lit(False).alias("is_home"),
+                 (-F.col("residual")).alias("surplus")))))
+    ctd = windows.mean_to_date(sides, {"surplus_ctd": F.col("surplus")})
+    ctd = ctd.withColumn("surplus_ctd", F.when(F.col("prior_games") >= min_games,
+                                               F.coalesce(F.col("surplus_ctd"), F.lit(0.0))).otherwise(F.lit(0.0)))
+    j = sides.select("game_id", "team", "is_home").join(ctd, ["game_id", "team"])
+    g = j.groupBy("game_id", "season", "week").agg(
+        F.max(F.when(F.col("is_home"), F.col("surplus_ctd"))).alias("home_surplus"),
+        F.max(F.when(~F.col("is_home"), F.col("surplus_ctd"))).alias("away_surplus"),
+        F.max(F.when(F.col("is_home"), F.col("prior_games"))).alias("home_prior_games"),
+        F.max(F.when(~F.col("is_home"), F.col("prior_games"))).alias("away_prior_games"))
+    return g.withColumn("surplus_delta", F.col("home_surplus") - F.col("away_surplus"))
+
+
+def rating_surplus(spark, root):
+    """Per game, home minus away mean-to-date surplus over the rating model (0 below seven games)."""
+    return rating_surplus_frame(Inputs(spark, root))
+
+
+def sign_agreement(spark, root):
+    """How often the surplus signal has the sign of the rating model's miss, by week and miss size."""
+    inp = Inputs(spark, root)
+    fit = rating_fit_frame(inp).select("game_id", "residual")
+    s = rating_surplus_frame(inp).join(fit, "game_id").where(
+        F.col("residual").isNotNull() & (F.col("residual") != 0) & (F.col("surplus_delta") != 0))
+    miss = F.abs(F.col("residual"))
+    size = F.when(miss < 7, "under_7").when(miss < 14, "7_to_14").otherwise("14_plus")
+    agree = (F.signum("residual") == F.signum("surplus_delta")).cast("double")
+    per = s.groupBy("week", size.alias("miss_size")).agg(F.count(F.lit(1)).alias("n"),
+                                                          F.avg(agree).alias("agreement"))
+    overall = s.groupBy("week").agg(F.count(F.lit(1)).alias("n"), F.avg(agree).alias("agreement")) \
+        .withColumn("miss_size", F.lit("all"))
+    return per.unionByName(overall).select("week", "miss_size", "n", "agreement")
+
+
+def predictor_crossover(spark, root):
+    """Adjusted R² of each predictor set by week, gain over the rating baseline, first crossover week."""
+    inp = Inputs(spark, root)
+    g = rated_games(inp)
+    rows = inp.team_rows_regular
+    ctd = windows.mean_to_date(rows, {"ctd_margin": (F.col("points_for") - F.col("points_against")).cast("double")})
+    sides = rows.select("game_id", "team", "is_home").join(ctd.select("game_id", "team", "ctd_margin"),
+                                                           ["game_id", "team"])
+    form = sides.groupBy("game_id").agg(
+        (F.max(F.when(F.col("is_home"), F.col("ctd_margin"))) - F.max(F.when(~F.col("is_home"), F.col("ctd_margin"))))
+        .alias("form_diff"))
+    g = g.join(form, "game_id", "left")
+    sets = {"rating": ["rating_diff"], "elo": ["elo_diff"], "form": ["form_diff"],
+            "rating_form": ["rating_diff", "form_diff"]}
+    fits = None
+    for name, xs in sets.items():
+        f = regression.ols(g, "spread", xs, ["week"]).where(F.col("term") == "intercept").select(
+            F.lit(name).alias("predictor_set"), "week", "n", "adj_r2")
+        fits = f if fits is None else fits.unionByName(f)
+    base = fits.where(F.col("predictor_set") == "rating").select("week", F.col("adj_r2").alias("_base"))
+    out = fits.join(base, "week", "left").withColumn("gain", F.col("adj_r2") - F.col("_base"))
+    first = out.where((F.col("gain") > 0) & (F.col("predictor_set") != "rating")).groupBy("predictor_set") \
+        .agg(F.min("week").alias("first_crossover_week"))
+    return out.join(first, "predictor_set", "left").select("predictor_set", "week", "n", "adj_r2", "gain",
+                                                           "first_crossover_week")
+
+
+SCAN_FEATURES = ["last3_off_epa", "last3_def_epa", "last3_win_pct", "last3_points_for", "last3_points_against",
+                 "rest_days", "opp_prior_rating", "elo_diff"]
+SCAN_TARGETS = ["points_for", "points_against"]
+
+
+def _band(n):
+    return F.when(n == 1, "1").when(n <= 4, "2-4").when(n <= 8, "5-8").when(n <= 12, "9-12").otherwise("13+")
+
+
+def signal_scan(spark, root):
+    """Partial correlation of candidate features with points for and against,
+    overall and by tier, conference and game band, with signal flags."""
+    inp = Inputs(spark, root)
+    g = reshape.assign_tier(game_team_features_frame(inp))
+    w = Window.partitionBy("team", "season").orderBy("game_date", "game_id")
+    g = g.withColumn("game_number", F.row_number().over(w))
+    strata = {"all": F.lit("all"), "tier": F.col("tier"), "conference": F.col("conference"),
+              "band": _band(F.col("game_number"))}
+    return screening.signal_scan(g, SCAN_FEATURES, SCAN_TARGETS, CLOSE_CONTROLS, strata)
+
+
+def variance_signal(spark, root, features=("rest_days", "last3_off_epa", "elo_diff", "opp_prior_rating")):
+    """Whether a feature explains the absolute or squared residual of points scored."""
+    inp = Inputs(spark, root)
+    res = points_residuals_frame(inp).select("game_id", "team", "abs_residual", "sq_residual",
+                                             *CLOSE_CONTROLS)
+    feats = game_team_features_frame(inp).select("game_id", "team", *features)
+    rows = res.join(feats, ["game_id", "team"])
+    strata = {"all": F.lit("all")}
+    scan = screening.signal_scan(rows, list(features), ["abs_residual", "sq_residual"], CLOSE_CONTROLS, strata)
+    raw = screening.signal_scan(rows, list(features), ["abs_residual", "sq_residual"], [], strata)
+    return scan.select("feature", "target", "n", F.col("r").alias("partial_r"), F.col("p").alias("partial_p"),
+                       "signal").join(raw.select("feature", "target", F.col("r").alias("raw_r"),
+                                                 F.col("p").alias("raw_p")), ["feature", "target"], "left")
+
+
+def category_effects(spark, root):
+    """Style-label effects on points after removing close-game efficiency within each season."""
+    inp = Inputs(spark, root)
+    rows = efficiency_rows(inp)
+    coefs = regression.ols(rows, "points_for", CLOSE_CONTROLS, ["season"])
+    res = regression.residualize(rows, coefs, "points_for", CLOSE_CONTROLS, ["season"])
+    a = archetype_frame(spark, root, store=False).select("team", "season", "cluster")
+    res = (res.join(a.withColumnRenamed("cluster", "offense_style"), ["team", "season"], "left")
+           .join(a.select(F.col("team").alias("opponent"), "season", F.col("cluster").alias("opponent_style")),
+                 ["opponent", "season"], "left")
+           .join(inp.game_script.select("game_id", "team", "script"), ["game_id", "team"], "left"))
+    return screening.category_effects(res, "residual", ["offense_style", "opponent_style", "script"])
