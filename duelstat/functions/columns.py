@@ -79,7 +79,8 @@ def haversine_miles(lat1, lon1, lat2, lon2, radius_m: float = 6378168.0, dp: int
     """Great-circle distance in miles on a sphere, NULL if any input is NULL."""
     la1, lo1, la2, lo2 = (F.radians(col_of(c)) for c in (lat1, lon1, lat2, lon2))
     a = F.pow(F.sin((la2 - la1) / 2), 2) + F.cos(la1) * F.cos(la2) * F.pow(F.sin((lo2 - lo1) / 2), 2)
-    metres = F.lit(2 * radius_m) * F.asin(F.sqrt(F.least(F.lit(1.0), a)))
+    # least() skips NULL, so the clamp is guarded to keep a missing input NULL.
+    metres = F.lit(2 * radius_m) * F.asin(F.sqrt(F.when(a.isNotNull(), F.least(F.lit(1.0), a))))
     return F.round(metres / F.lit(1609.344), dp)
 
 
@@ -113,14 +114,15 @@ def normal_cdf(z: str | Column, terms: int = 200) -> Column:
     """Standard normal distribution function as a JVM-side expression.
 
     Uses erf(x) = 2x/sqrt(pi) e^{-x^2} sum_n (2x^2)^n / (1*3*...*(2n+1)), whose
-    terms are all positive, evaluated in Horner form; |x| > 6.5 saturates.
+    terms are all positive. The series is summed in Horner form by one
+    ``aggregate`` over a descending sequence, so the expression stays shallow
+    whatever the number of terms; |x| > 6.5 saturates.
     """
     x = col_of(z).cast("double") / F.lit(math.sqrt(2.0))
     ax = F.least(F.abs(x), F.lit(6.5))
     a = F.lit(2.0) * ax * ax
-    s = F.lit(1.0)
-    for n in range(terms, 0, -1):
-        s = F.lit(1.0) + a / F.lit(2.0 * n + 1.0) * s
+    s = F.aggregate(F.sequence(F.lit(terms), F.lit(1), F.lit(-1)), F.lit(1.0),
+                    lambda acc, n: F.lit(1.0) + a / (F.lit(2.0) * n + F.lit(1.0)) * acc)
     erf_abs = F.least(F.lit(1.0), F.lit(2.0 / math.sqrt(math.pi)) * ax * F.exp(-ax * ax) * s)
     erf = F.when(x < 0, -erf_abs).otherwise(erf_abs)
     return F.when(x.isNotNull(), F.lit(0.5) * (F.lit(1.0) + erf))
@@ -170,3 +172,13 @@ def log_gamma(x: str | Column) -> Column:
     lg = F.lit(0.5 * math.log(2 * math.pi)) + (z + F.lit(0.5)) * F.log(t) - t + F.log(a)
     lg = F.when(v < 1.0, lg - F.log(v)).otherwise(lg)
     return F.when(v > 0, lg)
+
+
+def safe_corr(a: str | Column, b: str | Column) -> Column:
+    """Pearson correlation aggregate that is NULL, not an error, when either
+    column is constant (Spark's ``corr`` divides by zero under ANSI mode)."""
+    x, y = col_of(a).cast("double"), col_of(b).cast("double")
+    both = x.isNotNull() & y.isNotNull()
+    xs, ys = F.when(both, x), F.when(both, y)
+    sx, sy = F.stddev_samp(xs), F.stddev_samp(ys)
+    return F.when((sx > 0) & (sy > 0), F.covar_samp(xs, ys) / (sx * sy))

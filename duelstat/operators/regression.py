@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duelstat.functions import udfs
-from duelstat.functions.columns import finite_or_null
+from duelstat.functions.columns import finite_or_null, safe_corr
 
 
 def complete_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -116,8 +116,8 @@ def residualize(df: DataFrame, coefs: DataFrame, y: str, xs: Sequence[str], by:
     j = df.join(F.broadcast(wide), list(by), "left")
     pred = F.col("_b__intercept")
     for x in xs:
-        pred = pred + F.col(f"_b__{x}") * F.col(x).cast("double")
-    res = F.col(y).cast("double") - pred
+        pred = pred + F.col(f"_b__{x}") * finite_or_null(F.col(x).cast("double"))
+    res = finite_or_null(F.col(y).cast("double")) - pred
     return (j.withColumn("predicted", pred).withColumn("residual", res)
             .withColumn("abs_residual", F.abs(res)).withColumn("sq_residual", res * res)
             .drop(*[f"_b__{t}" for t in ["intercept", *xs]]))
@@ -179,7 +179,7 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str], high: float = 0.85, m
     names = sorted(cols)
     pairs = [(a, b) for i, a in enumerate(names) for b in names[i + 1:]]
     wide = rows.agg(F.count(F.lit(1)).alias("n"),
-                    *[F.corr(a, b).alias(f"_r{i}") for i, (a, b) in enumerate(pairs)])
+                    *[safe_corr(a, b).alias(f"_r{i}") for i, (a, b) in enumerate(pairs)])
     long = wide.select("n", F.inline(F.array(*[
         F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"),
                  F.when(~F.isnan(f"_r{i}"), F.col(f"_r{i}")).alias("r"))
@@ -263,7 +263,7 @@ def bootstrap_corr(df: DataFrame, x: str, y: str, key: Sequence[str], replicates
     rr = tot.select(F.when((cxx > 0) & (cyy > 0), cxy / F.sqrt(cxx * cyy)).alias("r"))
     alpha = (1.0 - level) / 2.0
     band = rr.agg(F.percentile("r", [alpha, 1.0 - alpha]).alias("_q"))
-    exact = rows.agg(F.count(F.lit(1)).alias("n"), F.corr("_x", "_y").alias("r"))
+    exact = rows.agg(F.count(F.lit(1)).alias("n"), safe_corr("_x", "_y").alias("r"))
     return (exact.withColumn("_k", F.lit(1)).join(band.withColumn("_k", F.lit(1)), "_k")
             .select("n", F.when(~F.isnan("r"), F.col("r")).alias("r"),
                     F.col("_q")[0].alias("lo"), F.col("_q")[1].alias("hi")))

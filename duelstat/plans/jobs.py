@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from duelstat import config
 from duelstat.functions.columns import (haversine_miles, heat_index, map_values, normal_cdf,
-                                        parse_instant, round_half_away, safe_ratio, utc_date,
+                                        parse_instant, round_half_away, safe_corr, safe_ratio, utc_date,
                                         wind_chill)
 from duelstat.operators import aggregates as agg
 from duelstat.operators import plays as play_ops
@@ -686,7 +686,7 @@ def season_stability(spark, root, min_pairs: int = 10, stable: float = 0.40, str
     pairs = long.join(nxt, ["team", "measure", "season"]).where(
         F.col("value").isNotNull() & F.col("next_value").isNotNull())
     per = (pairs.groupBy("measure", "season")
-           .agg(F.count(F.lit(1)).alias("n"), F.corr("value", "next_value").alias("r"))
+           .agg(F.count(F.lit(1)).alias("n"), safe_corr("value", "next_value").alias("r"))
            .where(F.col("n") >= min_pairs)
            .withColumn("r", F.when(~F.isnan("r"), F.col("r"))))
     overall = per.groupBy("measure").agg(F.sum("n").alias("n"), F.avg("r").alias("r"))
@@ -1127,3 +1127,10 @@ def category_effects(spark, root):
                  ["opponent", "season"], "left")
            .join(inp.game_script.select("game_id", "team", "script"), ["game_id", "team"], "left"))
     return screening.category_effects(res, "residual", ["offense_style", "opponent_style", "script"])
+
+
+def reference_sql(name: str) -> str:
+    """Reference SQL (DuckDB dialect) stating what a query returns, from ``plans/sql``."""
+    from importlib import resources
+
+    return resources.files("duelstat.plans").joinpath("sql", f"{name}.sql").read_text()

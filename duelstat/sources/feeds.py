@@ -149,17 +149,16 @@ def first_plays(plays: DataFrame, cols: Sequence[str], regular_only: bool = True
 
     The season type of a play never changes between deliveries, so the
     regular-season filter is applied before deduplication and reaches the
-    Parquet scan. Plays are shuffled once, by game; the dedup and every
-    per-game aggregate downstream reuse that partitioning.
+    Parquet scan, as does the column list. Deliveries that tie on the
+    receiving time are resolved by the kept values (game id first, NULL
+    first), so the choice is deterministic.
     """
     p = plays
     if regular_only:
         p = p.where(F.col("seasonType") == "regular")
     keep = [c for c in dict.fromkeys(cols) if c not in ("id", "gameId", "receivedAt")]
-    p = p.select("gameId", "id", "receivedAt", *keep).repartition("gameId")
-    return (p.groupBy("gameId", "id")
-            .agg(F.min_by(F.struct(*keep), F.col("receivedAt")).alias("_p"))
-            .select("gameId", "id", *[F.col("_p")[c].alias(c) for c in keep]))
+    p = p.select("id", "receivedAt", "gameId", *keep)
+    return first_by_key(p, ["id"], "receivedAt").select("gameId", "id", *keep)
 
 
 # ---------------------------------------------------------------- odds

@@ -32,12 +32,13 @@ def _try_read(spark: SparkSession, path: str) -> DataFrame | None:
 def first_by_key(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """One row per key: the row with the smallest ``order`` value.
 
-    Rows that tie on (key, order) must be identical, as in every delivered
-    feed here, so the choice among them does not matter.
+    Deliveries that tie on (key, order) but differ are resolved by the rest of
+    the row, compared column by column in table order (NULL first), so the
+    choice is the same on every run and every partitioning.
     """
     rest = [c for c in df.columns if c not in keys]
     return (df.groupBy(*keys)
-            .agg(F.min_by(F.struct(*rest), F.col(order)).alias("_first"))
+            .agg(F.min(F.struct(F.col(order).alias("_order"), *rest)).alias("_first"))
             .select(*keys, *[F.col("_first")[c].alias(c) for c in rest]))
 
 

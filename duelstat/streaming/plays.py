@@ -16,10 +16,12 @@ from duelstat.sources import feeds, store
 
 def ingest_plays(spark: SparkSession, landing: str, table: str, checkpoint: str, pattern: str = "*.parquet",
                  max_files_per_trigger: int | None = None) -> None:
-    """Process every delivery file in ``landing`` (matching ``pattern``) not
-    seen yet, then stop (``availableNow``)."""
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(landing).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """Process every delivery file under ``landing`` (matching ``pattern``, in
+    any subfolder) not seen yet, then stop (``availableNow``)."""
+    schema = (spark.read.option("pathGlobFilter", pattern).option("recursiveFileLookup", "true")
+              .parquet(landing).schema)
+    reader = (spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+              .option("recursiveFileLookup", "true"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(landing)
