@@ -713,7 +713,7 @@ def style_rows(inp: Inputs) -> DataFrame:
     return inp.style_metrics.where((F.col("side") == "offense") & F.col("season").isin(*ARCHETYPE_SEASONS))
 
 
-def archetype_frame(spark, root, k: int = 4, seeds=tuple(range(1, 9)), store: bool = True):
+def archetype_frame(spark, root, k: int = 4, seeds=(1, 2, 3), store: bool = True):
     inp = Inputs(spark, root)
     a, cent, mom = cluster.fit_archetypes(style_rows(inp), list(config.STYLE_FEATURES), k, seeds=seeds)
     if store:
