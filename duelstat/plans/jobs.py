@@ -17,7 +17,7 @@ from duelstat.functions.columns import (haversine_miles, heat_index, map_values,
                                         wind_chill)
 from duelstat.operators import aggregates as agg
 from duelstat.operators import plays as play_ops
-from duelstat.operators import cluster, prepare, quality, regression, reshape, screening, stats, windows
+from duelstat.operators import cluster, models, prepare, quality, regression, reshape, screening, stats, windows
 from duelstat.plans.inputs import Inputs
 from duelstat.session import workspace
 from duelstat.sources import feeds, store
@@ -1134,3 +1134,162 @@ def reference_sql(name: str) -> str:
     from importlib import resources
 
     return resources.files("duelstat.plans").joinpath("sql", f"{name}.sql").read_text()
+
+
+# ------------------------------------------------------------------ score models
+
+MODEL_INPUTS = ["last3_off_epa", "last3_def_epa", "opp_prior_rating", "elo_diff", "recruiting_3yr"]
+MODEL_FEATURES = [f"{c}_z" for c in MODEL_INPUTS]
+
+
+def model_rows(inp: Inputs) -> DataFrame:
+    """Regular-season team games with pre-game inputs, z-scored (sample SD,
+    clipped to +-3; a missing input counts as the mean)."""
+    g = game_team_features_frame(inp).where(F.col("conference").isNotNull())
+    rec = agg.recruiting_three_year(inp.recruiting).select("team", F.col("year").alias("season"), "recruiting_3yr")
+    g = g.join(rec, ["team", "season"], "left")
+    g = g.withColumn("is_home", F.col("is_home") & ~F.coalesce(F.col("neutral_site"), F.lit(False)))
+    mom = prepare.fit_moments(g, MODEL_INPUTS, ddof=1)
+    z = prepare.apply_moments(g, mom, MODEL_INPUTS, clip=3.0)
+    for c in MODEL_FEATURES:
+        z = z.withColumn(c, F.coalesce(F.col(c), F.lit(0.0)))
+    return z.select("game_id", "team", "opponent", "conference", "season", "week", "is_home", "points_for",
+                    *MODEL_FEATURES).cache()
+
+
+def _spec(family: str, **kw) -> models.ModelSpec:
+    return models.ModelSpec(family=family, features=kw.pop("features", MODEL_FEATURES), **kw)
+
+
+def _fit_and_store(spark, root, spec: models.ModelSpec, rows: DataFrame | None = None, name: str | None = None):
+    rows = rows if rows is not None else model_rows(Inputs(spark, root))
+    eff = models.fit(rows, spec)
+    path = f"{workspace(spark, root)}/models/{name or spec.family}"
+    eff.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path), rows
+
+
+def fit_score_model(spark, root):
+    """Log-normal points model: league, conference, attack, defense and home
+    effects, pre-game slopes and one SD per conference (posterior modes)."""
+    eff, _ = _fit_and_store(spark, root, _spec("lognormal"))
+    return eff
+
+
+def fit_count_model(spark, root):
+    """Negative-binomial points model with one dispersion per conference."""
+    eff, _ = _fit_and_store(spark, root, _spec("count"))
+    return eff
+
+
+def _scored(spark, root, family: str = "lognormal") -> DataFrame:
+    spec = _spec(family)
+    eff, rows = _fit_and_store(spark, root, spec)
+    return models.predict(rows, eff, spec)
+
+
+def predict_points(spark, root):
+    """Expected points for each team game from the fitted log-normal model's effect tables."""
+    return _scored(spark, root).select("game_id", "team", "opponent", "conference", "season",
+                                       F.col("y").alias("points_for"), "predicted")
+
+
+def mean_calibration_check(spark, root):
+    """Predicted minus observed mean points per team (tolerance 2) and conference (tolerance 3)."""
+    return models.mean_check(_scored(spark, root))
+
+
+def dispersion_check(spark, root):
+    """Observed against implied spread per conference, for both families."""
+    ln = models.dispersion_check(_scored(spark, root, "lognormal"), "lognormal").withColumn("family", F.lit("lognormal"))
+    nb = models.dispersion_check(_scored(spark, root, "count"), "count").withColumn("family", F.lit("count"))
+    return ln.unionByName(nb).select("family", "conference", "measure", "n", "observed", "implied", "ratio")
+
+
+MODEL_VARIANTS = {
+    "lognormal_full": dict(family="lognormal"),
+    "lognormal_no_team_effects": dict(family="lognormal", effects=("conference",)),
+    "lognormal_no_features": dict(family="lognormal", features=()),
+    "count_full": dict(family="count"),
+}
+
+
+def compare_model_variants(spark, root):
+    """Fit model variants by family, dropped effects and dropped features, and tabulate their checks."""
+    rows = model_rows(Inputs(spark, root))
+    out = None
+    for name, kw in MODEL_VARIANTS.items():
+        kw = dict(kw)
+        spec = _spec(kw.pop("family"), **kw)
+        eff, _ = _fit_and_store(spark, root, spec, rows, name)
+        scored = models.predict(rows, eff, spec)
+        checks = models.mean_check(scored).groupBy("kind").agg(
+            F.count(F.lit(1)).alias("levels"), F.count(F.when(F.col("passed"), 1)).alias("passed"),
+            F.max(F.abs("gap")).alias("worst_gap"))
+        team = checks.where(F.col("kind") == "team").select(
+            F.col("passed").alias("teams_passed"), F.col("levels").alias("teams"), F.col("worst_gap").alias("team_worst"))
+        conf = checks.where(F.col("kind") == "conference").select(
+            F.col("passed").alias("conferences_passed"), F.col("levels").alias("conferences"),
+            F.col("worst_gap").alias("conference_worst"))
+        err = scored.agg(F.sqrt(F.avg(F.pow(F.col("predicted") - F.col("y"), 2))).alias("rmse"),
+                         F.avg(F.abs(F.col("predicted") - F.col("y"))).alias("mae"))
+        row = (err.withColumn("_k", F.lit(1)).join(team.withColumn("_k", F.lit(1)), "_k")
+               .join(conf.withColumn("_k", F.lit(1)), "_k").drop("_k")
+               .withColumn("variant", F.lit(name)).withColumn("family", F.lit(spec.family)))
+        out = row if out is None else out.unionByName(row)
+    return out.select("variant", "family", "rmse", "mae", "teams", "teams_passed", "team_worst", "conferences",
+                      "conferences_passed", "conference_worst")
+
+
+def _draws(spark, root) -> DataFrame:
+    eff, _ = _fit_and_store(spark, root, _spec("lognormal"))
+    return models.draws_from_fit(eff.where(F.col("component").isin("intercept", "home", "conference")
+                                           | F.col("component").startswith("slope:")))
+
+
+def posterior_summary(spark, root):
+    """Mean, SD, quantiles and 94% highest-density interval of each parameter's draws."""
+    return models.summarize_draws(_draws(spark, root))
+
+
+def sampler_convergence(spark, root):
+    """Split R-hat and bulk and tail effective sample sizes per parameter, with pass flags."""
+    return models.convergence(_draws(spark, root))
+
+
+def predictive_checks(spark, root, draws: int = 100, seed: int = 7):
+    """Whether observed statistics fall within the 5-95% band of replicated
+    points, and the plausibility of replicated points.
+
+    Each team game is replicated ``draws`` times from the fitted log-normal
+    model (hash-seeded normal noise); statistics are computed per draw and
+    conference, then compared with the observed ones.
+    """
+    scored = _scored(spark, root)
+    rep = scored.select("game_id", "team", "conference", "eta", "scale", "y",
+                        F.explode(F.sequence(F.lit(0), F.lit(draws - 1))).alias("draw"))
+    h1 = F.xxhash64(F.lit(seed), "game_id", "team", "draw")
+    h2 = F.xxhash64(F.lit(seed + 1), "game_id", "team", "draw")
+    u1 = (F.pmod(h1, F.lit(1 << 52)).cast("double") + 0.5) / float(1 << 52)
+    u2 = (F.pmod(h2, F.lit(1 << 52)).cast("double") + 0.5) / float(1 << 52)
+    z = F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2 * 3.141592653589793) * u2)
+    rep = rep.withColumn("y_rep", F.greatest(F.exp(F.col("eta") + F.col("scale") * z) - 1, F.lit(0.0)))
+    per = rep.groupBy("conference", "draw").agg(
+        F.avg("y_rep").alias("mean"), F.stddev_samp("y_rep").alias("sd"),
+        F.avg((F.col("y_rep") > 49).cast("double")).alias("share_over_49"),
+        F.avg((F.col("y_rep") <= 70).cast("double")).alias("share_0_70"))
+    obs = scored.groupBy("conference").agg(
+        F.avg("y").alias("mean"), F.stddev_samp("y").alias("sd"),
+        F.avg((F.col("y") > 49).cast("double")).alias("share_over_49"),
+        F.avg((F.col("y") <= 70).cast("double")).alias("share_0_70"))
+    stats_ = ["mean", "sd", "share_over_49"]
+    band = per.groupBy("conference").agg(
+        *[F.percentile(s, [0.05, 0.95]).alias(f"_b_{s}") for s in stats_],
+        F.avg("share_0_70").alias("plausible_share"))
+    j = band.join(obs, "conference")
+    long = j.select("conference", "plausible_share", F.inline(F.array(*[
+        F.struct(F.lit(s).alias("statistic"), F.col(s).alias("observed"), F.col(f"_b_{s}")[0].alias("low"),
+                 F.col(f"_b_{s}")[1].alias("high")) for s in stats_])))
+    return long.select("conference", "statistic", "observed", "low", "high",
+                       F.col("observed").between(F.col("low"), F.col("high")).alias("inside"),
+                       "plausible_share", (F.col("plausible_share") >= 0.9).alias("plausible"))
