@@ -26,8 +26,13 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duelstat.session import stage_table
+
 EFFECTS_SCHEMA = "component string, level string, estimate double, se double"
 
+# Smallest per-conference SD of log points, so weights stay finite.
+MIN_SCALE = 0.05
+
 # Effect tables above this many levels are joined without a broadcast hint.
 BROADCAST_LEVELS = 200_000
 
@@ -89,7 +94,9 @@ def fit(df: DataFrame, spec: ModelSpec) -> DataFrame:
     """Fit the model to team-game rows (points_for, conference, team,
     opponent, is_home and the feature columns). Returns the effects table."""
     spark: SparkSession = df.sparkSession
-    rows = prepare_rows(df, spec).cache()
+    # Every sweep re-reads the rows: materialise them once in the shared
+    # checkpoint folder so each pass plans and scans a short lineage.
+    rows = stage_table(prepare_rows(df, spec), "rows")
     feats = list(spec.features)
     names = [e for e in spec.effects if e in EFFECT_KEYS]
     k = 2 + len(feats)
@@ -101,7 +108,7 @@ def fit(df: DataFrame, spec: ModelSpec) -> DataFrame:
     beta = np.zeros(k)
     beta[0] = t0["m"]
     tables = {n: spark.createDataFrame([], f"{EFFECT_KEYS[n]} string, e_{n} double") for n in names}
-    scale = rows.groupBy("conference").agg(F.lit(float(t0["s"] or 1.0)).alias("e_scale"))
+    scale = rows.groupBy("conference").agg(F.lit(max(float(t0["s"] or 1.0), MIN_SCALE)).alias("e_scale"))
     # Prior precision of the global coefficients: flat intercept, home and slopes shrunk to their means.
     prior_prec = np.zeros(k)
     prior_mean = np.zeros(k)
@@ -145,19 +152,20 @@ def fit(df: DataFrame, spec: ModelSpec) -> DataFrame:
             resid = F.lit(sign) * (F.col("_z") - glob - _effects_sum(names, skip=n))
             lam = 1.0 / spec.scales.get(n, 1.0) ** 2
             tab = part.groupBy(key).agg((F.sum(F.col("_w") * resid) / (F.sum("_w") + F.lit(lam))).alias(f"e_{n}"))
-            tables[n] = tab.checkpoint(eager=True)
+            tables[n] = stage_table(tab, f"effect-{n}")
         # Per-conference scale: residual SD (log-normal) or NB dispersion by moments.
         cur2 = _attach(rows, {**tables}, sizes)
         eta2 = _global_expr(beta, feats) + _effects_sum(names)
         if lognormal:
+            # A conference with one or two rows can fit exactly; keep its SD off zero.
             scale = cur2.groupBy("conference").agg(
-                F.sqrt(F.avg(F.pow(target - eta2, 2))).alias("e_scale"))
+                F.greatest(F.sqrt(F.avg(F.pow(target - eta2, 2))), F.lit(MIN_SCALE)).alias("e_scale"))
         else:
             mu2 = F.exp(eta2)
             inv_r = F.sum(F.pow(F.col("y") - mu2, 2) - mu2) / F.sum(mu2 * mu2)
             scale = cur2.groupBy("conference").agg(
                 (F.lit(1.0) / F.greatest(inv_r, F.lit(1e-4))).alias("e_scale"))
-        scale = scale.checkpoint(eager=True)
+        scale = stage_table(scale, "scale")
         cur.unpersist()
         if change < spec.tol:
             break
@@ -188,7 +196,6 @@ def fit(df: DataFrame, spec: ModelSpec) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    rows.unpersist()
     return out.withColumn("family", F.lit(spec.family))
 
 

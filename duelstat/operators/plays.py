@@ -182,3 +182,55 @@ def game_rates(plays: DataFrame) -> DataFrame:
                  ratio(fumble, rush).alias("fumble_rate"),
                  ratio(inter | fumble, scrimmage).alias("turnover_rate"),
                  F.avg(succ).alias("success_rate")))
+
+
+# Margin buckets from the team's own side (name, low, high), in points; a
+# bucket holds margins with low <= margin <= high.
+SCRIPT_BUCKETS = (
+    ("neutral", -10, 10),
+    ("ahead", 11, 20),
+    ("blowout_lead", 21, None),
+    ("behind", -20, -11),
+    ("blowout_deficit", None, -21),
+)
+# Buckets whose EPA is not reported (too few meaningful plays).
+SCRIPT_BUCKETS_NO_EPA = ("blowout_lead",)
+
+
+def script_bucket_games(plays: DataFrame, buckets=SCRIPT_BUCKETS, garbage_lead: int = 28) -> DataFrame:
+    """Per game and team, scrimmage plays split by score margin bucket.
+
+    Each scrimmage play is seen from both sides: the offense's margin is
+    offenseScore - defenseScore, the defense's is its negative. Plays where the
+    team leads by ``garbage_lead`` or more in the fourth period are left out.
+    Returns per bucket the offensive play count, offensive and defensive mean
+    EPA, offensive rush rate and the bucket's share of the team's plays.
+    """
+    pt = F.col("playType")
+    is_rush = pt.isin(*config.RUSH_TYPES)
+    p = plays.where(is_rush | pt.isin(*config.PASS_TYPES)).select(
+        "gameId", "season", "week", "ppa", "period", is_rush.alias("_rush"),
+        F.inline(F.array(
+            F.struct(F.col("offense").alias("team"), F.lit(True).alias("_off"),
+                     (F.col("offenseScore") - F.col("defenseScore")).alias("_margin")),
+            F.struct(F.col("defense").alias("team"), F.lit(False).alias("_off"),
+                     (F.col("defenseScore") - F.col("offenseScore")).alias("_margin")))))
+    garbage = (F.col("period") == 4) & (F.col("_margin") >= garbage_lead)
+    p = p.where(F.col("_margin").isNotNull() & ~garbage)
+    off, dfn, m = F.col("_off"), ~F.col("_off"), F.col("_margin")
+    aggs = [F.count(F.when(off, 1)).alias("_total")]
+    for name, lo, hi in buckets:
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (m >= lo)
+        if hi is not None:
+            cond = cond & (m <= hi)
+        aggs += [F.count(F.when(off & cond, 1)).alias(f"{name}_plays"),
+                 F.avg(F.when(off & cond, F.col("ppa"))).alias(f"{name}_off_epa"),
+                 F.avg(F.when(dfn & cond, F.col("ppa"))).alias(f"{name}_def_epa"),
+                 F.avg(F.when(off & cond, F.col("_rush").cast("double"))).alias(f"{name}_rush_rate")]
+    g = p.groupBy(F.col("gameId").alias("game_id"), "team").agg(
+        F.first("season").alias("season"), F.first("week").alias("week"), *aggs)
+    for name, _, _ in buckets:
+        g = g.withColumn(f"{name}_pct", F.when(F.col("_total") > 0, F.col(f"{name}_plays") / F.col("_total")))
+    return g.drop("_total")

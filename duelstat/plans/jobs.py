@@ -17,9 +17,9 @@ from duelstat.functions.columns import (haversine_miles, heat_index, map_values,
                                         wind_chill)
 from duelstat.operators import aggregates as agg
 from duelstat.operators import plays as play_ops
-from duelstat.operators import cluster, models, prepare, quality, regression, reshape, screening, stats, windows
+from duelstat.operators import cluster, models, players, prepare, quality, regression, reshape, screening, stats, windows
 from duelstat.plans.inputs import Inputs
-from duelstat.session import workspace
+from duelstat.session import cut_lineage, workspace
 from duelstat.sources import feeds, store
 from duelstat.streaming import plays as play_stream
 
@@ -121,6 +121,36 @@ def rates_to_date(spark, root):
     return out.select("game_id", "team", *[f"{n}_ctd" for n in names])
 
 
+def script_profile(spark, root):
+    """Game-script profile to date: per team game, the mean over the team's
+    earlier weeks of plays, offensive and defensive EPA, rush rate and share
+    of plays in five margin buckets (garbage time left out), plus the
+    team-season SD of the per-game neutral share."""
+    inp = Inputs(spark, root)
+    p = inp.plays(["season", "week", "offense", "defense", "playType", "ppa", "period",
+                   "offenseScore", "defenseScore"])
+    games = play_ops.script_bucket_games(p)
+    cols = {}
+    for name, _, _ in play_ops.SCRIPT_BUCKETS:
+        stats_ = ["plays", "off_epa", "def_epa", "rush_rate", "pct"]
+        if name in play_ops.SCRIPT_BUCKETS_NO_EPA:
+            stats_ = ["plays", "rush_rate", "pct"]
+        for s in stats_:
+            cols[f"gs_{name}_{s}_ctd"] = F.col(f"{name}_{s}").cast("double")
+    ctd = windows.mean_to_date(games, cols)
+    vol = games.groupBy("team", "season").agg(F.stddev_samp("neutral_pct").alias("gs_neutral_pct_volatility"))
+    return ctd.join(vol, ["team", "season"], "left").select(
+        "game_id", "team", "season", "week", "prior_games", *cols.keys(), "gs_neutral_pct_volatility")
+
+
+def player_continuity(spark, root):
+    """Primary passer and rusher of each team-season from play text, their
+    share of each game, and a flag when it stays below half the first-games
+    baseline for two straight games."""
+    p = Inputs(spark, root).plays(["season", "week", "offense", "playType", "playText"])
+    return players.continuity(p)
+
+
 def recruiting_three_year(spark, root):
     """Three-year mean recruiting points per team and year."""
     return agg.recruiting_three_year(Inputs(spark, root).recruiting)
@@ -625,6 +655,31 @@ def points_residuals(spark, root):
         "game_id", "team", "predicted", "residual", "abs_residual", "sq_residual")
 
 
+def flag_predictions(spark, root, rare_share: float = 0.10, z_cap: float = 3.0, rest_cap: int = 21):
+    """Flag point predictions that deserve a second look: the team's offensive
+    style cluster holds under ``rare_share`` of team-seasons, or an input is
+    past a cap (|z| above ``z_cap`` for the fitted inputs, rest above
+    ``rest_cap`` days)."""
+    inp = Inputs(spark, root)
+    pred = points_residuals_frame(inp)
+    mom = prepare.fit_moments(pred, POINTS_TERMS, ddof=1)
+    pred = prepare.apply_moments(pred, mom, POINTS_TERMS, suffix="_zraw")
+    rest = trailing_form_frame(inp).select("game_id", "team", "rest_days")
+    a = archetype_frame(spark, root, store=False).select("team", "season", "cluster")
+    total = a.count()
+    share = a.groupBy("cluster").agg((F.count(F.lit(1)) / F.lit(max(total, 1))).alias("cluster_share"))
+    a = a.join(F.broadcast(share), "cluster")
+    j = pred.join(rest, ["game_id", "team"], "left").join(a, ["team", "season"], "left")
+    caps = F.array(*[F.when(F.abs(F.col(f"{c}_zraw")) > z_cap, F.lit(c)) for c in POINTS_TERMS],
+                   F.when(F.col("rest_days") > rest_cap, F.lit("rest_days")))
+    j = j.withColumn("capped_inputs", F.filter(caps, lambda x: x.isNotNull()))
+    rare = F.coalesce(F.col("cluster_share") < rare_share, F.lit(False))
+    hit = F.size("capped_inputs") > 0
+    return j.select("game_id", "team", "season", "predicted", F.col("cluster").alias("offense_cluster"),
+                    "cluster_share", rare.alias("rare_cluster"), "capped_inputs", hit.alias("hit_cap"),
+                    (rare | hit).alias("flagged"))
+
+
 def largest_misses(spark, root, k: int = 25):
     """The team games with the largest absolute residual of points scored."""
     r = points_residuals_frame(Inputs(spark, root)).where(F.col("residual").isNotNull())
@@ -1100,6 +1155,12 @@ def signal_scan(spark, root):
     return screening.signal_scan(g, SCAN_FEATURES, SCAN_TARGETS, CLOSE_CONTROLS, strata)
 
 
+def feature_verdicts(spark, root):
+    """Scope per feature and target, and one role and prior weight per
+    feature, from ordered rules applied to the signal scan."""
+    return screening.feature_verdicts(signal_scan(spark, root))
+
+
 def variance_signal(spark, root, features=("rest_days", "last3_off_epa", "elo_diff", "opp_prior_rating")):
     """Whether a feature explains the absolute or squared residual of points scored."""
     inp = Inputs(spark, root)
@@ -1153,8 +1214,8 @@ def model_rows(inp: Inputs) -> DataFrame:
     z = prepare.apply_moments(g, mom, MODEL_INPUTS, clip=3.0)
     for c in MODEL_FEATURES:
         z = z.withColumn(c, F.coalesce(F.col(c), F.lit(0.0)))
-    return z.select("game_id", "team", "opponent", "conference", "season", "week", "is_home", "points_for",
-                    *MODEL_FEATURES).cache()
+    return cut_lineage(z.select("game_id", "team", "opponent", "conference", "season", "week", "is_home",
+                                "points_for", *MODEL_FEATURES))
 
 
 def _spec(family: str, **kw) -> models.ModelSpec:

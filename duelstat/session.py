@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,3 +41,16 @@ def workspace(spark: SparkSession, source_root: str) -> str:
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint into the shared folder (never a local one)."""
     return df.checkpoint(eager=True)
+
+
+def stage_table(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared folder and read it back.
+
+    Iterative jobs use this for tables rebuilt every pass: the result's plan
+    is a plain file scan, so plans stay the same size however many passes
+    run (a chain of checkpoints can keep references to earlier plans).
+    """
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/duelstat/staged/{uuid.uuid4().hex}-{label}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
