@@ -299,10 +299,9 @@ def summarize_draws(draws: DataFrame, prob: float = 0.94) -> DataFrame:
     sizes = draws.groupBy("parameter").agg(F.count(F.lit(1)).alias("_n"))
     ranked = ranked.join(sizes, "parameter").withColumn(
         "_m", (F.ceil(F.lit(prob) * F.col("_n")) - 1).cast("int"))
+    lower = ranked.select("parameter", (F.col("_r") + F.col("_m")).alias("_ru"), F.col("value").alias("_lo"))
     upper = ranked.select("parameter", F.col("_r").alias("_ru"), F.col("value").alias("_hi"))
-    spans = ranked.join(upper, (ranked["parameter"] == upper["parameter"])
-                        & (upper["_ru"] == ranked["_r"] + ranked["_m"])).select(
-        ranked["parameter"], F.col("value").alias("_lo"), "_hi")
+    spans = lower.join(upper, ["parameter", "_ru"]).select("parameter", "_lo", "_hi")
     hdi = spans.groupBy("parameter").agg(F.min_by(F.struct("_lo", "_hi"), F.col("_hi") - F.col("_lo")).alias("_h"))
     return basic.join(hdi, "parameter").select(
         "parameter", "n", "mean", "sd", F.col("_q")[0].alias("q03"), F.col("_q")[1].alias("median"),

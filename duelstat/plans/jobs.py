@@ -17,7 +17,7 @@ from duelstat.functions.columns import (haversine_miles, heat_index, map_values,
                                         wind_chill)
 from duelstat.operators import aggregates as agg
 from duelstat.operators import plays as play_ops
-from duelstat.operators import cluster, models, players, prepare, quality, regression, reshape, screening, stats, windows
+from duelstat.operators import cluster, forecasts, models, players, prepare, quality, regression, reshape, screening, stats, windows
 from duelstat.plans.inputs import Inputs
 from duelstat.session import cut_lineage, workspace
 from duelstat.sources import feeds, store
@@ -1086,6 +1086,21 @@ def rating_surplus_frame(inp: Inputs, min_games: int = 7, rating_lag: int = 0) -
     return g.withColumn("surplus_delta", F.col("home_surplus") - F.col("away_surplus"))
 
 
+def evaluate_forecasts(spark, root, fraction: float = 0.2, seed: int = 42):
+    """Held-out evaluation of a rating-plus-Elo forecaster against a
+    rating-only baseline: Brier score, calibration by probability tenth and
+    spread error by final margin bucket, over all games, per season and by
+    conference or non-conference game. Both are fitted on the 80% training
+    split of each season."""
+    inp = Inputs(spark, root)
+    g = rated_games(inp).join(inp.completed.select(F.col("id").alias("game_id"), "conferenceGame"), "game_id")
+    split = prepare.stratified_split(g.select("game_id", "season"), "game_id", "season", fraction, seed)
+    g = g.join(split.select("game_id", "split"), "game_id")
+    subgroups = {"all": F.lit("all"), "season": F.col("season"),
+                 "conference_game": F.when(F.col("conferenceGame"), "conference").otherwise("non_conference")}
+    return forecasts.evaluate(g, ["rating_diff", "elo_diff"], ["rating_diff"], subgroups)
+
+
 def rating_surplus(spark, root):
     """Per game, home minus away mean-to-date surplus over the rating model (0 below seven games)."""
     return rating_surplus_frame(Inputs(spark, root))
