@@ -18,8 +18,12 @@ def col_of(c: str | Column) -> Column:
 
 
 def round_half_away(c: str | Column, dp: int) -> Column:
-    """Round half away from zero (Spark's ``round`` is HALF_UP on magnitude)."""
-    return F.round(col_of(c), dp)
+    """Round half away from zero (Spark's ``round`` is HALF_UP on magnitude).
+
+    Sums and means of decimal-looking doubles carry binary noise (a mean of
+    187.145 may come out as 187.14499999999998); rounding first at ``dp + 6``
+    places removes it, so a decimal half always rounds away from zero."""
+    return F.round(F.round(col_of(c), dp + 6), dp)
 
 
 def safe_ratio(num: str | Column, den: str | Column, scale: float = 1.0, dp: int | None = None) -> Column:
