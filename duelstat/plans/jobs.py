@@ -849,8 +849,8 @@ def cluster_stability(spark, root, runs: int = 20, k: int = 4):
     canon_centers, _ = cluster.fit_kmeans(scaled, feats, k)
     canonical = cluster.assign(scaled, feats, canon_centers).select("team", "season", "cluster")
     labelled = None
-    for run in range(runs):
-        centers, _ = cluster.fit_kmeans(scaled, feats, k, seeds=(1000 + run,))
+    fits = cluster.fit_kmeans_seeds(scaled, feats, k, [1000 + run for run in range(runs)])
+    for run, (centers, _) in enumerate(fits):
         lab = cluster.assign(scaled, feats, centers).select(F.lit(run).alias("run"), "team", "season",
                                                             F.col("cluster").alias("label"))
         labelled = lab if labelled is None else labelled.unionByName(lab)
