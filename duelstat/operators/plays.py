@@ -47,7 +47,7 @@ def classify_columns(rush_types=config.RUSH_TYPES, pass_types=config.PASS_TYPES,
 
 
 def classify_plays(plays: DataFrame) -> DataFrame:
-    """One row per play with its style flags (contract column names)."""
+    """One row per play with its style flags."""
     flags = classify_columns()
     return plays.select(
         F.col("id").alias("play_id"), F.col("gameId").alias("game_id"), "offense", "defense",
