@@ -34,7 +34,8 @@ def shared_dir(spark: SparkSession) -> str:
 
 def workspace(spark: SparkSession, source_root: str) -> str:
     """Folder for the tables built from one set of source tables."""
-    key = hashlib.sha1(os.path.abspath(source_root).encode()).hexdigest()[:12]
+    root = source_root if "://" in source_root else os.path.abspath(source_root)
+    key = hashlib.sha1(root.encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/duelstat/{key}"
 
 
@@ -49,8 +50,11 @@ def stage_table(df: DataFrame, label: str) -> DataFrame:
     Iterative jobs use this for tables rebuilt every pass: the result's plan
     is a plain file scan, so plans stay the same size however many passes
     run (a chain of checkpoints can keep references to earlier plans).
+    The files are deleted when the application ends.
     """
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/duelstat/staged/{uuid.uuid4().hex}-{label}"
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.schema(df.schema).parquet(path)
