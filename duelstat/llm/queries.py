@@ -12,8 +12,10 @@ from duelstat.llm.mixing import mix_sources
 from duelstat.llm.language_id import learn_prototypes, predict_language
 from duelstat.llm.neighbours import nearest_vectors
 from duelstat.llm.packing import pack_documents
+from duelstat.llm.quality import learn_quality, score_quality
 from duelstat.llm.secret_scan import BASE_KINDS, describe_spans, find_secrets
 from duelstat.llm.text import in_fold, word_count
+from duelstat.llm.toxicity import learn_toxicity, score_passages
 from duelstat.llm.url_filter import filter_urls, rules_from_text
 
 URL_RULES = """
@@ -79,3 +81,25 @@ def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Where every document stands in training sequences of 4,096 tokens."""
     return pack_documents(read(spark, root, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """How likely every document is toxic; a fifth of them is held out from learning."""
+    docs = read(spark, root, "documents")
+    held_out = in_fold(F.col("doc_id"), 5, 0)
+    model = learn_toxicity(docs.where(~held_out), read(spark, root, "labels"))
+    scored = docs.select("doc_id", held_out.alias("held_out"), score_passages(F.col("text"), model).alias("found"))
+    return scored.select(
+        "doc_id",
+        "held_out",
+        "found.score",
+        (F.col("found.score") >= 0.5).cast("int").alias("predicted"),
+        F.size("found.passages").alias("n_passages"),
+    )
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document, and whether it is good enough to keep."""
+    docs = read(spark, root, "documents")
+    scored = docs.select("doc_id", score_quality(F.col("text"), learn_quality(docs)).alias("score"))
+    return scored.withColumn("keep", F.col("score") >= 0.5)
