@@ -14,6 +14,7 @@ from duelstat.llm.neighbours import nearest_vectors
 from duelstat.llm.packing import pack_documents
 from duelstat.llm.quality import learn_quality, score_quality
 from duelstat.llm.secret_scan import BASE_KINDS, describe_spans, find_secrets
+from duelstat.llm.similar_texts import similar_text_groups
 from duelstat.llm.text import in_fold, word_count
 from duelstat.llm.toxicity import learn_toxicity, score_passages
 from duelstat.llm.url_filter import filter_urls, rules_from_text
@@ -103,3 +104,8 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     docs = read(spark, root, "documents")
     scored = docs.select("doc_id", score_quality(F.col("text"), learn_quality(docs)).alias("score"))
     return scored.withColumn("keep", F.col("score") >= 0.5)
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that are near copies of each other."""
+    return similar_text_groups(read(spark, root, "documents"))
