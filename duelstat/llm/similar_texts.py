@@ -8,7 +8,7 @@ from math import exp
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duelstat.llm.components import connected_components
@@ -19,6 +19,10 @@ WORDS = 5
 SMALL = 64
 #: Equal blocks to expect of a pair at the threshold; the chance of none is below exp(-SURE).
 SURE = 14
+#: Bits of the sketch that all candidates are compared by.
+SKETCH_BITS = 2048
+#: Bits of the filter that tells which sets to compare in full; its size doesn't depend on the data.
+FILTER_BITS = 1 << 23
 CHUNK_CHARS = 1_000_000
 
 _RANDOM = np.random.default_rng(5)
@@ -121,10 +125,16 @@ def _name(shingles: np.ndarray) -> int:
     return int(_mix(np.array([np.sum(_mix(shingles)) + np.uint64(len(shingles))], np.uint64)).view(np.int64)[0])
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """Each shingle flips one bit: two sketches differ in no more bits than their sets in shingles."""
+    flips = np.bincount((_mix(shingles ^ np.uint64(SKETCH_BITS)) % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS)
+    return np.packbits((flips & 1).astype(np.uint8)).view(np.int64)
+
+
 def _set_names(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        found = [(_name(s), len(s)) for s in _sets(batch["text"])]
-        yield pd.DataFrame(found, columns=["node", "n_shingles"]).assign(key=batch["key"].to_numpy())
+        found = [(_name(s), len(s), parity_sketch(s)) for s in _sets(batch["text"])]
+        yield pd.DataFrame(found, columns=["node", "n_shingles", "sketch"]).assign(key=batch["key"].to_numpy())
 
 
 def _set_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -159,26 +169,59 @@ def _shared_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, last = (key[-1], lead[-1]), (key[-1], node[-1])
 
 
-def _verify(texts: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose shingle sets are similar enough, compared in full."""
+def _distance(left: str, right: str) -> Column:
+    """Number of bits in which two nodes' sketches differ."""
+    bits = F.zip_with(f"{left}.sketch", f"{right}.sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    return F.aggregate(bits, F.lit(0), lambda total, x: total + x)
+
+
+def _may_link(left: str, right: str) -> Column:
+    """Whether two nodes can be linked, going by their sizes and sketches.
+
+    Linked sets differ in at most a seventh of their joint size, and sketches never in more.
+    """
+    a, b = F.col(f"{left}.n_shingles"), F.col(f"{right}.n_shingles")
+    return (4 * F.least(a, b) >= 3 * F.greatest(a, b)) & (7 * _distance(left, right) <= a + b)
+
+
+def _verify(source: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs whose shingle sets are similar enough, compared in full.
+
+    The sets are made again where the texts lie, and only those of the pairs move. A
+    filter of fixed size picks them; what it lets through by chance falls out in the join.
+    """
     pairs = stage_table(pairs, "pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    chosen = texts.join(wanted, "node")
+    place = F.pmod("node", F.lit(FILTER_BITS))
+    bits = np.zeros(FILTER_BITS // 64, np.int64)
+    bit = F.expr(f"shiftleft(1L, cast(pmod(node, {FILTER_BITS}) % 64 as int))")
+    for row in wanted.groupBy(F.floor(place / 64).alias("word")).agg(F.bit_or(bit).alias("bits")).toLocalIterator():
+        bits[row["word"]] = row["bits"]
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen: set[int] = set()
         for batch in batches:
-            yield pd.DataFrame({"node": batch["node"], "shingles": [s.tobytes() for s in _sets(batch["text"])]})
-
-    sets = stage_table(chosen.select("node", "text").mapInPandas(pack, "node long, shingles binary"), "sets")
+            rows = []
+            for s in _sets(batch["text"]):
+                node = _name(s)
+                at = node % FILTER_BITS
+                if int(bits[at // 64]) >> at % 64 & 1 and node not in seen:
+                    seen.add(node)
+                    rows.append((node, s.tobytes()))
+            yield pd.DataFrame(rows, columns=["node", "shingles"])
+
+    made = source.select("text").mapInPandas(pack, "node long, shingles binary").join(wanted, "node")
+    sets = made.groupBy("node").agg(F.first("shingles").alias("shingles"))
 
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
         found = []
         for a, b in zip(left, right):
             a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
             both = len(np.intersect1d(a, b, assume_unique=True))
-            found.append(100 * both >= percent * (len(a) + len(b) - both))
+            found.append(4 * both >= 3 * (len(a) + len(b) - both))
         return pd.Series(found, dtype=bool)
 
+    sets = stage_table(sets, "shingles")
     matched = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
     return stage_table(matched.where(F.pandas_udf(similar, "boolean")("left", "right")).select("a", "b"), "linked")
 
@@ -186,44 +229,61 @@ def _verify(texts: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
 def similar_text_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Components of texts linked by a Jaccard similarity of at least 0.75 between their five-word shingles.
 
-    Equal sets are one node. Nodes that share a sketch key are candidates. Each is first
-    compared with the first node of the key; this joins most families of near
-    copies. What then still lies in different components under one key is compared pair by pair.
-    Every comparison reads both sets in full.
+    Equal sets are one node. Nodes that share a sketch key are candidates, and those
+    whose sketches differ too much are dropped. Each node is first compared with its closest
+    candidate among the first nodes of its keys; this joins most families of near copies. What
+    then still lies in different components under one key is compared pair by pair.
+    A link is made only after comparing both sets in full.
 
     Returns per row the key, ``n_shingles`` and ``component_id``, the smallest key that
     links lead to. Null texts and those without words have no shingles and stand alone. Repeated
     rows share a component. Sets are known by 64-bit hashes.
     """
     source = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    named = stage_table(source.mapInPandas(_set_names, f"node long, n_shingles long, key {docs.schema[key].dataType.simpleString()}"), "sets")
-    firsts = named.where("n_shingles > 0").groupBy("node").agg(F.min("key").alias("key"))
-    texts = source.join(firsts, "key").dropDuplicates(["node"])
+    shape = f"node long, n_shingles long, sketch array<long>, key {docs.schema[key].dataType.simpleString()}"
+    named = stage_table(source.mapInPandas(_set_names, shape), "sets")
+    nodes = named.where("n_shingles > 0").dropDuplicates(["node"]).select("node", "n_shingles", "sketch")
 
     keys = source.select("text").mapInPandas(_set_keys, "node long, keys array<long>").select(F.explode("keys").alias("key"), "node")
     shared = keys.repartition("key").sortWithinPartitions("key", "node").mapInPandas(_shared_keys, "key long, lead long, node long")
     shared = stage_table(shared, "shared")
-
-    linked = _verify(texts, shared.select(F.col("lead").alias("a"), F.col("node").alias("b")).distinct(), 75)
+    grouped = shared.select(F.explode(F.array("lead", "node")).alias("node")).distinct()
+    nodes = stage_table(nodes.join(grouped, "node"), "nodes")
+
+    pairs = shared.select("lead", "node").distinct()
+    close = stage_table(
+        pairs.join(nodes.select(F.col("node").alias("lead"), F.struct("n_shingles", "sketch").alias("x")), "lead")
+        .join(nodes.select("node", F.struct("n_shingles", "sketch").alias("y")), "node")
+        .where(_may_link("x", "y"))
+        .select(F.col("lead").alias("a"), F.col("node").alias("b"), _distance("x", "y").alias("apart")),
+        "close",
+    )
+    linked = _verify(source, close.groupBy("b").agg(F.min_by("a", "apart").alias("a")).select("a", "b"))
     members = stage_table(connected_components(linked, "a", "b"), "members")
-    rest = _verify(texts, _open_pairs(shared, members), 75)
+    rest = _verify(source, _across(close.select("a", "b"), members).union(_open_pairs(shared, members, nodes)).distinct())
     members = connected_components(linked.union(rest), "a", "b").toDF("node", "component")
 
-    node = F.coalesce("component", "node")
-    placed = named.join(members, "node", "left").withColumn("place", node)
+    placed = named.drop("sketch").join(members, "node", "left").withColumn("place", F.coalesce("component", "node"))
     least = placed.where("n_shingles > 0").groupBy("place").agg(F.min("key").alias("least"))
     return placed.join(least, "place", "left").select(
         F.col("key").alias(key), "n_shingles", F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("key")).alias("component_id")
     )
 
 
-def _open_pairs(shared: DataFrame, members: DataFrame) -> DataFrame:
-    """Pairs under one key, neither of them its first node, that no links connect so far."""
+def _across(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Pairs whose ends no links connect so far."""
+    left, right = members.toDF("a", "component_a"), members.toDF("b", "component_b")
+    apart = F.coalesce("component_a", "a") != F.coalesce("component_b", "b")
+    return pairs.join(left, "a", "left").join(right, "b", "left").where(apart).select("a", "b")
+
+
+def _open_pairs(shared: DataFrame, members: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Pairs under one key, neither of them its first node, that may be linked and aren't connected so far."""
     placed = shared.join(members, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
     several = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    opened = stage_table(placed.join(several, "key"), "open")
-    other = opened.toDF("key", "other", "other_component")
-    return (
-        opened.join(other, "key").where((F.col("node") < F.col("other")) & (F.col("component") != F.col("other_component")))
-        .select(F.col("node").alias("a"), F.col("other").alias("b")).distinct()
-    )
+    opened = placed.join(several, "key").join(nodes, "node").select("key", F.struct("node", "component", "n_shingles", "sketch").alias("x"))
+    opened = stage_table(opened, "open")
+    other = opened.select("key", F.col("x").alias("y"))
+    differ = (F.col("x.node") < F.col("y.node")) & (F.col("x.component") != F.col("y.component"))
+    matched = opened.alias("l").join(other.alias("r"), (F.col("l.key") == F.col("r.key")) & differ & _may_link("x", "y"))
+    return matched.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
