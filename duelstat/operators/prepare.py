@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from duelstat.session import stage_table
 
 def fit_moments(df: DataFrame, cols: Sequence[str], ddof: int = 1) -> DataFrame:
     """Mean and SD (sample when ddof=1, population when 0) per column, one row each."""
@@ -101,9 +102,10 @@ def _global_positions(sorted_df: DataFrame) -> DataFrame:
     After a sort, ``monotonically_increasing_id`` carries the partition index
     in its upper bits and the row's place within the partition in the lower
     33 bits. Per-partition counts (one row per partition) give each partition
-    its offset, so no row moves again.
+    its offset. The numbered rows are written once and read for both steps:
+    sorting twice could divide them differently.
     """
-    d = sorted_df.withColumn("_mid", F.monotonically_increasing_id())
+    d = stage_table(sorted_df.withColumn("_mid", F.monotonically_increasing_id()), "sorted")
     d = d.withColumn("_pid", F.shiftright("_mid", 33)).withColumn(
         "_rn", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
     counts = d.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))

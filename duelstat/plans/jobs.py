@@ -181,10 +181,14 @@ def points_frequencies(spark, root):
 
 
 def conference_crosstab(spark, root):
-    """Game-script labels by conference, with margins and row shares."""
+    """Game-script labels by conference, with margins and row shares.
+
+    A NULL conference stands for all of them, so teams without one are left out.
+    """
     inp = Inputs(spark, root)
     s = inp.game_script.select("game_id", "team", "script")
-    j = s.join(inp.team_rows.select("game_id", "team", "conference"), ["game_id", "team"])
+    members = inp.team_rows.where(F.col("conference").isNotNull())
+    j = s.join(members.select("game_id", "team", "conference"), ["game_id", "team"])
     return agg.crosstab(j, "conference", "script").select("conference", "script", "n", "row_share")
 
 
@@ -938,7 +942,7 @@ def game_environment(spark, root):
 def ingest_plays_stream(spark, root):
     """Stream play deliveries into the play table, once per play id, resumable."""
     base = workspace(spark, root)
-    play_stream.ingest_plays(spark, root, f"{base}/plays", f"{base}/_streams/plays", pattern="plays.parquet")
+    play_stream.ingest_plays(spark, f"{root}/plays.parquet", f"{base}/plays", f"{base}/_streams/plays")
     return play_stream.play_table(spark, f"{base}/plays").select(*feeds.PLAY_COLUMNS.values())
 
 

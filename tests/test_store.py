@@ -3,6 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from duelstat.plans import jobs
 from duelstat.sources import store
 from duelstat.streaming import plays as play_stream
 from tests.builders import play, plays_df, write_tables
@@ -58,3 +59,16 @@ def test_stream_restart_equals_batch_load(spark, scratch):
     got = {r.play_id: r.ppa for r in play_stream.play_table(spark, table).collect()}
     assert first == 2
     assert got == {"1": 0.1, "2": 0.2, "3": None}
+
+
+def test_plays_stream_reads_one_file_or_a_folder_of_parts(spark, data_dir, scratch):
+    source = f"{data_dir}/sf0.001/plays.parquet"
+    plays = spark.read.parquet(source)
+    plays.repartition(3).write.parquet(f"{scratch}/in/plays.parquet")
+    counts = [jobs.ingest_plays_stream(spark, root).count() for root in (f"{data_dir}/sf0.001", f"{scratch}/in", f"{scratch}/in")]
+    assert counts == [plays.select("id").distinct().count()] * 3
+
+
+def test_conference_crosstab_has_one_row_per_key(spark, data_dir):
+    table = jobs.conference_crosstab(spark, f"{data_dir}/sf0.01")
+    assert table.groupBy("conference", "script").count().where("count > 1").count() == 0
