@@ -33,7 +33,7 @@ def learn_odds(
     labelled: DataFrame,
     text: str = "text",
     toxic: str = "toxic",
-    prior_tokens: float = 1000.0,
+    prior_tokens: float = 100.0,
     least_odds: float = 6.0,
     least_contexts: int = 5,
     vocabulary: int = 50_000,
