@@ -23,6 +23,10 @@ DIVISION_ONE_CONFERENCES = FBS_CONFERENCES + FCS_CONFERENCES
 # Upper tier of the top division ("P4"); every other conference is the lower tier.
 UPPER_TIER_CONFERENCES = ("ACC", "Big 12", "Big Ten", "SEC")
 
+# Independents whose games against a partner conference count as conference games.
+CONFERENCE_AFFILIATES = {"Notre Dame": "ACC"}
+INDEPENDENT_CONFERENCE = "FBS Independents"
+
 # Analysis pool: conferences never admitted, and (season, conference) pairs left out.
 POOL_EXCLUDED_CONFERENCES = ("FBS Independents", "Pac-12")
 POOL_EXCLUDED_CONFERENCE_SEASONS = (

@@ -6,7 +6,7 @@ stored and applied to new data; rows always stay distributed.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,6 +46,19 @@ def apply_moments(df: DataFrame, moments: DataFrame, cols: Sequence[str], clip:
     return out
 
 
+def fit_sparse_scales(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Sample SD of the non-zero values per column, in the shape of ``fit_moments``; such columns aren't centred."""
+    wide = df.agg(*[F.stddev_samp(F.when(F.col(c) != 0, F.col(c))).alias(c) for c in cols])
+    return wide.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.lit(0.0).alias("mean"), F.col(c).alias("sd")) for c in cols])))
+
+
+def scope_mask(df: DataFrame, scopes: Mapping[str, Sequence[str]], by: str = "conference") -> DataFrame:
+    """Set each column to 0 where it is missing or ``by`` is outside the column's scope."""
+    inside = {c: F.coalesce(F.col(by).isin(*values), F.lit(False)) for c, values in scopes.items()}
+    return df.withColumns({c: F.when(ok, F.coalesce(F.col(c), F.lit(0.0))).otherwise(F.lit(0.0)) for c, ok in inside.items()})
+
+
 def z_difference(df: DataFrame, a: str, b: str, out: str) -> DataFrame:
     """z(a) - z(b) with sample moments fitted on ``df``."""
     mom = fit_moments(df, [a, b], ddof=1)

@@ -267,3 +267,33 @@ def bootstrap_corr(df: DataFrame, x: str, y: str, key: Sequence[str], replicates
     return (exact.withColumn("_k", F.lit(1)).join(band.withColumn("_k", F.lit(1)), "_k")
             .select("n", F.when(~F.isnan("r"), F.col("r")).alias("r"),
                     F.col("_q")[0].alias("lo"), F.col("_q")[1].alias("hi")))
+
+
+def expanding_fit(df: DataFrame, y: str, xs: Sequence[str], period: str) -> dict[int, np.ndarray]:
+    """Least-squares coefficients (intercept first) for each period, fitted on all earlier ones.
+
+    Rows with a NULL are left out. A period whose fit isn't unique is absent. The
+    driver receives one row of sums per period.
+    """
+    complete = F.lit(True)
+    for c in (y, *xs):
+        complete = complete & F.col(c).isNotNull()
+    terms = [F.lit(1.0), *[F.col(c).cast("double") for c in (*xs, y)]]
+    size = len(terms)
+    sums = df.groupBy(period).agg(F.array(*[
+        F.coalesce(F.sum(F.when(complete, a * b)), F.lit(0.0)) for a in terms for b in terms]).alias("sums"))
+    fits: dict[int, np.ndarray] = {}
+    total = np.zeros((size, size))
+    for row in sums.orderBy(period).collect():
+        n = total[0, 0]
+        if n > len(xs):
+            mean = total[0, 1:] / n
+            spread = total[1:, 1:] / n - np.outer(mean, mean)
+            sd = np.sqrt(np.maximum(np.diag(spread)[:-1], 0.0))
+            if (sd > 1e-6 * np.sqrt(np.diag(total)[1:-1] / n)).all():
+                scaled = spread[:-1, :-1] / np.outer(sd, sd)
+                if np.linalg.eigvalsh(scaled)[0] > 1e-9:
+                    slopes = np.linalg.solve(scaled, spread[:-1, -1] / sd) / sd
+                    fits[row[period]] = np.array([mean[-1] - slopes @ mean[:-1], *slopes])
+        total += np.array(row["sums"]).reshape(size, size)
+    return fits

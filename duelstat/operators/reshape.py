@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duelstat import config
@@ -121,3 +121,24 @@ def analysis_pool(completed: DataFrame, ratings: DataFrame, seasons=config.POOL_
                     (F.col("homePoints") + F.col("awayPoints")).alias("total"),
                     (F.col("home_rating") - F.col("away_rating")).alias("rating_diff"),
                     F.col("homePregameElo"), F.col("awayPregameElo"), "homeTeam", "awayTeam")
+
+
+def conference_games(team_rows: DataFrame, affiliates: Mapping[str, str] = config.CONFERENCE_AFFILIATES) -> DataFrame:
+    """Team rows of games within a conference.
+
+    An affiliate's games against its partner conference count for the affiliate, under
+    the partner's name, but not for its opponents. Independents have no conference games.
+    """
+    partner = F.lit(None).cast("string")
+    for team, conference in affiliates.items():
+        partner = F.when(F.col("team") == team, conference).otherwise(partner)
+    own = F.col("conference")
+    counted = F.when(partner == F.col("opponent_conference"), partner).when(
+        (own == F.col("opponent_conference")) & (own != config.INDEPENDENT_CONFERENCE), own)
+    return team_rows.withColumn("conference", counted).where(F.col("conference").isNotNull())
+
+
+def pivot_metric(rows: DataFrame, by: str, period: str, periods: Sequence[int], metric: Column, prefix: str) -> DataFrame:
+    """One row per ``by`` with an aggregate ``metric`` in one column for each period."""
+    wide = rows.where(F.col(period).isin(*periods)).groupBy(by).pivot(period, list(periods)).agg(metric)
+    return wide.select(by, *[F.col(str(p)).alias(f"{prefix}_{p}") for p in periods])

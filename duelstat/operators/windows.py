@@ -97,17 +97,56 @@ def decayed_mean(rows: DataFrame, value: str, decays: dict) -> DataFrame:
         .select("game_id", "team", *decays.keys())
 
 
-def earlier_mean_impute(rows: DataFrame, col: str, order: Sequence[str] = ("game_date", "game_id")) -> DataFrame:
+def earlier_mean_impute(rows: DataFrame, col: str, order: Sequence[str] = ("game_date", "game_id"),
+                        later_games: bool = True) -> DataFrame:
     """Fill a NULL from the team's earlier-game mean, then the team-season
-    mean, then the global mean; flags filled values."""
+    mean, then the global mean; flags filled values. Without ``later_games``
+    only earlier games fill, as a forecast needs."""
     w = Window.partitionBy(*TEAM_SEASON).orderBy(*order)
     earlier = F.avg(col).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    season_mean = F.avg(col).over(Window.partitionBy(*TEAM_SEASON))
-    # One scalar reaches the driver; the rows stay distributed.
-    g = rows.agg(F.avg(col).alias("g")).first()["g"]
-    global_mean = F.lit(g).cast("double")
-    fill = F.coalesce(earlier, season_mean, global_mean)
+    fill = earlier
+    if later_games:
+        season_mean = F.avg(col).over(Window.partitionBy(*TEAM_SEASON))
+        # One scalar reaches the driver; the rows stay distributed.
+        g = rows.agg(F.avg(col).alias("g")).first()["g"]
+        fill = F.coalesce(earlier, season_mean, F.lit(g).cast("double"))
     return rows.select(
         "game_id", "team",
         F.coalesce(F.col(col), fill).alias(col),
         (F.col(col).isNull() & fill.isNotNull()).alias("imputed"))
+
+
+def means_before(rows: DataFrame, asked: DataFrame, cols: Sequence[str], count_name: str = "prior_games") -> DataFrame:
+    """Means of ``cols`` over the rows before each asked (team, season, week).
+
+    Unlike ``mean_to_date`` it also answers for weeks in which the team has no row, such
+    as those still to come. Rows are summed by week first, so no window holds more than a calendar.
+    """
+    keys = [*TEAM_SEASON, "week"]
+    sums = [f"_s_{c}" for c in cols] + [f"_c_{c}" for c in cols] + ["_n"]
+    weekly = rows.groupBy(*keys).agg(
+        *[F.sum(F.col(c).cast("double")).alias(f"_s_{c}") for c in cols],
+        *[F.count(c).alias(f"_c_{c}") for c in cols],
+        F.count(F.lit(1)).alias("_n"))
+    both = weekly.unionByName(asked.select(*keys, F.lit(True).alias("_asked")), allowMissingColumns=True)
+    both = both.groupBy(*keys).agg(*[F.sum(s).alias(s) for s in sums], F.max("_asked").alias("_asked"))
+    w = Window.partitionBy(*TEAM_SEASON).orderBy("week").rowsBetween(Window.unboundedPreceding, -1)
+    return both.select(
+        *keys, "_asked", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias(count_name),
+        *[(F.sum(f"_s_{c}").over(w) / F.nullif(F.sum(f"_c_{c}").over(w), F.lit(0))).alias(c) for c in cols],
+    ).where("_asked").drop("_asked")
+
+
+def position_in_season(rows: DataFrame, order: Sequence[str], out: str) -> DataFrame:
+    """Number the rows of each team-season from 1 by ``order``, whose columns hold no NULL.
+
+    Rows are counted by all but the last order column first. Only rows alike in these
+    are sorted together, so a team that plays very often is spread over many tasks.
+    """
+    coarse = [*TEAM_SEASON, *order[:-1]]
+    before = Window.partitionBy(*TEAM_SEASON).orderBy(*order[:-1]).rowsBetween(Window.unboundedPreceding, -1)
+    counts = rows.groupBy(*coarse).agg(F.count(F.lit(1)).alias("_n"))
+    counts = counts.select(*coarse, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    within = F.row_number().over(Window.partitionBy(*coarse).orderBy(order[-1]))
+    return rows.withColumn(out, within).join(counts, coarse) \
+        .withColumn(out, (F.col(out) + F.col("_before")).cast("int")).drop("_before")

@@ -569,6 +569,13 @@ def score_dispersion(spark, root):
     return stats.dispersion(_team_points(Inputs(spark, root)), "points", ["conference"])
 
 
+def dispersion_by_season(spark, root):
+    """Variance-to-mean ratio of team points, conferences by seasons."""
+    rows = Inputs(spark, root).team_rows.where(F.col("conference").isNotNull())
+    ratio = F.var_samp("points_for") / F.nullif(F.avg("points_for"), F.lit(0.0))
+    return reshape.pivot_metric(rows, "conference", "season", config.POOL_SEASONS, round_half_away(ratio, 2), "vmr")
+
+
 def overdispersion_test(spark, root):
     """Poisson against negative-binomial fits of team points per season."""
     return stats.overdispersion_test(_team_points(Inputs(spark, root)), "points", ["season"])
@@ -1017,15 +1024,15 @@ def build_feature_layer(spark, root):
         .withColumn("passed", F.col("violations") == 0)
 
 
-MODEL_SCALED = ["off_epa", "def_epa", "last3_off_epa", "last3_def_epa", "last3_points_for",
+MODEL_SCALED = ["last3_off_epa", "last3_def_epa", "last3_points_for",
                 "last3_points_against", "opp_prior_rating", "elo_diff", "recruiting_3yr"]
 
 
 def model_features(spark, root):
     """Scaled, imputed and capped team-game inputs for the score model.
 
-    Order: join, impute trailing form (earlier games, then team-season, then
-    all), activate and cap the visitor's environment (the host's is 0), then
+    Every input is known before the game. Order: join, impute trailing form from the
+    team's earlier games, activate and cap the visitor's environment (the host's is 0), then
     z-score with sample SD clipped to +-3; the moments are stored.
     """
     inp = Inputs(spark, root)
@@ -1033,7 +1040,7 @@ def model_features(spark, root):
     rec = agg.recruiting_three_year(inp.recruiting).select("team", F.col("year").alias("season"), "recruiting_3yr")
     g = g.join(rec, ["team", "season"], "left")
     for c in ("last3_off_epa", "last3_def_epa", "last3_points_for", "last3_points_against"):
-        filled = windows.earlier_mean_impute(g.select("game_id", "team", "season", "game_date", c), c)
+        filled = windows.earlier_mean_impute(g.select("game_id", "team", "season", "game_date", c), c, later_games=False)
         g = g.drop(c).join(filled.withColumnRenamed("imputed", f"{c}_imputed"), ["game_id", "team"], "left")
     env = cap_and_activate(spark, root)
     g = g.join(env, "game_id", "left")
@@ -1094,10 +1101,11 @@ def evaluate_forecasts(spark, root, fraction: float = 0.2, seed: int = 42):
     """Held-out evaluation of a rating-plus-Elo forecaster against a
     rating-only baseline: Brier score, calibration by probability tenth and
     spread error by final margin bucket, over all games, per season and by
-    conference or non-conference game. Both are fitted on the 80% training
+    conference or non-conference game. Ratings are those of the season before,
+    as a season's own are known only after it. Both are fitted on the 80% training
     split of each season."""
     inp = Inputs(spark, root)
-    g = rated_games(inp).join(inp.completed.select(F.col("id").alias("game_id"), "conferenceGame"), "game_id")
+    g = rated_games(inp, rating_lag=1).join(inp.completed.select(F.col("id").alias("game_id"), "conferenceGame"), "game_id")
     split = prepare.stratified_split(g.select("game_id", "season"), "game_id", "season", fraction, seed)
     g = g.join(split.select("game_id", "split"), "game_id")
     subgroups = {"all": F.lit("all"), "season": F.col("season"),
@@ -1158,19 +1166,31 @@ SCAN_FEATURES = ["last3_off_epa", "last3_def_epa", "last3_win_pct", "last3_point
 SCAN_TARGETS = ["points_for", "points_against"]
 
 
-def _band(n):
-    return F.when(n == 1, "1").when(n <= 4, "2-4").when(n <= 8, "5-8").when(n <= 12, "9-12").otherwise("13+")
+def conference_games_frame(inp: Inputs) -> DataFrame:
+    rows = reshape.conference_games(inp.team_rows_regular)
+    rows = rows.join(inp.completed.select(F.col("id").alias("game_id"), "kickoff"), "game_id")
+    numbered = windows.position_in_season(rows, ["week", "kickoff", "game_id"], "conf_game_number")
+    n = F.col("conf_game_number")
+    band = F.when(n == 1, "1").when(n <= 4, "2-4").when(n <= 8, "5-8").when(n <= 12, "9-12")
+    return numbered.withColumn("band", band)
+
+
+def conference_games(spark, root):
+    """Each team's conference games of a season in order, also an independent's against its partner conference."""
+    return conference_games_frame(Inputs(spark, root)).select(
+        "game_id", "season", "week", "team", "opponent", "conference", "points_for", "points_against",
+        "conf_game_number", "band")
 
 
 def signal_scan(spark, root):
     """Partial correlation of candidate features with points for and against,
-    overall and by tier, conference and game band, with signal flags."""
+    overall and by tier of the top division, conference and band of conference games, with signal flags."""
     inp = Inputs(spark, root)
     g = reshape.assign_tier(game_team_features_frame(inp))
-    w = Window.partitionBy("team", "season").orderBy("game_date", "game_id")
-    g = g.withColumn("game_number", F.row_number().over(w))
-    strata = {"all": F.lit("all"), "tier": F.col("tier"), "conference": F.col("conference"),
-              "band": _band(F.col("game_number"))}
+    g = g.join(conference_games_frame(inp).select("game_id", "team", "band"), ["game_id", "team"], "left")
+    top = F.col("conference").isin(*config.FBS_CONFERENCES)
+    strata = {"all": F.lit("all"), "tier": F.when(top, F.col("tier")), "conference": F.col("conference"),
+              "band": F.col("band")}
     return screening.signal_scan(g, SCAN_FEATURES, SCAN_TARGETS, CLOSE_CONTROLS, strata)
 
 
@@ -1180,6 +1200,20 @@ def feature_verdicts(spark, root):
     return screening.feature_verdicts(signal_scan(spark, root))
 
 
+def consolidate_verdicts(spark, root):
+    """Features that the screenings of points, of residual size and of style labels would model, in one list."""
+    points = feature_verdicts(spark, root).select("feature", "role", "prior_weight").distinct()
+    judged = {"points": points}
+    for name, found, feature, role in (("variance", variance_signal(spark, root), "feature", "variance_input"),
+                                       ("styles", category_effects(spark, root), "factor", "group_effect")):
+        signal = found.groupBy(F.col(feature).alias("feature")).agg(F.max("signal").alias("signal"))
+        judged[name] = signal.select(
+            "feature", F.when(F.col("signal"), role).otherwise("do_not_model").alias("role"),
+            F.when(F.col("signal"), "weak").otherwise("none").alias("prior_weight"))
+    merged = [df.withColumn("screening", F.lit(name)) for name, df in judged.items()]
+    return screening.consolidate(merged[0].unionByName(merged[1]).unionByName(merged[2]))
+
+
 def variance_signal(spark, root, features=("rest_days", "last3_off_epa", "elo_diff", "opp_prior_rating")):
     """Whether a feature explains the absolute or squared residual of points scored."""
     inp = Inputs(spark, root)

@@ -110,6 +110,14 @@ def upsert(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str]
     return spark.read.parquet(f"{path}/v={version}")
 
 
+def publish(spark: SparkSession, path: str, table: DataFrame) -> DataFrame:
+    """Store ``table`` as the new current version; earlier versions stay for those who still read them."""
+    version = (current_version(spark, path) or 0) + 1
+    table.write.parquet(f"{path}/v={version}")
+    spark.createDataFrame([(version,)], "version int").write.mode("append").parquet(f"{path}/_manifest")
+    return spark.read.parquet(f"{path}/v={version}")
+
+
 def merge_earliest(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str], order: str) -> int:
     """Keep, for every key, the row with the smallest ``order`` ever delivered.
 
