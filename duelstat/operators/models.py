@@ -1,4 +1,4 @@
-"""Hierarchical score models fitted as penalised regression on Spark.
+"""Hierarchical score models fitted from sums over pairings of teams.
 
 The linear predictor of a team's points in a game is
 
@@ -7,13 +7,12 @@ The linear predictor of a team's points in a game is
 
 The log-normal family models log(1 + points) as normal with one SD per
 conference; the count family is negative binomial with mean exp(eta) and one
-dispersion per conference. Both are fitted by backfitting: every sweep solves
-the global coefficients from one aggregated cross-product matrix (k x k
-numbers reach the driver), then updates each grouped effect with a grouped
-aggregate, shrunk towards 0 by its prior scale. The count family wraps the
-sweeps in iteratively reweighted least squares. The result is the posterior
-mode with normal-approximation standard errors, stored as a long effects
-table (component, level, estimate, se).
+dispersion per conference. Spark reduces all games to cross-products per
+(conference, team, opponent). Their number depends on who met whom, not on how
+many games were played, so the driver solves for all effects at once. The
+log-normal family needs one pass over the games, the count family one for each
+reweighting. The result is the posterior mode with normal-approximation
+standard errors, stored as a long effects table (component, level, estimate, se).
 """
 
 from __future__ import annotations
@@ -23,18 +22,18 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duelstat.session import stage_table
 
 EFFECTS_SCHEMA = "component string, level string, estimate double, se double"
 
-# Smallest per-conference SD of log points, so weights stay finite.
-MIN_SCALE = 0.05
-
-# Effect tables above this many levels are joined without a broadcast hint.
-BROADCAST_LEVELS = 200_000
+# Prior of a conference's SD of log points: its value and the number of games it is worth.
+SPREAD_PRIOR = (0.5, 4.0)
+# Prior of a conference's excess variance of points over Poisson, as a share of the squared mean, likewise.
+EXCESS_PRIOR = (0.1, 4.0)
 
 
 @dataclass
@@ -45,42 +44,14 @@ class ModelSpec:
     scales: dict = field(default_factory=lambda: {"conference": 0.1, "attack": 0.25, "defense": 0.25})
     home_prior: tuple = (0.1, 0.05)
     slope_sd: float = 0.15
-    sweeps: int = 8
-    tol: float = 1e-5
+    steps: int = 200
+    tol: float = 1e-4
 
 
 EFFECT_KEYS = {"conference": "conference", "attack": "team", "defense": "opponent"}
 EFFECT_SIGNS = {"conference": 1.0, "attack": 1.0, "defense": -1.0}
 
 
-def _hint(df: DataFrame, levels: int) -> DataFrame:
-    return F.broadcast(df) if levels <= BROADCAST_LEVELS else df
-
-
-def _attach(rows: DataFrame, tables: dict, sizes: dict) -> DataFrame:
-    out = rows
-    for name, tab in tables.items():
-        key = EFFECT_KEYS.get(name, "conference")
-        out = out.join(_hint(tab, sizes.get(name, 0)), key, "left")
-        out = out.withColumn(f"e_{name}", F.coalesce(F.col(f"e_{name}"), F.lit(0.0)))
-    return out
-
-
-def _global_expr(beta: np.ndarray, features: Sequence[str]):
-    g = F.lit(float(beta[0])) + F.lit(float(beta[1])) * F.col("home")
-    for j, f in enumerate(features):
-        g = g + F.lit(float(beta[2 + j])) * F.col(f)
-    return g
-
-
-def _effects_sum(names: Sequence[str], skip: str | None = None):
-    total = F.lit(0.0)
-    for n in names:
-        if n != skip:
-            total = total + F.lit(EFFECT_SIGNS[n]) * F.col(f"e_{n}")
-    return total
-
-
 def prepare_rows(df: DataFrame, spec: ModelSpec) -> DataFrame:
     """Model rows: y, conference, team, opponent, home (0/1) and the features."""
     return (df.where(F.col("points_for").isNotNull() & F.col("conference").isNotNull())
@@ -90,113 +61,164 @@ def prepare_rows(df: DataFrame, spec: ModelSpec) -> DataFrame:
                     *[F.coalesce(F.col(f).cast("double"), F.lit(0.0)).alias(f) for f in spec.features]))
 
 
+class Pairings:
+    """Weighted cross-products of the global terms and the response, per (conference, team, opponent)."""
+
+    def __init__(self, rows: DataFrame, spec: ModelSpec, response: Column, weight: Column):
+        self.spec = spec
+        terms = [F.lit(1.0), F.col("home"), *[F.col(f) for f in spec.features], response]
+        self.k = len(terms) - 1
+        upper = np.triu_indices(self.k + 1)
+        found = rows.groupBy("conference", "team", "opponent").agg(
+            F.count(F.lit(1)).alias("n"),
+            F.array(*[F.sum(weight * terms[i] * terms[j]) for i, j in zip(*upper)]).alias("sums"),
+        ).orderBy("conference", "team", "opponent").toPandas()
+        self.cross = np.zeros((len(found), self.k + 1, self.k + 1))
+        if len(found):
+            self.cross[:, upper[0], upper[1]] = np.stack(found["sums"].to_numpy())
+            self.cross[:, upper[1], upper[0]] = self.cross[:, upper[0], upper[1]]
+        self.conferences, self.conference = np.unique(found["conference"].to_numpy(str), return_inverse=True)
+        self.games = np.bincount(self.conference, found["n"], len(self.conferences))
+        self.names = ["intercept", "home", *[f"slope:{f}" for f in spec.features]]
+        self.levels: list[str | None] = [None] * self.k
+        self.precision = [0.0, spec.home_prior[1] ** -2, *[spec.slope_sd ** -2] * len(spec.features)]
+        self.places: dict[str, np.ndarray] = {}
+        for name in (e for e in spec.effects if e in EFFECT_KEYS):
+            levels, code = np.unique(found[EFFECT_KEYS[name]].to_numpy(str), return_inverse=True)
+            self.places[name] = len(self.names) + code
+            self.names += [name] * len(levels)
+            self.levels += levels.tolist()
+            self.precision += [spec.scales.get(name, 1.0) ** -2] * len(levels)
+
+    def equations(self, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Posterior precision matrix and right-hand side, with one weight per conference."""
+        cross = self.cross * weight[self.conference][:, None, None]
+        k, size = self.k, len(self.names)
+        a, b = np.zeros((size, size)), np.zeros(size)
+        a[:k, :k], b[:k] = cross[:, :k, :k].sum(0), cross[:, :k, k].sum(0)
+        done: list[str] = []
+        for name, at in self.places.items():
+            sign = EFFECT_SIGNS[name]
+            np.add.at(b, at, sign * cross[:, 0, k])
+            np.add.at(a, (at[:, None], np.arange(k)), sign * cross[:, 0, :k])
+            done.append(name)
+            for other in done:
+                np.add.at(a, (at, self.places[other]), sign * EFFECT_SIGNS[other] * cross[:, 0, 0])
+        a = np.tril(a) + np.tril(a, -1).T
+        a[np.diag_indices(size)] += self.precision
+        b[1] += self.precision[1] * self.spec.home_prior[0]
+        return a, b
+
+    def squared_errors(self, theta: np.ndarray) -> np.ndarray:
+        """Sum of squared residuals per conference."""
+        local = np.tile(np.append(theta[: self.k], -1.0), (len(self.cross), 1))
+        for name, at in self.places.items():
+            local[:, 0] += EFFECT_SIGNS[name] * theta[at]
+        errors = np.einsum("ri,rij,rj->r", local, self.cross, local)
+        return np.maximum(np.bincount(self.conference, errors, len(self.conferences)), 0.0)
+
+
+def _fit_lognormal(rows: DataFrame, spec: ModelSpec) -> tuple[Pairings, np.ndarray, np.ndarray, np.ndarray, bool]:
+    pairs = Pairings(rows, spec, F.log1p("y"), F.lit(1.0))
+    guess, worth = SPREAD_PRIOR
+    theta, sd = np.zeros(len(pairs.names)), np.full(len(pairs.conferences), guess)
+    for _ in range(spec.steps):
+        a, b = pairs.equations(sd ** -2)
+        new = np.linalg.solve(a, b)
+        new_sd = np.sqrt((pairs.squared_errors(new) + worth * guess ** 2) / (pairs.games + worth))
+        change = max(np.abs(new - theta).max(), np.abs(new_sd - sd).max(initial=0.0))
+        theta, sd = new, new_sd
+        if change < spec.tol:
+            return pairs, theta, sd, a, True
+    return pairs, theta, sd, a, False
+
+
+def _fit_count(rows: DataFrame, spec: ModelSpec) -> tuple[Pairings, np.ndarray, np.ndarray, np.ndarray, bool]:
+    spark = rows.sparkSession
+    mean = rows.agg(F.avg("y")).first()[0] or 1.0
+    pairs, theta, spread = None, np.array([math.log(mean + 0.5)]), {}
+    for _ in range(spec.steps):
+        current = rows
+        eta = F.lit(float(theta[0]))
+        if pairs is not None:
+            for x, slope in zip(["home", *spec.features], theta[1 : pairs.k]):
+                eta = eta + F.lit(float(slope)) * F.col(x)
+            for name in pairs.places:
+                table = [(pairs.levels[i], float(theta[i])) for i, n in enumerate(pairs.names) if n == name]
+                current = current.join(spark.createDataFrame(table, f"{EFFECT_KEYS[name]} string, e_{name} double"), EFFECT_KEYS[name])
+                eta = eta + F.lit(EFFECT_SIGNS[name]) * F.col(f"e_{name}")
+        mu = F.exp(F.col("eta"))
+        current = current.withColumn("eta", eta)
+        share, worth = EXCESS_PRIOR
+        known = worth * mean ** 2
+        excess = (F.sum(F.pow(F.col("y") - mu, 2) - mu) + share * known) / (F.sum(mu * mu) + known)
+        found = {r[0]: 1 / max(r[1], 1e-4) for r in current.groupBy("conference").agg(excess).collect()}
+        sizes = spark.createDataFrame(list(found.items()), "conference string, size double")
+        pairs = Pairings(current.join(sizes, "conference"), spec, F.col("eta") + (F.col("y") - mu) / mu,
+                         mu / (F.lit(1.0) + mu / F.col("size")))
+        a, b = pairs.equations(np.ones(len(pairs.conferences)))
+        new = np.linalg.solve(a, b)
+        settled = len(theta) == len(new) and np.abs(new - theta).max() < spec.tol
+        settled = settled and all(abs(1 / v - 1 / spread[c]) < spec.tol for c, v in found.items())
+        theta, spread = new, found
+        if settled:
+            break
+    return pairs, theta, np.array([spread[c] for c in pairs.conferences]), a, settled
+
+
 def fit(df: DataFrame, spec: ModelSpec) -> DataFrame:
     """Fit the model to team-game rows (points_for, conference, team,
-    opponent, is_home and the feature columns). Returns the effects table."""
-    spark: SparkSession = df.sparkSession
-    # Every sweep re-reads the rows: materialise them once in the shared
-    # checkpoint folder so each pass plans and scans a short lineage.
+    opponent, is_home and the feature columns). Returns the effects table.
+
+    Steps go on until no effect and no spread moves any more; ``converged`` tells
+    whether that happened within ``spec.steps``. Needs at least one row.
+    """
     rows = stage_table(prepare_rows(df, spec), "rows")
-    feats = list(spec.features)
-    names = [e for e in spec.effects if e in EFFECT_KEYS]
-    k = 2 + len(feats)
-    sizes = {n: rows.select(EFFECT_KEYS[n]).distinct().count() for n in names}
     lognormal = spec.family == "lognormal"
-    target = F.log1p(F.col("y"))
-    t0 = rows.agg(F.avg(target if lognormal else F.log(F.col("y") + 0.5)).alias("m"),
-                  F.stddev_pop(target).alias("s")).first()
-    beta = np.zeros(k)
-    beta[0] = t0["m"]
-    tables = {n: spark.createDataFrame([], f"{EFFECT_KEYS[n]} string, e_{n} double") for n in names}
-    scale = rows.groupBy("conference").agg(F.lit(max(float(t0["s"] or 1.0), MIN_SCALE)).alias("e_scale"))
-    # Prior precision of the global coefficients: flat intercept, home and slopes shrunk to their means.
-    prior_prec = np.zeros(k)
-    prior_mean = np.zeros(k)
-    prior_prec[1], prior_mean[1] = 1.0 / spec.home_prior[1] ** 2, spec.home_prior[0]
-    prior_prec[2:] = 1.0 / spec.slope_sd ** 2
-    cov = np.eye(k)
-    for _ in range(spec.sweeps):
-        cur = _attach(rows, {**tables, "scale": scale}, sizes)
-        eta = _global_expr(beta, feats) + _effects_sum(names)
-        if lognormal:
-            z = target
-            w = F.lit(1.0) / F.pow(F.col("e_scale"), 2)
-        else:
-            mu = F.exp(eta)
-            z = eta + (F.col("y") - mu) / mu
-            w = mu / (F.lit(1.0) + mu / F.col("e_scale"))
-        cur = cur.withColumn("_z", z).withColumn("_w", w).cache()
-        # Global coefficients from one weighted cross-product aggregate.
-        xs = [F.lit(1.0), F.col("home"), *[F.col(f) for f in feats]]
-        r = F.col("_z") - _effects_sum(names)
-        aggs = [F.sum(F.col("_w") * xs[i] * xs[j]).alias(f"a{i}_{j}") for i in range(k) for j in range(i, k)]
-        aggs += [F.sum(F.col("_w") * xs[i] * r).alias(f"b{i}") for i in range(k)]
-        m = cur.agg(*aggs).first()
-        xtx = np.zeros((k, k))
-        for i in range(k):
-            for j in range(i, k):
-                xtx[i, j] = xtx[j, i] = m[f"a{i}_{j}"] or 0.0
-        xtr = np.array([m[f"b{i}"] or 0.0 for i in range(k)])
-        prec = xtx + np.diag(prior_prec)
-        cov = np.linalg.pinv(prec)
-        new_beta = cov @ (xtr + prior_prec * prior_mean)
-        change = float(np.max(np.abs(new_beta - beta)))
-        beta = new_beta
-        glob = _global_expr(beta, feats)
-        # Grouped effects, one at a time, each against the latest others.
-        base = cur.drop(*[f"e_{n}" for n in names], "e_scale")
-        for n in names:
-            key = EFFECT_KEYS[n]
-            sign = EFFECT_SIGNS[n]
-            part = _attach(base, tables, sizes)
-            resid = F.lit(sign) * (F.col("_z") - glob - _effects_sum(names, skip=n))
-            lam = 1.0 / spec.scales.get(n, 1.0) ** 2
-            tab = part.groupBy(key).agg((F.sum(F.col("_w") * resid) / (F.sum("_w") + F.lit(lam))).alias(f"e_{n}"))
-            tables[n] = stage_table(tab, f"effect-{n}")
-        # Per-conference scale: residual SD (log-normal) or NB dispersion by moments.
-        cur2 = _attach(rows, {**tables}, sizes)
-        eta2 = _global_expr(beta, feats) + _effects_sum(names)
-        if lognormal:
-            # A conference with one or two rows can fit exactly; keep its SD off zero.
-            scale = cur2.groupBy("conference").agg(
-                F.greatest(F.sqrt(F.avg(F.pow(target - eta2, 2))), F.lit(MIN_SCALE)).alias("e_scale"))
-        else:
-            mu2 = F.exp(eta2)
-            inv_r = F.sum(F.pow(F.col("y") - mu2, 2) - mu2) / F.sum(mu2 * mu2)
-            scale = cur2.groupBy("conference").agg(
-                (F.lit(1.0) / F.greatest(inv_r, F.lit(1e-4))).alias("e_scale"))
-        scale = stage_table(scale, "scale")
-        cur.unpersist()
-        if change < spec.tol:
-            break
-    # Standard errors of the grouped effects at the final weights.
-    final = _attach(rows, {**tables, "scale": scale}, sizes)
-    eta = _global_expr(beta, feats) + _effects_sum(names)
-    if lognormal:
-        w = F.lit(1.0) / F.pow(F.col("e_scale"), 2)
-    else:
-        mu = F.exp(eta)
-        w = mu / (F.lit(1.0) + mu / F.col("e_scale"))
-    final = final.withColumn("_w", w)
-    parts = []
-    for n in names:
-        key = EFFECT_KEYS[n]
-        lam = 1.0 / spec.scales.get(n, 1.0) ** 2
-        se = final.groupBy(key).agg((F.lit(1.0) / F.sqrt(F.sum("_w") + F.lit(lam))).alias("se"))
-        parts.append(tables[n].join(se, key).select(
-            F.lit(n).alias("component"), F.col(key).cast("string").alias("level"),
-            F.col(f"e_{n}").alias("estimate"), "se"))
-    glob_names = ["intercept", "home", *[f"slope:{f}" for f in feats]]
-    se_beta = np.sqrt(np.maximum(np.diag(cov), 0.0))
-    parts.append(spark.createDataFrame(
-        [(g, None, float(beta[i]), float(se_beta[i])) for i, g in enumerate(glob_names)], EFFECTS_SCHEMA))
-    parts.append(scale.select(F.lit("sigma" if lognormal else "dispersion").alias("component"),
-                              F.col("conference").alias("level"), F.col("e_scale").alias("estimate"),
-                              F.lit(None).cast("double").alias("se")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("family", F.lit(spec.family))
+    pairs, theta, spread, precision, converged = (_fit_lognormal if lognormal else _fit_count)(rows, spec)
+    se = np.sqrt(np.diag(np.linalg.inv(precision)))
+    effects = list(zip(pairs.names, pairs.levels, theta.tolist(), se.tolist()))
+    for conference, value, games in zip(pairs.conferences.tolist(), spread.tolist(), pairs.games.tolist()):
+        error = value / math.sqrt(2 * (games + SPREAD_PRIOR[1])) if lognormal else None
+        effects.append(("sigma" if lognormal else "dispersion", conference, value, error))
+    return df.sparkSession.createDataFrame(effects, EFFECTS_SCHEMA).withColumns(
+        {"family": F.lit(spec.family), "converged": F.lit(bool(converged))})
+
+
+def sample_posterior(df: DataFrame, spec: ModelSpec, chains: int = 4, draws: int = 250, warmup: int = 50, seed: int = 42) -> DataFrame:
+    """Draws (parameter, chain, draw, value) of the log-normal model by Gibbs sampling.
+
+    All effects are drawn together given the SDs, then the SDs given the effects. Each
+    chain is a task of its own, starts from other SDs and needs only the sums over
+    pairings. The parameter ``energy`` is the negative log posterior of each draw.
+    """
+    pairs = Pairings(stage_table(prepare_rows(df, spec), "rows"), spec, F.log1p("y"), F.lit(1.0))
+    guess, worth = SPREAD_PRIOR
+    names = [n if level is None else f"{n}:{level}" for n, level in zip(pairs.names, pairs.levels)]
+    names += [f"sigma:{c}" for c in pairs.conferences] + ["energy"]
+    centre = np.zeros(len(pairs.names))
+    centre[1] = spec.home_prior[0]
+
+    def run(chain: pd.DataFrame) -> pd.DataFrame:
+        number = int(chain["chain"].iloc[0])
+        rng = np.random.default_rng([seed, number])
+        sd = guess * np.exp(rng.normal(size=len(pairs.conferences)))
+        kept = []
+        for step in range(warmup + draws):
+            a, b = pairs.equations(sd ** -2)
+            root = np.linalg.cholesky(a)
+            theta = np.linalg.solve(root.T, np.linalg.solve(root, b) + rng.normal(size=len(b)))
+            errors = pairs.squared_errors(theta) + worth * guess ** 2
+            sd = np.sqrt(errors / rng.chisquare(pairs.games + worth))
+            if step >= warmup:
+                energy = (errors / sd ** 2 / 2 + (pairs.games + worth + 1) * np.log(sd)).sum()
+                energy += (np.array(pairs.precision) * (theta - centre) ** 2).sum() / 2
+                kept.append(np.concatenate([theta, sd, [energy]]))
+        return pd.DataFrame({"parameter": np.tile(names, draws), "chain": number,
+                             "draw": np.repeat(np.arange(draws), len(names)), "value": np.concatenate(kept)})
+
+    numbers = df.sparkSession.createDataFrame([(c,) for c in range(chains)], "chain int")
+    return numbers.groupBy("chain").applyInPandas(run, "parameter string, chain int, draw int, value double")
 
 
 def predict(df: DataFrame, effects: DataFrame, spec: ModelSpec) -> DataFrame:
@@ -215,12 +237,12 @@ def predict(df: DataFrame, effects: DataFrame, spec: ModelSpec) -> DataFrame:
             continue
         key = EFFECT_KEYS[n]
         tab = e.where(F.col("component") == n).select(F.col("level").alias(key), F.col("estimate").alias(f"e_{n}"))
-        out = out.join(F.broadcast(tab), key, "left")
+        out = out.join(tab, key, "left")
         eta = eta + F.lit(EFFECT_SIGNS[n]) * F.coalesce(F.col(f"e_{n}"), F.lit(0.0))
     comp = "sigma" if spec.family == "lognormal" else "dispersion"
     sc = e.where(F.col("component") == comp).select(F.col("level").alias("conference"),
                                                      F.col("estimate").alias("_scale"))
-    out = out.join(F.broadcast(sc), "conference", "left")
+    out = out.join(sc, "conference", "left")
     if spec.family == "lognormal":
         pred = F.exp(eta + F.pow(F.col("_scale"), 2) / 2) - 1
     else:
@@ -230,15 +252,22 @@ def predict(df: DataFrame, effects: DataFrame, spec: ModelSpec) -> DataFrame:
 
 
 def mean_check(scored: DataFrame, team_tol: float = 2.0, conference_tol: float = 3.0) -> DataFrame:
-    """Predicted minus observed mean points per team and per conference, with
-    pass flags at the tolerances, plus a summary row per level kind."""
+    """Predicted minus observed mean points per team and per conference.
+
+    ``passed`` compares the gap with the kind's own tolerance. Every row also tells
+    how many of its kind's ``levels`` pass at either tolerance.
+    """
     def level(kind, key, tol):
         g = scored.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.avg("predicted").alias("predicted_mean"),
                                     F.avg("y").alias("observed_mean"))
+        gap = F.col("predicted_mean") - F.col("observed_mean")
         return g.select(F.lit(kind).alias("kind"), F.col(key).alias("level"), "n", "predicted_mean", "observed_mean",
-                        (F.col("predicted_mean") - F.col("observed_mean")).alias("gap"),
-                        (F.abs(F.col("predicted_mean") - F.col("observed_mean")) <= tol).alias("passed"))
-    return level("team", "team", team_tol).unionByName(level("conference", "conference", conference_tol))
+                        gap.alias("gap"), (F.abs(gap) <= tol).alias("passed"))
+    levels = level("team", "team", team_tol).unionByName(level("conference", "conference", conference_tol))
+    counts = levels.groupBy("kind").agg(
+        F.count(F.lit(1)).alias("levels"), F.count_if(F.abs("gap") <= team_tol).alias("within_team_tolerance"),
+        F.count_if(F.abs("gap") <= conference_tol).alias("within_conference_tolerance"))
+    return levels.join(counts, "kind")
 
 
 def dispersion_check(scored: DataFrame, family: str) -> DataFrame:
@@ -246,13 +275,13 @@ def dispersion_check(scored: DataFrame, family: str) -> DataFrame:
 
     Counts: observed variance-to-mean ratio of points against the implied
     1 + mean(mu^2)/(r mean(mu)) + var(mu)/mean(mu) (fitted means vary).
-    Log-normal: observed variance of log(1 + points) around eta against sigma^2.
+    Log-normal: observed variance of log(1 + points) against var(eta) + sigma^2.
     """
     if family == "lognormal":
         g = scored.groupBy("conference").agg(
             F.count(F.lit(1)).alias("n"),
-            F.avg(F.pow(F.log1p("y") - F.col("eta"), 2)).alias("observed"),
-            F.avg(F.pow(F.col("scale"), 2)).alias("implied"))
+            F.var_pop(F.log1p("y")).alias("observed"),
+            (F.var_pop("eta") + F.avg(F.pow(F.col("scale"), 2))).alias("implied"))
         return g.withColumn("measure", F.lit("log_variance")).withColumn(
             "ratio", F.col("observed") / F.col("implied"))
     g = scored.groupBy("conference").agg(
@@ -264,23 +293,6 @@ def dispersion_check(scored: DataFrame, family: str) -> DataFrame:
         .withColumn("measure", F.lit("variance_to_mean")).withColumn("ratio", F.col("observed") / F.col("implied"))
 
 
-def draws_from_fit(effects: DataFrame, chains: int = 4, draws: int = 250, seed: int = 42) -> DataFrame:
-    """Draws (parameter, chain, draw, value) from the normal approximation at
-    the mode; each value comes from a hash of (parameter, chain, draw, seed),
-    so draws are reproducible on any partitioning."""
-    params = effects.where(F.col("se").isNotNull()).select(
-        F.concat_ws(":", "component", F.coalesce("level", F.lit(""))).alias("parameter"), "estimate", "se")
-    grid = params.select("*", F.explode(F.sequence(F.lit(0), F.lit(chains * draws - 1))).alias("_i"))
-    h1 = F.xxhash64(F.lit(seed), "parameter", "_i")
-    h2 = F.xxhash64(F.lit(seed + 1), "parameter", "_i")
-    u1 = (F.pmod(h1, F.lit(1 << 52)).cast("double") + 0.5) / float(1 << 52)
-    u2 = (F.pmod(h2, F.lit(1 << 52)).cast("double") + 0.5) / float(1 << 52)
-    z = F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2 * math.pi) * u2)
-    return grid.select("parameter", (F.col("_i") / draws).cast("int").alias("chain"),
-                       (F.col("_i") % draws).cast("int").alias("draw"),
-                       (F.col("estimate") + F.col("se") * z).alias("value"))
-
-
 def summarize_draws(draws: DataFrame, prob: float = 0.94) -> DataFrame:
     """Mean, SD, 3/50/97% quantiles and the narrowest interval holding
     ``prob`` of each parameter's draws, and whether that interval holds 0.
@@ -365,18 +377,27 @@ def _split_rhat_ess(values: np.ndarray, chains: np.ndarray):
     return r_hat, bulk, tail
 
 
-def convergence(draws: DataFrame, rhat_max: float = 1.01, ess_min: float = 400.0) -> DataFrame:
-    """Split R-hat and bulk and tail effective sample size per parameter,
-    with pass flags. One parameter's draws (chains x draws values, a bounded
-    group) are handled by one task."""
-    import pandas as pd
+def convergence(draws: DataFrame, rhat_max: float = 1.01, ess_min: float = 400.0, bfmi_min: float = 0.3) -> DataFrame:
+    """Split R-hat and bulk and tail effective sample size per parameter, with pass flags.
 
+    ``invalid_draws`` counts draws that are not finite, where the sampler broke down.
+    ``bfmi`` is given for the parameter ``energy``: how far the energy moves from draw to
+    draw against its whole spread, in the worst chain. One parameter's draws (chains x
+    draws values, a bounded group) are handled by one task.
+    """
     def one(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(["chain", "draw"])
-        r, b, t = _split_rhat_ess(pdf["value"].to_numpy(float), pdf["chain"].to_numpy())
-        return pd.DataFrame([{"parameter": pdf["parameter"].iloc[0], "r_hat": r, "ess_bulk": b, "ess_tail": t}])
+        name, values, chains = pdf["parameter"].iloc[0], pdf["value"].to_numpy(float), pdf["chain"].to_numpy()
+        invalid = int((~np.isfinite(values)).sum())
+        r, b, t = (float("nan"),) * 3 if invalid else _split_rhat_ess(values, chains)
+        moves = [np.square(np.diff(v)).mean() / v.var() for v in (values[chains == c] for c in np.unique(chains))] if name == "energy" else []
+        return pd.DataFrame([{"parameter": name, "r_hat": r, "ess_bulk": b, "ess_tail": t,
+                              "bfmi": min(moves, default=None), "invalid_draws": invalid}])
 
     out = draws.groupBy("parameter").applyInPandas(
-        one, "parameter string, r_hat double, ess_bulk double, ess_tail double")
-    return out.withColumn("rhat_ok", F.col("r_hat") < rhat_max).withColumn(
-        "ess_ok", (F.col("ess_bulk") >= ess_min) & (F.col("ess_tail") >= ess_min))
+        one, "parameter string, r_hat double, ess_bulk double, ess_tail double, bfmi double, invalid_draws long")
+    valid = F.col("invalid_draws") == 0
+    return out.withColumns({
+        "rhat_ok": valid & (F.col("r_hat") < rhat_max),
+        "ess_ok": valid & (F.col("ess_bulk") >= ess_min) & (F.col("ess_tail") >= ess_min),
+        "energy_ok": F.col("bfmi") >= bfmi_min})

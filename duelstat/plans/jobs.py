@@ -19,7 +19,7 @@ from duelstat.operators import aggregates as agg
 from duelstat.operators import plays as play_ops
 from duelstat.operators import cluster, forecasts, models, players, prepare, quality, regression, reshape, screening, stats, windows
 from duelstat.plans.inputs import Inputs
-from duelstat.session import cut_lineage, workspace
+from duelstat.session import cut_lineage, stage_table, workspace
 from duelstat.sources import feeds, store
 from duelstat.streaming import plays as play_stream
 
@@ -1356,18 +1356,17 @@ def compare_model_variants(spark, root):
 
 
 def _draws(spark, root) -> DataFrame:
-    eff, _ = _fit_and_store(spark, root, _spec("lognormal"))
-    return models.draws_from_fit(eff.where(F.col("component").isin("intercept", "home", "conference")
-                                           | F.col("component").startswith("slope:")))
+    """Draws of every parameter of the log-normal model, written once because the checks read them several times."""
+    return stage_table(models.sample_posterior(model_rows(Inputs(spark, root)), _spec("lognormal")), "draws")
 
 
 def posterior_summary(spark, root):
     """Mean, SD, quantiles and 94% highest-density interval of each parameter's draws."""
-    return models.summarize_draws(_draws(spark, root))
+    return models.summarize_draws(_draws(spark, root).where("parameter != 'energy'"))
 
 
 def sampler_convergence(spark, root):
-    """Split R-hat and bulk and tail effective sample sizes per parameter, with pass flags."""
+    """Split R-hat and bulk and tail effective sample sizes per parameter, and energy health, with pass flags."""
     return models.convergence(_draws(spark, root))
 
 
