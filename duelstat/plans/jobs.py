@@ -1031,7 +1031,7 @@ MODEL_SCALED = ["last3_off_epa", "last3_def_epa", "last3_points_for",
 def model_features(spark, root):
     """Scaled, imputed and capped team-game inputs for the score model.
 
-    Every input is known before the game. Order: join, impute trailing form from the
+    Every input is known before the game; only the scaling is fitted on all games. Order: join, impute trailing form from the
     team's earlier games, activate and cap the visitor's environment (the host's is 0), then
     z-score with sample SD clipped to +-3; the moments are stored.
     """
