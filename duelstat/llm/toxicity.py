@@ -11,6 +11,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duelstat.session import stage_table
+
 #: Everything between tokens, in lower-cased text; letters beyond ASCII belong to tokens.
 BETWEEN = r"[^0-9a-z\x{80}-\x{10FFFF}]+"
 _BETWEEN = re.compile("[^0-9a-z\x80-\U0010ffff]+")
@@ -54,9 +56,10 @@ def learn_odds(
     for same, context in (["token", "doc"], F.min("before").alias("before")), (["token", "before"], F.count("*").alias("texts")):
         count = F.sum("bad") if "bad" in bad.columns else F.count("*")
         bad = bad.groupBy(*same).agg(count.alias("bad"), context)
-    bad = bad.groupBy("token").agg(F.sum("bad").alias("bad"), F.count("*").alias("contexts"))
+    bad = stage_table(bad.groupBy("token").agg(F.sum("bad").alias("bad"), F.count("*").alias("contexts")), "toxic-tokens")
     good = known.where("not toxic").select(F.explode("words").alias("w")).groupBy("w").count()
     good = good.select(F.explode(_forms(F.col("w"))).alias("token"), "count").groupBy("token").agg(F.sum("count").alias("good"))
+    good = stage_table(good, "clean-tokens")
     n_bad = bad.agg(F.sum("bad")).first()[0] or 0
     n_good = good.agg(F.sum("good")).first()[0] or 0
     if not n_bad or not n_good:
@@ -165,8 +168,16 @@ def calibrate(model: ToxicityModel, labelled: DataFrame, text: str = "text", tox
     return ToxicityModel(model.odds, model.prior, n / mass if n else 1.0)
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", toxic: str = "toxic") -> ToxicityModel:
-    """Fit the token odds and the chance rate from labelled documents."""
+def learn_toxicity(
+    docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", toxic: str = "toxic", most_labels: int = 500_000
+) -> ToxicityModel:
+    """Fit the token odds and the chance rate from labelled documents.
+
+    Of more than ``most_labels`` labels about that many are used, drawn by a hash
+    of the key. They are broadcast (some 10 MB), so texts are never shuffled.
+    """
     marked = labels.select(F.col(key).alias("labelled_key"), F.col(toxic).alias("toxic")).where("toxic is not null").distinct()
-    labelled = docs.select(key, text).join(marked, F.col(key) == F.col("labelled_key")).select(F.col(text).alias("text"), "toxic")
+    share = min(1.0, most_labels / max(marked.count(), 1))
+    drawn = marked.where(F.pmod(F.xxhash64("labelled_key"), F.lit(1 << 20)) < share * (1 << 20))
+    labelled = docs.select(key, text).join(F.broadcast(drawn), F.col(key) == F.col("labelled_key")).select(F.col(text).alias("text"), "toxic")
     return calibrate(learn_odds(labelled), labelled)

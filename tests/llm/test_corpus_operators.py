@@ -157,6 +157,16 @@ def test_packing_restores_every_token(spark):
         assert [o for o, _ in sorted(at)] == [0, *ends[:-1]] and ends[-1] <= 256
 
 
+def test_words_encode_as_in_their_text():
+    encoder = packing.WordEncoder(tokenizer())
+    # made-up scraps of many scripts, marks and separators
+    scraps = list("abzABZ012'sStTlLdD.,!?-_*&<|>()~\"\\éÉüßçİıǅȺΣσς²ª×…中я\u0301\u0307\u200b\x1c\x85\xa0\u3000\t\n  🎉\x7f\x00")
+    draw = random.Random(3)
+    texts = ["".join(draw.choices(scraps + ["<|endoftext|>", "'ll"], k=draw.randint(0, 12))) for _ in range(5000)]
+    for text, ids in zip(texts, encoder.encode(texts)):
+        assert np.frombuffer(ids, "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
 def test_local_search_empties_a_bin():
     lengths = np.array([6, 5, 5, 4, 4, 3, 3])
     bins = packing.fit_bins(lengths, 10)
@@ -184,6 +194,18 @@ def test_toxic_words_are_learned(spark):
     assert scores[0] > 0.9 and max(scores[1:]) < 0.5
 
 
+def test_labels_beyond_the_limit_are_drawn(spark):
+    # made-up insults; labels may repeat, be null or belong to no document
+    docs = table(spark, [prose(i, 80) + " vilescum " + prose(i + 900, 5) for i in range(1, 201)] + [prose(i, 90) for i in range(201, 601)])
+    labels = docs.select("doc_id", (F.col("doc_id") <= 200).cast("int").alias("toxic"))
+    odd = spark.createDataFrame([(3, None), (None, 1), (9999, 1)], "doc_id long, toxic int")
+    labels = labels.union(labels.where("doc_id < 50")).union(odd)
+    whole = toxicity.learn_toxicity(docs, labels)
+    some = toxicity.learn_toxicity(docs, labels, most_labels=300)
+    assert abs(whole.prior - 1 / 3) < 1e-9 and some.prior != whole.prior
+    assert "vilescum" in whole.odds and "vilescum" in some.odds
+
+
 def test_languages_are_told_apart(spark):
     # made-up languages with different letters in different orders
     make = lambda seed, parts: " ".join("".join(random.Random(seed * 99 + i).choices(parts, k=3)) for i in range(40))
