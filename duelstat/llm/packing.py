@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import struct
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -20,31 +21,58 @@ SHARD_PIECES = 8192
 #: Characters that Python takes for white space and the tokenizer does not.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 _SPACE = re.compile(r"[\t-\r \x85\xa0  -     　]+")
+#: Latin letters, then ASCII marks without the apostrophe: what most words consist of. Lower case keeps each of these
+#: letters a single one.
+_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-įı-ɏ]*)([!-&(-/:-@\[-`{-~]*)")
+#: Byte-level vocabularies write bytes that don't print as characters from 256 on.
+_BYTE_NAMES = {byte: byte + 162 for byte in range(127, 161)} | {173: 323}
 
 
 class WordEncoder:
     """Token ids of texts as little-endian 32-bit numbers, encoding each word once.
 
-    For tokenizers that drop white space and never join what stands on either side
-    of it: a text's ids are then those of its words in turn.
+    For byte-level tokenizers that drop white space and case, and never join what
+    stands on either side of white space or of a change from letters to marks: a
+    text's ids are then those of its words in turn. Plain words go straight to the
+    merge rules, which takes a fifth of the time; all others take the whole way.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
+        self.merges = self.tokenizer.model
+        self.known: dict[str, bytes] = {"": b""}
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Ids of each text, in order."""
         if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        words = [_SPACE.split(t) if _SEPARATORS.search(t) else t.split() for t in texts]
-        new = list({w for ws in words for w in ws if w not in self.known})
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
-        for ws in words:
-            yield b"".join(map(self.known.__getitem__, ws))
+            self.known = {"": b""}
+        known = self.known
+        for text in texts:
+            words = _SPACE.split(text) if _SEPARATORS.search(text) else text.split()
+            for word in words:
+                if word not in known:
+                    known[word] = self._word(word)
+            yield b"".join(map(known.__getitem__, words))
+
+    def _word(self, word: str) -> bytes:
+        plain = _PLAIN.fullmatch(word)
+        if not plain:
+            return _packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
+        return b"".join(map(self._run, plain.groups()))
+
+    def _run(self, run: str) -> bytes:
+        """Ids of letters or marks alone."""
+        run = run.lower()
+        if run not in self.known:
+            named = run if run.isascii() else run.encode().decode("latin-1").translate(_BYTE_NAMES)
+            self.known[run] = _packed([token.id for token in self.merges.tokenize(named)])
+        return self.known[run]
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 #: One per tokenizer file and worker, so that words stay known from task to task.
