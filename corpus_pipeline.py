@@ -26,8 +26,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """Rows by number: document ids may be null or repeat. A table's rows keep their numbers when read again."""
-    return docs.withColumn("row", F.monotonically_increasing_id())
+    """Rows by number: document ids may be null or repeat. They are written once, as numbers change with the splits of a scan."""
+    return stage_table(docs.withColumn("row", F.monotonically_increasing_id()), "numbered")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
