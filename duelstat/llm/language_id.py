@@ -78,8 +78,8 @@ def learn_prototypes(
 ) -> dict[str, np.ndarray]:
     """One unit vector per language: the bundle of its documents' vectors.
 
-    Reads about ``sample`` documents of each language, drawn by a hash of the
-    text, or all of them where there are fewer. Each document counts alike,
+    Reads about ``sample`` documents of each language, each row drawn by
+    itself, or all of them where there are fewer. Each document counts alike,
     whatever its length. What the languages have in common is taken out. Sums
     are made on the executors; the driver receives one vector per language.
     """
@@ -88,7 +88,7 @@ def learn_prototypes(
     if not sizes:
         return {}
     share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, sample / n))])
-    drawn = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
+    drawn = known.where(F.rand(5) < share[F.col("lang")])
 
     def bundle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[str, np.ndarray] = {}

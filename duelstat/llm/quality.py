@@ -95,7 +95,8 @@ def learn_quality(docs: DataFrame, text: str = "text", sample: int = 8000) -> tu
 
     Every text's votes are counted by pattern: there are at most 3 to the number of
     labellers. Expectation-maximisation on these counts gives accuracies and with them
-    a probability per pattern. The scorer learns these from about ``sample`` texts, drawn by a hash.
+    a probability per pattern. The scorer learns these from about ``sample`` texts. Each row is
+    drawn by itself, so null texts and copies are thinned out like all others.
     """
     votes = F.pandas_udf(lambda s: s.map(lambda t: cast_votes(t or "")), VOTES)
     counted = docs.select(votes(F.col(text)).alias("votes")).groupBy("votes").count().collect()
@@ -104,7 +105,7 @@ def learn_quality(docs: DataFrame, text: str = "text", sample: int = 8000) -> tu
     patterns = np.array([r["votes"] for r in counted])
     share, rates = estimate_accuracies(patterns, np.array([r["count"] for r in counted], float))
     part = min(1.0, sample / sum(r["count"] for r in counted))
-    drawn = docs.where(F.pmod(F.xxhash64(text), F.lit(1 << 20)) < part * (1 << 20)).select(F.col(text).alias("text"))
+    drawn = docs.where(F.rand(5) < part).select(F.col(text).alias("text"))
 
     def prepare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

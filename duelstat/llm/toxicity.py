@@ -159,10 +159,10 @@ def score_passages(text: Column, model: ToxicityModel) -> Column:
 
 
 def calibrate(model: ToxicityModel, labelled: DataFrame, text: str = "text", toxic: str = "toxic", sample: int = 10_000) -> ToxicityModel:
-    """Set the rate of chance passages from about ``sample`` clean documents."""
+    """Set the rate of chance passages from about ``sample`` clean documents, each row drawn by itself."""
     clean = labelled.where(F.col(toxic) == 0)
     share = min(1.0, sample / max(clean.count(), 1))
-    drawn = clean.where(F.pmod(F.xxhash64(text), F.lit(1 << 20)) < share * (1 << 20))
+    drawn = clean.where(F.rand(5) < share)
     scored = drawn.select(score_passages(F.col(text), model).alias("s")).where("s.tokens > 0")
     n, mass = scored.agg(F.count("*"), F.sum(F.col("s.tokens") * F.exp(-F.col("s.best")))).first()
     return ToxicityModel(model.odds, model.prior, n / mass if n else 1.0)

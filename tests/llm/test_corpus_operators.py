@@ -229,6 +229,14 @@ def test_junk_scores_below_prose(spark):
     assert np.mean(right) > 0.9
 
 
+def test_copies_and_null_texts_are_thinned_out(spark, monkeypatch):
+    learned = []
+    monkeypatch.setattr(quality, "_fit_linear", lambda rows, target: learned.append(len(rows)))
+    for text in (None, prose(1, 30)):
+        quality.learn_quality(table(spark, [text] * 2000), sample=200)
+    assert all(100 < n < 300 for n in learned) and len(learned) == 2
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = table(spark, ["x"]).limit(0)
     labelled = docs.withColumn("toxic", F.lit(0)).withColumn("lang", F.lit("en"))
