@@ -1,35 +1,19 @@
-"""Approximate nearest neighbours with a forest of sorted hash strings."""
+"""Nearest neighbours by exact comparison of blocks of vectors."""
 
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from duelstat.session import stage_table
 
-#: Letters of a hash string.
-LETTERS = ("first", "second", "third")
-DEPTH = len(LETTERS)
-GROUP_VECTORS = 2000
-
-
-def _rotations(tree: int, size: int, seed: int) -> np.ndarray:
-    """Random rotations of one tree, one for each letter of its hash strings."""
-    rng = np.random.default_rng([seed, tree])
-    return np.stack([np.linalg.qr(rng.normal(size=(size, size)))[0] for _ in range(DEPTH)])
-
-
-def hash_strings(vectors: np.ndarray, rotations: np.ndarray) -> np.ndarray:
-    """A row of letters per vector: the axis, with its sign, nearest to the rotated vector."""
-    letters = []
-    for rotation in rotations:
-        turned = vectors @ rotation
-        axis = np.abs(turned).argmax(1)
-        letters.append(2 * axis + (turned[np.arange(len(turned)), axis] > 0))
-    return np.stack(letters, axis=1).astype(np.int64)
+#: Parts of a table, so that several cores share the work.
+LEAST_PARTS = 8
+#: Scores that are held at a time.
+SCORES = 1 << 22
 
 
 def _usable(vector: Column) -> Column:
@@ -37,24 +21,39 @@ def _usable(vector: Column) -> Column:
     return vector.isNotNull() & finite & F.exists(vector, lambda x: x != 0)
 
 
+def largest_products(held: np.ndarray, ids: np.ndarray, asking: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows of ``asking``, ids and inner products of the ``count`` best ``held`` vectors for each; ties go to the smaller id."""
+    found = [(np.empty(0, np.int64), ids[:0], np.empty(0))]
+    step = max(1, SCORES // max(len(held), 1))
+    width = len(held) // (16 * count)
+    for start in range(0, len(asking), step):
+        scores = held @ asking[start : start + step].T
+        asked = scores.shape[1]
+        if width > 1:
+            # The best of each stretch are scores themselves, so the last of the ``count`` best of them bounds what can be among the best.
+            peaks = scores[: len(held) // width * width].reshape(-1, width, asked).max(1)
+            near = np.flatnonzero(scores >= np.partition(peaks, -count, axis=0)[-count])
+        else:
+            near = np.arange(scores.size)
+        row, query = np.divmod(near, asked)
+        score = scores.ravel()[near]
+        order = np.lexsort((ids[row], -score, query))
+        row, query, score = row[order], query[order], score[order]
+        best = np.arange(len(query)) - np.searchsorted(query, query) < count
+        found.append((start + query[best], ids[row[best]], score[best]))
+    query, near, score = (np.concatenate(x) for x in zip(*found))
+    return query, near, score
+
+
 def nearest_vectors(
-    table: DataFrame,
-    queries: Column,
-    key: str = "vec_id",
-    vector: str = "embedding",
-    k: int = 20,
-    trees: int = 48,
-    candidates: int = 4000,
-    seed: int = 3,
+    table: DataFrame, queries: Column, key: str = "vec_id", vector: str = "embedding", k: int = 20
 ) -> DataFrame:
     """The ``k`` vectors with the largest inner product for each query row.
 
-    Every tree turns a vector into a string of letters by random rotations, and
-    holds all strings in sorted order. A query starts at the strings that share
-    its longest prefix and goes up, in all trees at once, to shorter prefixes
-    until the trees together offer at least ``candidates`` vectors, or to the root, where
-    it meets every vector. What is offered is compared exactly. Strings depend on direction, so recall is best where vectors have
-    similar lengths.
+    Every query is compared with every vector, so none is missed, however large
+    the table is or however close its vectors are. The work grows with the number of queries times that
+    of vectors. Vectors are dealt at random to parts.
+    Each part is compared with all queries, and the best of all parts are merged.
 
     Equal vectors are searched once. Only the k + 1 smallest keys of a vector can
     be among anyone's nearest, so only those are listed: a vector that fills a third of the
@@ -65,7 +64,7 @@ def nearest_vectors(
     and vectors of another length than the query's take no part. Of rows that repeat both key and vector, one counts.
     """
     valid = table.where(_usable(F.col(vector)) & F.col(key).isNotNull()).select(
-        F.col(key).alias("id"), F.col(vector).cast("array<double>").alias("vector"), F.coalesce(queries, F.lit(False)).alias("asks")
+        F.col(key).alias("id"), F.col(vector).alias("vector"), F.coalesce(queries, F.lit(False)).alias("asks")
     ).distinct()
     by_vector = Window.partitionBy("vector").orderBy("id")
     listed = stage_table(
@@ -76,79 +75,36 @@ def nearest_vectors(
     asking = stage_table(
         valid.where("asks").select("id", "vector").join(listed.select("vector", "node"), "vector").select("id", "node"), "queries"
     )
-    nodes = listed.join(asking.select("node").distinct().withColumn("asks", F.lit(True)), "node", "left")
-
-    def spell(batches):
-        turns: dict[int, list[np.ndarray]] = {}
-        for batch in batches:
-            for size, part in batch.groupby("size"):
-                if size not in turns:
-                    turns[size] = [_rotations(t, int(size), seed) for t in range(trees)]
-                vectors = np.stack(part["vector"].to_numpy())
-                for tree, rotations in enumerate(turns[size]):
-                    first, second, third = hash_strings(vectors, rotations).T
-                    yield part[["node", "size", "asks"]].assign(tree=tree, first=first, second=second, third=third)
-
-    strings = nodes.select("node", "vector", "size", F.coalesce("asks", F.lit(False)).alias("asks")).mapInPandas(
-        spell, "node long, size int, asks boolean, tree int, first int, second int, third int"
+    nodes = listed.select("node", "size", "vector")
+    asked = nodes.join(asking.select("node").distinct(), "node")
+
+    held_parts, asked_parts = LEAST_PARTS, 1
+    own = lambda n: F.pmod(F.xxhash64("node"), F.lit(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    pairs = nodes.select("*", F.lit(False).alias("asks"), own(held_parts).alias("part"), every(asked_parts).alias("asked_part")).unionByName(
+        asked.select("*", F.lit(True).alias("asks"), every(held_parts).alias("part"), own(asked_parts).alias("asked_part"))
     )
-    strings = stage_table(strings, "strings")
-    # First letters are dealt to so many groups that each holds a few thousand vectors of one tree.
-    groups = listed.count() // GROUP_VECTORS + 1
-    depth = F.coalesce("depth", F.lit(0))
-    asked = strings.where("asks").join(_common_depth(strings, candidates), "node", "left").withColumn("depth", depth)
-    everywhere = F.explode(F.sequence(F.lit(0), F.least(F.lit(groups), 2 * F.col("size")).cast("int") - 1))
-    parts = (
-        strings.withColumns({"asks": F.lit(False), "depth": F.lit(0), "part": F.col("first") % groups})
-        .unionByName(asked.where("depth > 0").withColumn("part", F.col("first") % groups))
-        .unionByName(asked.where("depth = 0 and tree = 0").withColumn("part", everywhere))
-    )
-    original = table.schema[vector].dataType
-    searched = parts.join(listed.select("node", F.col("vector").cast(original).alias("vector")), "node")
-
-    def search(group: pd.DataFrame) -> pd.DataFrame:
-        string = (group["first"].to_numpy(np.int64) << 40) + (group["second"].to_numpy(np.int64) << 20) + group["third"].to_numpy()
-        ids, vectors = group["node"].to_numpy(), np.stack(group["vector"].to_numpy()).astype(float)
-        asks = group["asks"].to_numpy(bool)
-        held = np.flatnonzero(~asks)
-        held = held[np.argsort(string[held], kind="stable")]
-        index, index_ids, index_vectors = string[held], ids[held], vectors[held]
-        found = [np.empty((3, 0))]
-        for at in np.flatnonzero(asks):
-            width = 1 << 20 * (DEPTH - int(group["depth"].iat[at]))
-            low = string[at] // width * width
-            a, b = np.searchsorted(index, [low, low + width])
-            score = index_vectors[a:b] @ vectors[at]
-            best = np.lexsort((index_ids[a:b], -score))[: k + 1]
-            found.append(np.stack([np.full(len(best), at), a + best, score[best]]))
-        asker, node, score = np.concatenate(found, axis=1)
-        return pd.DataFrame({"asker": ids[asker.astype(int)], "node": index_ids[node.astype(int)], "score": score})
-
-    near = searched.groupBy("tree", "size", "part").applyInPandas(search, "asker long, node long, score double")
-    best = near.groupBy("asker", "node").agg(F.max("score").alias("score"))
-    top = Window.partitionBy("asker").orderBy(F.desc("score"), "node")
-    best = best.withColumn("nth", F.row_number().over(top)).where(F.col("nth") <= k + 1)
+
+    def search(group: pa.Table) -> pa.Table:
+        size = group["size"][0].as_py()
+        asks = group["asks"].to_numpy()
+        ids = group["node"].to_numpy()
+        vectors = group["vector"].combine_chunks().flatten().to_numpy().reshape(-1, size)
+        query, near, score = largest_products(vectors[~asks].astype(float), ids[~asks], vectors[asks].astype(float), k + 1)
+        askers, starts = np.unique(query, return_index=True)
+        best = pa.StructArray.from_arrays([pa.array(-score), pa.array(near)], ["loss", "node"])
+        ends = pa.array(np.append(starts, len(query)).astype(np.int32))
+        return pa.table({"asker": ids[asks][askers], "best": pa.ListArray.from_arrays(ends, best)})
+
+    near = pairs.groupBy("size", "part", "asked_part").applyInArrow(search, "asker long, best array<struct<loss:double,node:long>>")
+    best = near.groupBy("asker").agg(F.slice(F.array_sort(F.flatten(F.collect_list("best"))), 1, k + 1).alias("best"))
+    best = best.select("asker", F.inline("best")).select("asker", F.col("node").alias("found"), (-F.col("loss")).alias("score"))
 
     results = (
-        asking.join(best.withColumnRenamed("node", "found"), F.col("node") == F.col("asker"))
+        asking.join(best, F.col("node") == F.col("asker"))
         .join(listed.select(F.col("node").alias("found"), "ids"), "found")
         .select(F.col("id").alias("query_id"), F.explode("ids").alias(key), "score")
         .where(F.col("query_id") != F.col(key))
     )
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), key)
     return results.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k).select("query_id", "rank", key, "score")
-
-
-def _common_depth(strings: DataFrame, candidates: int) -> DataFrame:
-    """Per query the longest prefix at which all trees together offer enough vectors, if any does."""
-    prefixes = F.array(
-        *[
-            F.struct(F.lit(n).alias("depth"), *[(F.col(c) if i < n else F.lit(-1)).alias(f"letter{i}") for i, c in enumerate(LETTERS)])
-            for n in range(1, DEPTH + 1)
-        ]
-    )
-    spread = strings.select("tree", "size", "node", "asks", F.inline(prefixes))
-    same = ["tree", "size", "depth", *[f"letter{i}" for i in range(DEPTH)]]
-    sizes = spread.groupBy(*same).agg(F.count("*").alias("n"))
-    offered = spread.where("asks").join(sizes, same).groupBy("node", "depth").agg(F.sum("n").alias("n"))
-    return offered.where(F.col("n") >= candidates).groupBy("node").agg(F.max("depth").alias("depth"))

@@ -82,7 +82,7 @@ def test_neighbours_match_brute_force_on_a_small_table(spark):
     vectors = rng.normal(size=(120, 8)).round(3)
     vectors[40:70] = vectors[0]
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(200, None), (220, [0.0] * 8), (240, [float("nan")] * 8), (260, [None] * 8)]
-    found = nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 20 == 0, trees=4)
+    found = nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 20 == 0)
     got = {}
     for r in sorted(found.collect(), key=lambda r: (r.query_id, r["rank"])):
         got.setdefault(r.query_id, []).append(r.vec_id)
@@ -93,6 +93,17 @@ def test_neighbours_match_brute_force_on_a_small_table(spark):
     assert not got
 
 
+def test_no_neighbour_is_missed_on_a_larger_table(spark):
+    vectors = np.random.default_rng(2).normal(size=(9000, 32))
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = nearest_vectors(rows, F.col("vec_id") % 100 == 0).groupBy("query_id").agg(F.collect_set("vec_id").alias("ids")).collect()
+    for r in found:
+        score = vectors @ vectors[r.query_id]
+        score[r.query_id] = -np.inf
+        assert set(r.ids) == set(np.argsort(-score)[:20].tolist())
+    assert len(found) == 90
+
+
 def test_secrets_are_found_where_the_rules_say(spark):
     # made-up credentials
     texts = ["é Password: 'abc123x' end", "token=abc", "AKIA" + "A1B2C3D4E5F6G7H8", "x" + "0a" * 12 + "z", None, "tokens and passwords"]
