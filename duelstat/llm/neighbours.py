@@ -10,7 +10,7 @@ from pyspark.sql.window import Window
 
 from duelstat.session import stage_table
 
-#: Parts of a table, so that several cores share the work.
+#: Parts of a small table, so that several cores share the work.
 LEAST_PARTS = 8
 #: Scores that are held at a time.
 SCORES = 1 << 22
@@ -46,14 +46,14 @@ def largest_products(held: np.ndarray, ids: np.ndarray, asking: np.ndarray, coun
 
 
 def nearest_vectors(
-    table: DataFrame, queries: Column, key: str = "vec_id", vector: str = "embedding", k: int = 20
+    table: DataFrame, queries: Column, key: str = "vec_id", vector: str = "embedding", k: int = 20, block: int = 1 << 24
 ) -> DataFrame:
     """The ``k`` vectors with the largest inner product for each query row.
 
     Every query is compared with every vector, so none is missed, however large
     the table is or however close its vectors are. The work grows with the number of queries times that
-    of vectors. Vectors are dealt at random to parts.
-    Each part is compared with all queries, and the best of all parts are merged.
+    of vectors. Vectors are dealt at random to parts of at most about ``block`` numbers, and so
+    are queries. Each pair of parts is compared on its own, and the best of all parts are merged.
 
     Equal vectors are searched once. Only the k + 1 smallest keys of a vector can
     be among anyone's nearest, so only those are listed: a vector that fills a third of the
@@ -78,7 +78,10 @@ def nearest_vectors(
     nodes = listed.select("node", "size", "vector")
     asked = nodes.join(asking.select("node").distinct(), "node")
 
-    held_parts, asked_parts = LEAST_PARTS, 1
+    def parts(rows: DataFrame) -> int:
+        return (rows.agg(F.sum("size")).first()[0] or 0) // block + 1
+
+    held_parts, asked_parts = parts(nodes) + LEAST_PARTS - 1, parts(asked)
     own = lambda n: F.pmod(F.xxhash64("node"), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     pairs = nodes.select("*", F.lit(False).alias("asks"), own(held_parts).alias("part"), every(asked_parts).alias("asked_part")).unionByName(

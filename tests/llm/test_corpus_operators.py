@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from duelstat.llm import language_id, mixing, packing, quality, secret_scan, similar_texts, toxicity
+from duelstat.llm import language_id, mixing, neighbours, packing, quality, secret_scan, similar_texts, toxicity
 from duelstat.llm.components import connected_components
 from duelstat.llm.exact_dedup import exact_duplicates
 from duelstat.llm.neighbours import nearest_vectors
@@ -104,6 +104,25 @@ def test_no_neighbour_is_missed_on_a_larger_table(spark):
     assert len(found) == 90
 
 
+def test_close_vectors_are_searched_in_small_blocks(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    vectors = np.concatenate([1 + rng.normal(size=(600, 8)) / 1000, rng.normal(size=(600, 8))])
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    compare = neighbours.largest_products
+
+    def checked(held, ids, asking, count):
+        assert held.size <= 2000 and asking.size <= 2000
+        return compare(held, ids, asking, count)
+
+    monkeypatch.setattr(neighbours, "largest_products", checked)
+    found = nearest_vectors(rows, F.col("vec_id") % 4 == 0, k=5, block=1000).groupBy("query_id").agg(F.collect_set("vec_id").alias("ids")).collect()
+    for r in found:
+        score = vectors @ vectors[r.query_id]
+        score[r.query_id] = -np.inf
+        assert set(r.ids) == set(np.argsort(-score)[:5].tolist())
+    assert len(found) == 300
+
+
 def test_secrets_are_found_where_the_rules_say(spark):
     # made-up credentials
     texts = ["é Password: 'abc123x' end", "token=abc", "AKIA" + "A1B2C3D4E5F6G7H8", "x" + "0a" * 12 + "z", None, "tokens and passwords"]
