@@ -27,7 +27,8 @@ def cast_votes(text: str) -> list[int]:
     symbols = (len(text) - len(text.translate(SYMBOLS))) / n
     length = sum(map(len, words)) / n
     ends = sum(w[-1] in ".!?" for w in words) / n
-    variety = len(set(words[:200])) / min(n, 200)
+    # distinct words of each 200 in turn, as their share falls with length
+    variety = sum(len(set(words[i : i + 200])) for i in range(0, n, 200)) / n
     return [
         -1 if repeats > 0.1 else 1 if repeats < 0.03 else 0,
         -1 if symbols > 0.3 else 1 if symbols < 0.05 else 0,

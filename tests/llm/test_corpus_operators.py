@@ -203,6 +203,11 @@ def test_local_search_empties_a_bin():
     assert np.bincount(bins, lengths).max() <= 10 and bins.max() + 1 == 3
 
 
+def test_variety_counts_the_whole_text():
+    fresh, stale = [f"word{i}" for i in range(200)], ["again", "and"] * 900
+    assert quality.cast_votes(" ".join(fresh))[4] == 1 and quality.cast_votes(" ".join(fresh + stale))[4] == -1
+
+
 def test_maximal_passages_are_the_best_runs():
     rng = random.Random(3)
     for _ in range(200):
