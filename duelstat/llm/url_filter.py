@@ -46,20 +46,51 @@ def canonical_url(url: Column) -> Column:
     return F.when(host != "", F.concat(host, path))
 
 
+def _without_dots(path: Column) -> Column:
+    """A path that starts with a slash, with its ``.`` and ``..`` steps taken."""
+    steps = F.slice(F.split(path, "/"), 2, F.lit(1 << 30))
+    up = lambda done: F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(0)))
+    kept = F.aggregate(
+        steps,
+        F.array().cast("array<string>"),
+        lambda done, step: F.when(step == "..", up(done)).when(step == ".", done).otherwise(F.concat(done, F.array(step))),
+    )
+    last = F.when(path.rlike(r"/\.\.?$"), F.lit("/")).otherwise(F.lit(""))
+    return F.concat(F.lit("/"), F.array_join(kept, "/"), F.when(F.size(kept) > 0, last).otherwise(F.lit("")))
+
+
+def resolve_url(target: Column, page: Column) -> Column:
+    """The absolute address that a link on a page leads to, without query and fragment; null if it leads to no host."""
+    scheme, host = F.regexp_extract(page, r"(?s)^(.*?)://", 1), host_of(page)
+    plain = F.regexp_extract(target, r"(?s)^([^?#]*)", 1)
+    folder = F.regexp_extract(path_of(page), r"(?s)^(.*/)", 1)
+    path = (
+        F.when(plain == "", path_of(page))
+        .when(plain.startswith("/"), _without_dots(plain))
+        .otherwise(_without_dots(F.concat(F.when(folder == "", F.lit("/")).otherwise(folder), plain)))
+    )
+    return (
+        F.when(target.rlike(r"(?i)^[a-z][a-z0-9+.-]*://"), target)
+        .when(target.rlike(r"(?i)^[a-z][a-z0-9+.-]*:") | (host == ""), F.lit(None))
+        .when(target.startswith("//"), F.concat(scheme, F.lit(":"), target))
+        .otherwise(F.concat(scheme, F.lit("://"), host, path))
+    )
+
+
 def alias_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """Edges between addresses of the same page.
 
-    Takes canonical links and redirects from the page's head. A target without
-    a host is left out: only absolute addresses name a page by themselves.
+    Takes all canonical links and redirects of a page. Relative targets are
+    resolved against the page's own address.
     """
     body = F.coalesce(F.col(html), F.lit(""))
-    link = F.regexp_extract(body, r"""(?is)<link\b(?=[^>]*\brel=["']?canonical\b)[^>]*\bhref=["']?([^"'\s>]+)""", 1)
-    moved = F.regexp_extract(
-        body, r"""(?is)<meta\b(?=[^>]*\bhttp-equiv=["']?refresh\b)[^>]*\bcontent=["'][^"'>]*?url=\s*([^"'\s>]+)""", 1
+    links = F.regexp_extract_all(body, F.lit(r"""(?is)<link\b(?=[^>]*\brel=["']?canonical\b)[^>]*\bhref=["']?([^"'\s>]+)"""), F.lit(1))
+    moves = F.regexp_extract_all(
+        body, F.lit(r"""(?is)<meta\b(?=[^>]*\bhttp-equiv=["']?refresh\b)[^>]*\bcontent=["'][^"'>]*?url=\s*([^"'\s>]+)"""), F.lit(1)
     )
     return (
-        pages.select(canonical_url(F.col(url)).alias("address"), F.explode(F.array(link, moved)).alias("target"))
-        .select("address", canonical_url(F.col("target")).alias("target"))
+        pages.select(F.col(url).alias("page"), F.explode(F.concat(links, moves)).alias("target"))
+        .select(canonical_url(F.col("page")).alias("address"), canonical_url(resolve_url(F.col("target"), F.col("page"))).alias("target"))
         .where("address is not null and target is not null and address != target")
     )
 

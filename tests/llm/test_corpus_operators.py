@@ -151,6 +151,17 @@ def test_blocks_reach_aliases_unless_one_is_allowed(spark):
     }
 
 
+def test_blocks_reach_aliases_by_relative_links(spark):
+    link = '<link rel="canonical" href="{}">'
+    pages = [
+        (1, "http://a.org/bad/1", ""), (2, "http://a.org/x/y", link.format("/bad/1")), (3, "http://a.org/x/z", link.format("../bad/./1?q")),
+        (4, "https://b.org/n", link.format("//a.org/bad/1")), (5, "http://a.org/p", link.format("/q") + link.format("bad/1")),
+        (6, "http://a.org/m", link.format("mailto:bad/1")), (7, "http://b.org/o", link.format("/bad/1")),
+    ]
+    found = filter_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), rules_from_text("block a.org/bad/"))
+    assert {r.page_id for r in found.collect() if r.verdict == "block"} == {1, 2, 3, 4, 5}
+
+
 def test_mixture_keeps_every_document_and_its_limit(spark):
     docs = table(spark, [prose(i, 50) for i in range(200)]).withColumn("source", F.when(F.col("doc_id") <= 150, "big").when(F.col("doc_id") <= 190, "small"))
     mixed = mixing.mix_sources(docs, repetition_limit=2.0).groupBy("source").agg(F.count("*").alias("n"), F.count_distinct("doc_id").alias("d"))
