@@ -103,10 +103,10 @@ def tokenize_pieces(docs: DataFrame, tokenizer: str, key: str, text: str, capaci
     )
 
 
-def fit_bins(lengths: np.ndarray, capacity: int, rounds: int = 4) -> np.ndarray:
+def fit_bins(lengths: np.ndarray, capacity: int) -> np.ndarray:
     """Bin number of each length: best fit from the longest down, then local search."""
     bins = _best_fit(lengths, capacity)
-    return _local_search(lengths, bins, capacity, rounds)
+    return _local_search(lengths, bins, capacity)
 
 
 def _best_fit(lengths: np.ndarray, capacity: int) -> np.ndarray:
@@ -132,25 +132,38 @@ def _best_fit(lengths: np.ndarray, capacity: int) -> np.ndarray:
     return bins
 
 
-def _local_search(lengths: np.ndarray, bins: np.ndarray, capacity: int, rounds: int) -> np.ndarray:
+def _pairs(pieces: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Two of the pieces for each length that two of them have together."""
+    first = np.unique(lengths[pieces], return_index=True)[1]
+    # of each length, two pieces at most can be in a pair
+    rest = np.delete(pieces, first)
+    second = rest[np.unique(lengths[rest], return_index=True)[1]]
+    some = np.concatenate([pieces[first], second])
+    a, b = np.triu_indices(len(some), 1)
+    at = np.unique(lengths[some[a]] + lengths[some[b]], return_index=True)[1]
+    return np.stack([some[a[at]], some[b[at]]], axis=1)
+
+
+def _local_search(lengths: np.ndarray, bins: np.ndarray, capacity: int) -> np.ndarray:
     """Move and swap pieces between underfull bins while the sum of squared fills rises.
 
     Bins are emptied from the least filled up. A piece of such a bin moves to one
     with room for it, or changes places with one or two smaller pieces there. The exchange that
-    moves most tokens is taken, if it raises the squared fill. ``rounds`` bounds the passes over all bins.
+    moves most tokens is taken, if it raises the squared fill. The search ends when a pass over all bins changes nothing.
     """
     fill = np.bincount(bins, lengths).astype(np.int64)
     members: list[list[int]] = [[] for _ in fill]
     for i, b in enumerate(bins.tolist()):
         members[b].append(i)
-    for _ in range(rounds):
+    changed = True
+    while changed:
         changed = False
         under = np.flatnonzero((fill > 0) & (fill < capacity))
         pool = np.array([i for b in under.tolist() for i in members[b]], np.int64)
         if len(under) < 2:
             break
-        # two pieces of one bin count as a single one that can be taken back
-        pairs = np.array([(a, c) for b in under.tolist() for x, a in enumerate(members[b]) for c in members[b][:x][:3]], np.int64).reshape(-1, 2)
+        # two pieces of one bin count as a single one that can be taken back; one pair stands for all of the same length
+        pairs = np.concatenate([_pairs(np.array(members[b], np.int64), lengths) for b in under.tolist()])
         for source in under[np.argsort(fill[under], kind="stable")].tolist():
             for item in list(members[source]):
                 size = int(lengths[item])
@@ -182,8 +195,6 @@ def _local_search(lengths: np.ndarray, bins: np.ndarray, capacity: int, rounds:
                     fill[a] -= lengths[i]
                     fill[b] += lengths[i]
                 changed = True
-        if not changed:
-            break
     return np.unique(bins, return_inverse=True)[1]
 
 

@@ -214,6 +214,18 @@ def test_local_search_empties_a_bin():
     assert np.bincount(bins, lengths).max() <= 10 and bins.max() + 1 == 3
 
 
+def test_swaps_consider_every_pair_of_a_bin():
+    pieces, lengths = np.arange(6), np.array([1, 2, 4, 8, 16, 16])
+    together = {int(lengths[p].sum()) for p in packing._pairs(pieces, lengths)}
+    assert together == {int(lengths[a] + lengths[b]) for a in pieces for b in pieces[:a]}
+
+
+def test_two_short_pieces_swap_for_a_longer_one():
+    lengths = np.array([30, 30, 30, 4, 3, 10])
+    bins = packing._local_search(lengths, np.array([0, 0, 0, 0, 0, 1]), 100)
+    assert sorted(np.bincount(bins, lengths)) == [7, 100]
+
+
 def test_variety_counts_the_whole_text():
     fresh, stale = [f"word{i}" for i in range(200)], ["again", "and"] * 900
     assert quality.cast_votes(" ".join(fresh))[4] == 1 and quality.cast_votes(" ".join(fresh + stale))[4] == -1
