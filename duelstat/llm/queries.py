@@ -13,6 +13,7 @@ from duelstat.llm.language_id import learn_prototypes, predict_language
 from duelstat.llm.neighbours import nearest_vectors
 from duelstat.llm.packing import pack_documents
 from duelstat.llm.quality import learn_quality, score_quality
+from duelstat.llm.quality_rules import judge_texts
 from duelstat.llm.secret_scan import BASE_KINDS, describe_spans, find_secrets
 from duelstat.llm.similar_texts import similar_text_groups
 from duelstat.llm.text import in_fold, word_count
@@ -109,3 +110,8 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that are near copies of each other."""
     return similar_text_groups(read(spark, root, "documents"))
+
+
+def document_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Whether every document passes quality rules, fixed ones and those learned from its language and source."""
+    return judge_texts(read(spark, root, "documents"))
