@@ -231,7 +231,7 @@ def similar_text_groups(docs: DataFrame, key: str = "doc_id", text: str = "text"
 
     Equal sets are one node. Nodes that share a sketch key are candidates, and those
     whose sketches differ too much are dropped. Each node is first compared with its closest
-    candidate among the first nodes of its keys; this joins most families of near copies. What
+    candidate among the first nodes of its keys, then among nodes drawn at random; this joins most families of near copies. What
     then still lies in different components under one key is compared pair by pair.
     A link is made only after comparing both sets in full.
 
@@ -260,8 +260,10 @@ def similar_text_groups(docs: DataFrame, key: str = "doc_id", text: str = "text"
     )
     linked = _verify(source, close.groupBy("b").agg(F.min_by("a", "apart").alias("a")).select("a", "b"))
     members = stage_table(connected_components(linked, "a", "b"), "members")
-    rest = _verify(source, _across(close.select("a", "b"), members).union(_open_pairs(shared, members, nodes)).distinct())
-    members = connected_components(linked.union(rest), "a", "b").toDF("node", "component")
+    linked = linked.union(_verify(source, _closest_of_new_leads(_open_members(shared, members, nodes))))
+    members = stage_table(connected_components(linked, "a", "b"), "members")
+    rest = _across(close.select("a", "b"), members).union(_open_pairs(_open_members(shared, members, nodes)))
+    members = connected_components(linked.union(_verify(source, rest.distinct())), "a", "b").toDF("node", "component")
 
     placed = named.drop("sketch").join(members, "node", "left").withColumn("place", F.coalesce("component", "node"))
     least = placed.where("n_shingles > 0").groupBy("place").agg(F.min("key").alias("least"))
@@ -277,12 +279,27 @@ def _across(pairs: DataFrame, members: DataFrame) -> DataFrame:
     return pairs.join(left, "a", "left").join(right, "b", "left").where(apart).select("a", "b")
 
 
-def _open_pairs(shared: DataFrame, members: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Pairs under one key, neither of them its first node, that may be linked and aren't connected so far."""
+def _open_members(shared: DataFrame, members: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The nodes of keys that hold several components so far, apart from each key's first node."""
     placed = shared.join(members, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
     several = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    opened = placed.join(several, "key").join(nodes, "node").select("key", F.struct("node", "component", "n_shingles", "sketch").alias("x"))
-    opened = stage_table(opened, "open")
+    opened = placed.join(several, "key").join(nodes, "node")
+    return stage_table(opened.select("key", F.struct("node", "component", "n_shingles", "sketch").alias("x")), "open")
+
+
+def _closest_of_new_leads(opened: DataFrame) -> DataFrame:
+    """Each open node with the closest of the nodes that its keys draw at random.
+
+    In a large family of near copies, the first node of many keys is the same one, which may be far from most. Another
+    try joins nearly all of the family, so that few of its pairs are left to compare.
+    """
+    drawn = opened.groupBy("key").agg(F.min(F.struct(F.xxhash64("key", "x.node"), "x"))["x"].alias("y"))
+    near = opened.join(drawn, "key").where((F.col("x.component") != F.col("y.component")) & _may_link("x", "y"))
+    return near.groupBy(F.col("x.node").alias("b")).agg(F.min_by("y.node", _distance("x", "y")).alias("a")).select("a", "b")
+
+
+def _open_pairs(opened: DataFrame) -> DataFrame:
+    """Pairs of open nodes under one key that may be linked and aren't connected so far."""
     other = opened.select("key", F.col("x").alias("y"))
     differ = (F.col("x.node") < F.col("y.node")) & (F.col("x.component") != F.col("y.component"))
     matched = opened.alias("l").join(other.alias("r"), (F.col("l.key") == F.col("r.key")) & differ & _may_link("x", "y"))
