@@ -184,33 +184,33 @@ def _may_link(left: str, right: str) -> Column:
     return (4 * F.least(a, b) >= 3 * F.greatest(a, b)) & (7 * _distance(left, right) <= a + b)
 
 
-def _verify(source: DataFrame, pairs: DataFrame) -> DataFrame:
+def _verify(source: DataFrame, named: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs whose shingle sets are similar enough, compared in full.
 
-    The sets are made again where the texts lie, and only those of the pairs move. A
-    filter of fixed size picks them; what it lets through by chance falls out in the join.
+    The sets are made again where the texts lie, for one row of each, and only those of the pairs move. A
+    filter of fixed size picks the rows; what it lets through by chance falls out in the join.
     """
     pairs = stage_table(pairs, "pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    place = F.pmod("node", F.lit(FILTER_BITS))
+    place = F.pmod(F.xxhash64("key"), F.lit(FILTER_BITS))
+    rows = named.select("node", "key").join(wanted, "node").groupBy("node").agg(F.min("key").alias("key")).select(place.alias("place"))
     bits = np.zeros(FILTER_BITS // 64, np.int64)
-    bit = F.expr(f"shiftleft(1L, cast(pmod(node, {FILTER_BITS}) % 64 as int))")
-    for row in wanted.groupBy(F.floor(place / 64).alias("word")).agg(F.bit_or(bit).alias("bits")).toLocalIterator():
+    bit = F.expr("shiftleft(1L, cast(place % 64 as int))")
+    for row in rows.groupBy(F.floor(F.col("place") / 64).alias("word")).agg(F.bit_or(bit).alias("bits")).toLocalIterator():
         bits[row["word"]] = row["bits"]
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: set[int] = set()
         for batch in batches:
-            rows = []
-            for s in _sets(batch["text"]):
+            place, rows = batch["place"].to_numpy(), []
+            for s in _sets(batch["text"][(bits[place // 64] >> place % 64 & 1).astype(bool)]):
                 node = _name(s)
-                at = node % FILTER_BITS
-                if int(bits[at // 64]) >> at % 64 & 1 and node not in seen:
+                if node not in seen:
                     seen.add(node)
                     rows.append((node, s.tobytes()))
             yield pd.DataFrame(rows, columns=["node", "shingles"])
 
-    made = source.select("text").mapInPandas(pack, "node long, shingles binary").join(wanted, "node")
+    made = source.select("text", place.alias("place")).mapInPandas(pack, "node long, shingles binary").join(wanted, "node")
     sets = made.groupBy("node").agg(F.first("shingles").alias("shingles"))
 
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -258,12 +258,12 @@ def similar_text_groups(docs: DataFrame, key: str = "doc_id", text: str = "text"
         .select(F.col("lead").alias("a"), F.col("node").alias("b"), _distance("x", "y").alias("apart")),
         "close",
     )
-    linked = _verify(source, close.groupBy("b").agg(F.min_by("a", "apart").alias("a")).select("a", "b"))
+    linked = _verify(source, named, close.groupBy("b").agg(F.min_by("a", "apart").alias("a")).select("a", "b"))
     members = stage_table(connected_components(linked, "a", "b"), "members")
-    linked = linked.union(_verify(source, _closest_of_new_leads(_open_members(shared, members, nodes))))
+    linked = linked.union(_verify(source, named, _closest_of_new_leads(_open_members(shared, members, nodes))))
     members = stage_table(connected_components(linked, "a", "b"), "members")
     rest = _across(close.select("a", "b"), members).union(_open_pairs(_open_members(shared, members, nodes)))
-    members = connected_components(linked.union(_verify(source, rest.distinct())), "a", "b").toDF("node", "component")
+    members = connected_components(linked.union(_verify(source, named, rest.distinct())), "a", "b").toDF("node", "component")
 
     placed = named.drop("sketch").join(members, "node", "left").withColumn("place", F.coalesce("component", "node"))
     least = placed.where("n_shingles > 0").groupBy("place").agg(F.min("key").alias("least"))
