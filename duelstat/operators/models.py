@@ -3,7 +3,7 @@
 The linear predictor of a team's points in a game is
 
     eta = intercept + home * is_home + sum(b_j * x_j)
-          + conference[team's conference] + attack[team] - defense[opponent]
+          + conference[team's conference] + attack[team] - defense[opponent] + matchup[styles]
 
 The log-normal family models log(1 + points) as normal with one SD per
 conference; the count family is negative binomial with mean exp(eta) and one
@@ -13,6 +13,8 @@ many games were played, so the driver solves for all effects at once. The
 log-normal family needs one pass over the games, the count family one for each
 reweighting. The result is the posterior mode with normal-approximation
 standard errors, stored as a long effects table (component, level, estimate, se).
+Slopes may differ by conference and be held within bounds, and the SD of an effect's levels may be
+estimated with them; both belong to the log-normal family.
 """
 
 from __future__ import annotations
@@ -44,66 +46,91 @@ class ModelSpec:
     scales: dict = field(default_factory=lambda: {"conference": 0.1, "attack": 0.25, "defense": 0.25})
     home_prior: tuple = (0.1, 0.05)
     slope_sd: float = 0.15
+    #: Features whose slope each conference has for itself.
+    slopes_by_conference: Sequence[str] = ()
+    #: Lowest and highest slope of a feature.
+    bounds: dict = field(default_factory=dict)
+    #: Effects whose SD is estimated; ``scales`` holds its first guess, worth one level.
+    estimated: Sequence[str] = ()
     steps: int = 200
     tol: float = 1e-4
 
 
-EFFECT_KEYS = {"conference": "conference", "attack": "team", "defense": "opponent"}
-EFFECT_SIGNS = {"conference": 1.0, "attack": 1.0, "defense": -1.0}
+EFFECT_KEYS = {"conference": "conference", "attack": "team", "defense": "opponent", "matchup": "matchup"}
+EFFECT_SIGNS = {"conference": 1.0, "attack": 1.0, "defense": -1.0, "matchup": 1.0}
 
 
 def prepare_rows(df: DataFrame, spec: ModelSpec) -> DataFrame:
-    """Model rows: y, conference, team, opponent, home (0/1) and the features."""
+    """Model rows: y, conference, team, opponent, home (0/1), the features, and the matchup if it has an effect."""
     return (df.where(F.col("points_for").isNotNull() & F.col("conference").isNotNull())
-            .select("game_id", "team", "opponent", "conference", "season",
+            .select("game_id", "team", "opponent", "conference", "season", *(["matchup"] if "matchup" in spec.effects else []),
                     F.col("points_for").cast("double").alias("y"),
                     F.col("is_home").cast("double").alias("home"),
                     *[F.coalesce(F.col(f).cast("double"), F.lit(0.0)).alias(f) for f in spec.features]))
 
 
 class Pairings:
-    """Weighted cross-products of the global terms and the response, per (conference, team, opponent)."""
+    """Weighted cross-products of the global terms and the response, per (conference, team, opponent) and matchup."""
 
     def __init__(self, rows: DataFrame, spec: ModelSpec, response: Column, weight: Column):
         self.spec = spec
         terms = [F.lit(1.0), F.col("home"), *[F.col(f) for f in spec.features], response]
-        self.k = len(terms) - 1
-        upper = np.triu_indices(self.k + 1)
-        found = rows.groupBy("conference", "team", "opponent").agg(
+        upper = np.triu_indices(len(terms))
+        keys = ["conference", "team", "opponent", *(["matchup"] if "matchup" in spec.effects else [])]
+        found = rows.groupBy(*keys).agg(
             F.count(F.lit(1)).alias("n"),
             F.array(*[F.sum(weight * terms[i] * terms[j]) for i, j in zip(*upper)]).alias("sums"),
-        ).orderBy("conference", "team", "opponent").toPandas()
-        self.cross = np.zeros((len(found), self.k + 1, self.k + 1))
+        ).orderBy(*keys).toPandas()
+        self.cross = np.zeros((len(found), len(terms), len(terms)))
         if len(found):
             self.cross[:, upper[0], upper[1]] = np.stack(found["sums"].to_numpy())
             self.cross[:, upper[1], upper[0]] = self.cross[:, upper[0], upper[1]]
         self.conferences, self.conference = np.unique(found["conference"].to_numpy(str), return_inverse=True)
         self.games = np.bincount(self.conference, found["n"], len(self.conferences))
-        self.names = ["intercept", "home", *[f"slope:{f}" for f in spec.features]]
-        self.levels: list[str | None] = [None] * self.k
-        self.precision = [0.0, spec.home_prior[1] ** -2, *[spec.slope_sd ** -2] * len(spec.features)]
+        self.names: list[str] = []
+        self.levels: list[str | None] = []
+        self.precision: list[float] = []
+        #: Each term's place among the parameters for every row, the global term that it multiplies, and its sign.
+        self.terms: list[tuple[np.ndarray, int, float]] = []
         self.places: dict[str, np.ndarray] = {}
+        nowhere = np.zeros(len(found), int)
+        slopes = [(f"slope:{f}", i + 2, spec.slope_sd ** -2) for i, f in enumerate(spec.features)]
+        own = [f"slope:{f}" for f in spec.slopes_by_conference]
+        for name, source, precision in [("intercept", 0, 0.0), ("home", 1, spec.home_prior[1] ** -2), *[x for x in slopes if x[0] not in own]]:
+            self._add(name, [None], nowhere, source, 1.0, precision)
+        self.k = len(self.names)
+        for name, source, precision in (x for x in slopes if x[0] in own):
+            self._add(name, self.conferences.tolist(), self.conference, source, 1.0, precision)
         for name in (e for e in spec.effects if e in EFFECT_KEYS):
-            levels, code = np.unique(found[EFFECT_KEYS[name]].to_numpy(str), return_inverse=True)
+            levels, code = np.unique(found[EFFECT_KEYS[name]].fillna("").to_numpy(str), return_inverse=True)
             self.places[name] = len(self.names) + code
-            self.names += [name] * len(levels)
-            self.levels += levels.tolist()
-            self.precision += [spec.scales.get(name, 1.0) ** -2] * len(levels)
+            self._add(name, levels.tolist(), code, 0, EFFECT_SIGNS[name], spec.scales.get(name, 1.0) ** -2)
+        self.estimated = {e: self._levels_of(e) for e in spec.estimated}
+        for i in (i for i, (name, level) in enumerate(zip(self.names, self.levels)) if name == "matchup" and level == ""):
+            self.precision[i] = 1e12  # rows without a matchup get no effect
+
+    def _add(self, name: str, levels: list, code: np.ndarray, source: int, sign: float, precision: float) -> None:
+        self.terms.append((len(self.names) + code, source, sign))
+        self.names += [name] * len(levels)
+        self.levels += levels
+        self.precision += [precision] * len(levels)
+
+    def _levels_of(self, name: str) -> np.ndarray:
+        return np.array([i for i, n in enumerate(self.names) if n == name and self.levels[i] != ""], int)
+
+    def bounds(self) -> dict[int, tuple[float, float]]:
+        """Lowest and highest value by parameter, for those that have bounds."""
+        return {i: self.spec.bounds[n.removeprefix("slope:")] for i, n in enumerate(self.names) if n.removeprefix("slope:") in self.spec.bounds}
 
     def equations(self, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Posterior precision matrix and right-hand side, with one weight per conference."""
         cross = self.cross * weight[self.conference][:, None, None]
-        k, size = self.k, len(self.names)
+        size = len(self.names)
         a, b = np.zeros((size, size)), np.zeros(size)
-        a[:k, :k], b[:k] = cross[:, :k, :k].sum(0), cross[:, :k, k].sum(0)
-        done: list[str] = []
-        for name, at in self.places.items():
-            sign = EFFECT_SIGNS[name]
-            np.add.at(b, at, sign * cross[:, 0, k])
-            np.add.at(a, (at[:, None], np.arange(k)), sign * cross[:, 0, :k])
-            done.append(name)
-            for other in done:
-                np.add.at(a, (at, self.places[other]), sign * EFFECT_SIGNS[other] * cross[:, 0, 0])
+        for i, (at, source, sign) in enumerate(self.terms):
+            b += np.bincount(at, sign * cross[:, source, -1], size)
+            for other, factor, other_sign in self.terms[: i + 1]:
+                np.add.at(a, (at, other), sign * other_sign * cross[:, source, factor])
         a = np.tril(a) + np.tril(a, -1).T
         a[np.diag_indices(size)] += self.precision
         b[1] += self.precision[1] * self.spec.home_prior[0]
@@ -111,22 +138,53 @@ class Pairings:
 
     def squared_errors(self, theta: np.ndarray) -> np.ndarray:
         """Sum of squared residuals per conference."""
-        local = np.tile(np.append(theta[: self.k], -1.0), (len(self.cross), 1))
-        for name, at in self.places.items():
-            local[:, 0] += EFFECT_SIGNS[name] * theta[at]
+        local = np.zeros(self.cross.shape[:2])
+        local[:, -1] = -1.0
+        for at, source, sign in self.terms:
+            local[:, source] += sign * theta[at]
         errors = np.einsum("ri,rij,rj->r", local, self.cross, local)
         return np.maximum(np.bincount(self.conference, errors, len(self.conferences)), 0.0)
 
 
+def solve_bounded(a: np.ndarray, b: np.ndarray, bounds: dict[int, tuple[float, float]], spread: Sequence[int] = ()) -> tuple[np.ndarray, dict[int, float]]:
+    """The minimum of x'ax/2 - b'x with some values held within bounds, and the variances of the values in ``spread``.
+
+    The free values are eliminated first. What is left is small, and is solved value by value until none moves.
+    """
+    own = np.array(sorted({*bounds, *spread}), int)
+    rest = np.setdiff1d(np.arange(len(b)), own)
+    solved = np.linalg.solve(a[np.ix_(rest, rest)], np.column_stack([b[rest], a[np.ix_(rest, own)]]))
+    left = a[np.ix_(own, own)] - a[np.ix_(own, rest)] @ solved[:, 1:]
+    right = b[own] - a[np.ix_(own, rest)] @ solved[:, 0]
+    low, high = (np.array([bounds.get(i, (-np.inf, np.inf))[side] for i in own], float) for side in (0, 1))
+    x = np.clip(np.linalg.solve(left, right), low, high)
+    moved = np.inf
+    while bounds and moved > 1e-12:
+        before = x.copy()
+        for i in range(len(x)):
+            x[i] = np.clip(x[i] + (right[i] - left[i] @ x) / left[i, i], low[i], high[i])
+        moved = np.abs(x - before).max()
+    values = np.zeros(len(b))
+    values[own], values[rest] = x, solved[:, 0] - solved[:, 1:] @ x
+    return values, dict(zip(own.tolist(), np.diag(np.linalg.inv(left)).tolist()))
+
+
 def _fit_lognormal(rows: DataFrame, spec: ModelSpec) -> tuple[Pairings, np.ndarray, np.ndarray, np.ndarray, bool]:
     pairs = Pairings(rows, spec, F.log1p("y"), F.lit(1.0))
     guess, worth = SPREAD_PRIOR
     theta, sd = np.zeros(len(pairs.names)), np.full(len(pairs.conferences), guess)
+    bounds, levels = pairs.bounds(), [int(i) for at in pairs.estimated.values() for i in at]
     for _ in range(spec.steps):
         a, b = pairs.equations(sd ** -2)
-        new = np.linalg.solve(a, b)
+        new, variance = solve_bounded(a, b, bounds, levels) if bounds or levels else (np.linalg.solve(a, b), {})
         new_sd = np.sqrt((pairs.squared_errors(new) + worth * guess ** 2) / (pairs.games + worth))
         change = max(np.abs(new - theta).max(), np.abs(new_sd - sd).max(initial=0.0))
+        for name, at in pairs.estimated.items():
+            found = sum(new[i] ** 2 + variance[i] for i in at) + spec.scales[name] ** 2
+            scale = math.sqrt(found / (len(at) + 1))
+            change = max([change, *(abs(scale - pairs.precision[i] ** -0.5) for i in at)])
+            for i in at:
+                pairs.precision[i] = scale ** -2
         theta, sd = new, new_sd
         if change < spec.tol:
             return pairs, theta, sd, a, True
@@ -134,6 +192,8 @@ def _fit_lognormal(rows: DataFrame, spec: ModelSpec) -> tuple[Pairings, np.ndarr
 
 
 def _fit_count(rows: DataFrame, spec: ModelSpec) -> tuple[Pairings, np.ndarray, np.ndarray, np.ndarray, bool]:
+    if spec.slopes_by_conference or spec.bounds or spec.estimated or "matchup" in spec.effects:
+        raise ValueError("the count family has one unbounded slope per feature, fixed scales and no matchups")
     spark = rows.sparkSession
     mean = rows.agg(F.avg("y")).first()[0] or 1.0
     pairs, theta, spread = None, np.array([math.log(mean + 0.5)]), {}
@@ -177,7 +237,8 @@ def fit(df: DataFrame, spec: ModelSpec) -> DataFrame:
     lognormal = spec.family == "lognormal"
     pairs, theta, spread, precision, converged = (_fit_lognormal if lognormal else _fit_count)(rows, spec)
     se = np.sqrt(np.diag(np.linalg.inv(precision)))
-    effects = list(zip(pairs.names, pairs.levels, theta.tolist(), se.tolist()))
+    effects = [e for e in zip(pairs.names, pairs.levels, theta.tolist(), se.tolist()) if e[1] != ""]
+    effects += [(f"sd_{name}", None, pairs.precision[at[0]] ** -0.5, None) for name, at in pairs.estimated.items() if len(at)]
     for conference, value, games in zip(pairs.conferences.tolist(), spread.tolist(), pairs.games.tolist()):
         error = value / math.sqrt(2 * (games + SPREAD_PRIOR[1])) if lognormal else None
         effects.append(("sigma" if lognormal else "dispersion", conference, value, error))
@@ -221,34 +282,38 @@ def sample_posterior(df: DataFrame, spec: ModelSpec, chains: int = 4, draws: int
     return numbers.groupBy("chain").applyInPandas(run, "parameter string, chain int, draw int, value double")
 
 
-def predict(df: DataFrame, effects: DataFrame, spec: ModelSpec) -> DataFrame:
-    """Expected points per row from an effects table: exp(eta) for counts,
-    exp(eta + sigma^2 / 2) - 1 for the log-normal family. Unseen levels get 0."""
-    rows = prepare_rows(df, spec)
+def place(rows: DataFrame, effects: DataFrame, spec: ModelSpec) -> DataFrame:
+    """Add ``eta`` and ``scale``, the conference's spread, from an effects table. Unseen levels count 0; an unseen
+    conference has the mean spread. ``rows`` hold conference, team, opponent, home (0/1) and the features."""
     e = effects
     g = {r["component"]: r["estimate"] for r in
          e.where(F.col("level").isNull()).select("component", "estimate").collect()}
     eta = F.lit(g.get("intercept", 0.0)) + F.lit(g.get("home", 0.0)) * F.col("home")
+    parts = [(n, EFFECT_KEYS[n], F.lit(EFFECT_SIGNS[n])) for n in spec.effects if n in EFFECT_KEYS]
     for f in spec.features:
-        eta = eta + F.lit(g.get(f"slope:{f}", 0.0)) * F.col(f)
+        if f in spec.slopes_by_conference:
+            parts.append((f"slope:{f}", "conference", F.col(f)))
+        else:
+            eta = eta + F.lit(g.get(f"slope:{f}", 0.0)) * F.col(f)
     out = rows
-    for n in spec.effects:
-        if n not in EFFECT_KEYS:
-            continue
-        key = EFFECT_KEYS[n]
-        tab = e.where(F.col("component") == n).select(F.col("level").alias(key), F.col("estimate").alias(f"e_{n}"))
+    for i, (name, key, factor) in enumerate(parts):
+        tab = e.where(F.col("component") == name).select(F.col("level").alias(key), F.col("estimate").alias(f"_e{i}"))
         out = out.join(tab, key, "left")
-        eta = eta + F.lit(EFFECT_SIGNS[n]) * F.coalesce(F.col(f"e_{n}"), F.lit(0.0))
+        eta = eta + factor * F.coalesce(F.col(f"_e{i}"), F.lit(0.0))
     comp = "sigma" if spec.family == "lognormal" else "dispersion"
-    sc = e.where(F.col("component") == comp).select(F.col("level").alias("conference"),
-                                                     F.col("estimate").alias("_scale"))
-    out = out.join(sc, "conference", "left")
-    if spec.family == "lognormal":
-        pred = F.exp(eta + F.pow(F.col("_scale"), 2) / 2) - 1
-    else:
-        pred = F.exp(eta)
-    return out.select("game_id", "team", "opponent", "conference", "season", "y", eta.alias("eta"),
-                      pred.alias("predicted"), F.col("_scale").alias("scale"))
+    scales = e.where(F.col("component") == comp)
+    mean = scales.agg(F.avg("estimate")).first()[0]
+    sc = scales.select(F.col("level").alias("conference"), F.col("estimate").alias("_scale"))
+    return out.join(sc, "conference", "left").select(*rows.columns, eta.alias("eta"), F.coalesce("_scale", F.lit(mean)).alias("scale"))
+
+
+def predict(df: DataFrame, effects: DataFrame, spec: ModelSpec) -> DataFrame:
+    """Expected points per row from an effects table: exp(eta) for counts,
+    exp(eta + sigma^2 / 2) - 1 for the log-normal family. Unseen levels get 0."""
+    out = place(prepare_rows(df, spec), effects, spec)
+    lognormal = spec.family == "lognormal"
+    pred = F.exp(F.col("eta") + F.pow("scale", F.lit(2)) / 2) - 1 if lognormal else F.exp("eta")
+    return out.select("game_id", "team", "opponent", "conference", "season", "y", "eta", pred.alias("predicted"), "scale")
 
 
 def mean_check(scored: DataFrame, team_tol: float = 2.0, conference_tol: float = 3.0) -> DataFrame:

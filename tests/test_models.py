@@ -55,3 +55,58 @@ def test_draws_agree_with_the_fit_and_pass_their_checks(spark):
     assert checks["rhat_ok"].mean() > 0.9 and checks["energy_ok"].dropna().all()
     stuck = draws.withColumn("value", F.col("value") + F.col("chain") * 5)
     assert not models.convergence(stuck).toPandas()["rhat_ok"].any()
+
+
+def test_matchups_and_their_spread_are_recovered(spark):
+    rng = np.random.default_rng(8)
+    _, _, games = _season("lognormal", 12_000, 24)
+    offense, defense = {t: i % 4 for i, t in enumerate(sorted(games["team"].unique()))}, {t: i % 3 for i, t in enumerate(sorted(games["team"].unique()))}
+    planted = rng.normal(0, 0.2, (4, 3))
+    styles = list(zip(games["team"].map(offense), games["opponent"].map(defense)))
+    games["points_for"] = (games["points_for"] + 1) * np.exp([planted[s] for s in styles]) - 1
+    spec = models.ModelSpec(features=["x"], effects=("conference", "attack", "defense", "matchup"), estimated=("matchup",),
+                            scales={"conference": 0.1, "attack": 0.25, "defense": 0.25, "matchup": 0.1})
+
+    def fitted(renamed):
+        games["matchup"] = [None if i % 50 == 0 else f"{renamed[a]}_vs_{b}" for i, (a, b) in enumerate(styles)]
+        found = models.fit(spark.createDataFrame(games), spec).toPandas()
+        assert found["converged"].all() and "" not in set(found["level"].dropna())
+        levels = found[found["component"] == "matchup"].set_index("level")["estimate"]
+        return np.array([[levels[f"{renamed[a]}_vs_{b}"] for b in range(3)] for a in range(4)]), found[found["component"] == "sd_matchup"]["estimate"].item()
+
+    effects, spread = fitted([0, 1, 2, 3])
+    # team effects can stand in for the rows' and columns' means, so compare what is left without them
+    centred = lambda m: m - m.mean(0) - m.mean(1)[:, None] + m.mean()
+    assert np.abs(centred(effects) - centred(planted)).max() < 0.05
+    assert 0.08 < spread < 0.35
+    again, same = fitted([2, 0, 3, 1])
+    assert np.allclose(effects, again, atol=1e-6) and same == pytest.approx(spread, abs=1e-6)
+
+
+def test_slopes_by_conference_keep_their_bounds(spark):
+    _, _, games = _season("lognormal")
+    games["z"] = np.random.default_rng(5).normal(size=len(games))
+    games["points_for"] = (games["points_for"] + 1) * np.exp(games["z"] * np.where(games["conference"] == "Odd", 0.1, -0.1)) - 1
+    spec = models.ModelSpec(features=["x", "z"], slopes_by_conference=["z"], bounds={"z": (-np.inf, 0.0)})
+    df = spark.createDataFrame(games)
+    effects = models.fit(df, spec)
+    found = effects.where("component like 'slope:%'").toPandas().set_index(["component", "level"])["estimate"]
+    assert found["slope:z", "Odd"] == 0 and found["slope:z", "Even"] == pytest.approx(-0.1, abs=0.03)
+    assert found.xs("slope:x").item() == pytest.approx(0.2, abs=0.03)
+    scored = models.predict(df, effects, spec).agg(F.avg(F.log1p("y") - F.col("eta"))).first()[0]
+    assert abs(scored) < 0.02
+
+
+def test_bounded_solution_is_the_best_within_bounds():
+    rng = np.random.default_rng(6)
+    for _ in range(50):
+        m = rng.normal(size=(8, 6))
+        a, b = m.T @ m + np.eye(6), rng.normal(size=6) * 3
+        bounds = {1: (0.0, 0.1), 4: (-0.2, np.inf), 5: (-np.inf, 0.0)}
+        x, variance = models.solve_bounded(a, b, bounds, [2])
+        slope = a @ x - b
+        for i in range(6):
+            low, high = bounds.get(i, (-np.inf, np.inf))
+            assert low <= x[i] <= high
+            assert abs(slope[i]) < 1e-6 or (x[i] == low and slope[i] > 0) or (x[i] == high and slope[i] < 0)
+        assert variance[2] > 0
