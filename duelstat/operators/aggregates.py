@@ -85,6 +85,29 @@ def frequencies(df: DataFrame, by: Sequence[str], col: str) -> DataFrame:
     return counts.join(totals, list(by)).select(*by, col, "n", (F.col("n") / F.col("_t")).alias("share"))
 
 
+def density_histogram(df: DataFrame, by: Sequence[str], value: str, bins: int = 20, min_rows: int = 1) -> DataFrame:
+    """Counts and densities in bins of equal width from each group's smallest to its largest value.
+
+    A value on an inner edge belongs to the bin above it, exactly so for whole numbers, and the largest value to the
+    last bin. If all values are equal, the range reaches half a unit to either side. Every bin has a row,
+    numbered from 1. NULL values don't count, and groups of fewer than ``min_rows`` values are left out.
+    """
+    rows = df.where(F.col(value).isNotNull()).select(F.struct(*by).alias("_by"), F.col(value).cast("double").alias("_x"))
+    ends = rows.groupBy("_by").agg(F.min("_x").alias("_a"), F.max("_x").alias("_b"), F.count(F.lit(1)).alias("_all")).where(F.col("_all") >= min_rows)
+    flat = F.when(F.col("_a") == F.col("_b"), 0.5).otherwise(0.0)
+    ends = ends.select("_by", "_all", (F.col("_a") - flat).alias("_a"), (F.col("_b") + flat).alias("_b"))
+    span = F.col("_b") - F.col("_a")
+    # values are counted before the join, so a large group costs no more than its distinct values
+    counts = rows.groupBy("_by", "_x").agg(F.count(F.lit(1)).alias("_n")).join(ends, "_by")
+    counts = counts.withColumn("bin", F.least(F.floor((F.col("_x") - F.col("_a")) * bins / span) + 1, F.lit(bins)).cast("int"))
+    counts = counts.groupBy("_by", "bin").agg(F.sum("_n").alias("n"))
+    grid = ends.withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins))))
+    n, edge = F.coalesce("n", F.lit(0)), lambda i: F.col("_a") + span * i / bins
+    return grid.join(counts, ["_by", "bin"], "left").select(
+        "_by.*", "bin", edge(F.col("bin") - 1).alias("low"), edge(F.col("bin")).alias("high"), n.alias("n"),
+        (n * bins / (F.col("_all") * span)).alias("density"))
+
+
 def crosstab(df: DataFrame, a: str, b: str) -> DataFrame:
     """Counts by (a, b) with totals (NULL key = all), and shares within each a.
 

@@ -138,7 +138,7 @@ def means_before(rows: DataFrame, asked: DataFrame, cols: Sequence[str], count_n
 
 
 def position_in_season(rows: DataFrame, order: Sequence[str], out: str) -> DataFrame:
-    """Number the rows of each team-season from 1 by ``order``, whose columns hold no NULL.
+    """Number the rows of each team-season from 1 by ``order``, NULL first.
 
     Rows are counted by all but the last order column first. Only rows alike in these
     are sorted together, so a team that plays very often is spread over many tasks.
@@ -146,7 +146,23 @@ def position_in_season(rows: DataFrame, order: Sequence[str], out: str) -> DataF
     coarse = [*TEAM_SEASON, *order[:-1]]
     before = Window.partitionBy(*TEAM_SEASON).orderBy(*order[:-1]).rowsBetween(Window.unboundedPreceding, -1)
     counts = rows.groupBy(*coarse).agg(F.count(F.lit(1)).alias("_n"))
-    counts = counts.select(*coarse, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    # a NULL within a struct equals another, so no row is lost in the join
+    counts = counts.select(F.struct(*coarse).alias("_at"), F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
     within = F.row_number().over(Window.partitionBy(*coarse).orderBy(order[-1]))
-    return rows.withColumn(out, within).join(counts, coarse) \
-        .withColumn(out, (F.col(out) + F.col("_before")).cast("int")).drop("_before")
+    return rows.withColumn(out, within).withColumn("_at", F.struct(*coarse)).join(counts, "_at") \
+        .withColumn(out, (F.col(out) + F.col("_before")).cast("int")).drop("_before", "_at")
+
+
+def form_before(played: DataFrame, asked: DataFrame, cols: Sequence[str], n: int = 3, places: int = 4) -> DataFrame:
+    """Means of ``cols`` over the last ``n`` games played before each asked one, which need not be played itself.
+
+    Both tables hold game_id, team, season and game_date; for a played game this is its trailing form. Returns game_id, team and ``cols``.
+    """
+    by_date = Window.partitionBy(*TEAM_SEASON).orderBy("game_date", "game_id", "_asked")
+    last = by_date.rowsBetween(1 - n, 0)
+    keys = ["game_id", *TEAM_SEASON, "game_date"]
+    means = F.struct(*[round_half_away(F.avg(c).over(last), places).alias(c) for c in cols])
+    form = played.withColumn("_asked", F.lit(1)).select(*keys, "_asked", means.alias("_form"))
+    both = form.unionByName(asked.select(*keys, F.lit(0).alias("_asked")), allowMissingColumns=True)
+    known = F.last("_form", ignorenulls=True).over(by_date.rowsBetween(Window.unboundedPreceding, -1))
+    return both.withColumn("_form", known).where("_asked = 0").select("game_id", "team", "_form.*")

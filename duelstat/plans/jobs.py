@@ -1256,17 +1256,21 @@ MODEL_INPUTS = ["last3_off_epa", "last3_def_epa", "opp_prior_rating", "elo_diff"
 MODEL_FEATURES = [f"{c}_z" for c in MODEL_INPUTS]
 
 
+def scaled_inputs(rows: DataFrame, moments: DataFrame) -> DataFrame:
+    """Z-scores of the score model's inputs, clipped to +-3; a missing input counts as the mean."""
+    z = prepare.apply_moments(rows, moments, MODEL_INPUTS, clip=3.0)
+    return z.withColumns({c: F.coalesce(F.col(c), F.lit(0.0)) for c in MODEL_FEATURES})
+
+
 def model_rows(inp: Inputs) -> DataFrame:
-    """Regular-season team games with pre-game inputs, z-scored (sample SD,
-    clipped to +-3; a missing input counts as the mean)."""
+    """Regular-season team games with pre-game inputs as z-scores (sample SD), whose moments are stored."""
     g = game_team_features_frame(inp).where(F.col("conference").isNotNull())
     rec = agg.recruiting_three_year(inp.recruiting).select("team", F.col("year").alias("season"), "recruiting_3yr")
     g = g.join(rec, ["team", "season"], "left")
     g = g.withColumn("is_home", F.col("is_home") & ~F.coalesce(F.col("neutral_site"), F.lit(False)))
-    mom = prepare.fit_moments(g, MODEL_INPUTS, ddof=1)
-    z = prepare.apply_moments(g, mom, MODEL_INPUTS, clip=3.0)
-    for c in MODEL_FEATURES:
-        z = z.withColumn(c, F.coalesce(F.col(c), F.lit(0.0)))
+    path = f"{workspace(inp.spark, inp.root)}/models/scaling"
+    prepare.fit_moments(g, MODEL_INPUTS, ddof=1).write.mode("overwrite").parquet(path)
+    z = scaled_inputs(g, inp.spark.read.parquet(path))
     return cut_lineage(z.select("game_id", "team", "opponent", "conference", "season", "week", "is_home",
                                 "points_for", *MODEL_FEATURES))
 

@@ -255,6 +255,15 @@ ADVANCED_MEASURES = {
     "pointsPerOpportunity": "points_per_opportunity", "totalPPA": "total_ppa",
 }
 
+DOWN_MEASURES = {"rate": "rate", "ppa": "ppa", "successRate": "success_rate", "explosiveness": "explosiveness"}
+#: Groups of measures, with the start of their column names.
+ADVANCED_GROUPS = {
+    "havoc": ("havoc_", {"total": "total", "frontSeven": "front_seven", "db": "db"}),
+    "standardDowns": ("standard_downs_", DOWN_MEASURES), "passingDowns": ("passing_downs_", DOWN_MEASURES),
+    "rushingPlays": ("rushing_plays_", DOWN_MEASURES), "passingPlays": ("passing_plays_", DOWN_MEASURES),
+    "fieldPosition": ("", {"averageStart": "average_start", "averagePredictedPoints": "average_predicted_points"}),
+}
+
 
 def flatten_advanced_stats(adv: DataFrame) -> DataFrame:
     """Season advanced statistics as flat off_*/def_* columns, one row per team-season."""
@@ -263,10 +272,8 @@ def flatten_advanced_stats(adv: DataFrame) -> DataFrame:
         cols += [F.col(f"{side}.plays").alias(f"{prefix}_plays"), F.col(f"{side}.drives").alias(f"{prefix}_drives")]
         for src, dst in ADVANCED_MEASURES.items():
             cols.append(F.col(f"{side}.{src}").alias(f"{prefix}_{dst}"))
-        cols += [F.col(f"{side}.havoc.total").alias(f"{prefix}_havoc_total"),
-                 F.col(f"{side}.standardDowns.successRate").alias(f"{prefix}_standard_downs_success_rate"),
-                 F.col(f"{side}.passingDowns.successRate").alias(f"{prefix}_passing_downs_success_rate"),
-                 F.col(f"{side}.fieldPosition.averageStart").alias(f"{prefix}_average_start")]
+        for group, (start, measures) in ADVANCED_GROUPS.items():
+            cols += [F.col(f"{side}.{group}.{src}").alias(f"{prefix}_{start}{dst}") for src, dst in measures.items()]
     return adv.dropDuplicates(["season", "team"]).select(*cols)
 
 

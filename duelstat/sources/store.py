@@ -118,6 +118,27 @@ def publish(spark: SparkSession, path: str, table: DataFrame) -> DataFrame:
     return spark.read.parquet(f"{path}/v={version}")
 
 
+def update_columns(spark: SparkSession, path: str, values: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Fill ``columns`` of a stored table by key, adding those that it lacks, and return the table.
+
+    Its rows and all other columns stay as they are. Rows whose key ``values`` lacks get NULL, and keys
+    that the table lacks are left out. ``values`` must hold one row per key. If nothing would change, no version is written.
+    """
+    current = read_versioned(spark, path)
+    if current is None:
+        raise ValueError(f"no table is stored at {path}")
+    if not values.groupBy(*keys).count().where("count > 1").isEmpty():
+        raise ValueError("values must hold one row per key")
+    filled = current.drop(*columns).join(values.select(*keys, *columns), list(keys), "left")
+    if set(columns) <= set(current.columns):
+        old = current.select(*keys, F.struct(*columns).alias("_old"))
+        new = values.select(*keys, F.struct(*columns).alias("_new"))
+        blank = F.struct(*[F.lit(None).cast(values.schema[c].dataType).alias(c) for c in columns])
+        if old.join(new, list(keys), "left").where(F.col("_old") != F.coalesce("_new", blank)).isEmpty():
+            return current
+    return publish(spark, path, filled)
+
+
 def merge_earliest(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str], order: str) -> int:
     """Keep, for every key, the row with the smallest ``order`` ever delivered.
 

@@ -72,3 +72,18 @@ def test_plays_stream_reads_one_file_or_a_folder_of_parts(spark, data_dir, scrat
 def test_conference_crosstab_has_one_row_per_key(spark, data_dir):
     table = jobs.conference_crosstab(spark, f"{data_dir}/sf0.01")
     assert table.groupBy("conference", "script").count().where("count > 1").count() == 0
+
+
+def test_update_columns_leaves_everything_else(spark, scratch):
+    path = f"{scratch}/c"
+    store.publish(spark, path, spark.createDataFrame([("a", 1, 5.0), ("b", 1, None), ("c", 2, 7.0)], "team string, season int, v double"))
+    labels = spark.createDataFrame([("a", 1, 3), ("b", 1, None), ("new", 1, 4)], "team string, season int, style int")
+    table = store.update_columns(spark, path, labels, ["team", "season"], ["style"])
+    assert {tuple(r) for r in table.select("team", "season", "v", "style").collect()} == {("a", 1, 5.0, 3), ("b", 1, None, None), ("c", 2, 7.0, None)}
+    assert store.current_version(spark, path) == 2
+    store.update_columns(spark, path, labels, ["team", "season"], ["style"])
+    assert store.current_version(spark, path) == 2  # the same values again
+    changed = store.update_columns(spark, path, labels.where("team = 'b'"), ["team", "season"], ["style"])
+    assert {r.style for r in changed.collect()} == {None} and store.current_version(spark, path) == 3
+    with pytest.raises(ValueError):
+        store.update_columns(spark, path, labels.union(labels), ["team", "season"], ["style"])

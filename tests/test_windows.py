@@ -56,3 +56,19 @@ def test_decayed_mean_matches_brute_force(spark):
             continue
         w = 0.7 ** np.arange(len(prev))
         assert got[r.game_id].d == pytest.approx(float((w * prev.margin).sum() / w.sum()))
+
+
+def test_form_before_also_answers_for_games_to_come(spark):
+    rows = _rows(spark)
+    form = {r.game_id: r for r in windows.form_before(rows, rows, ["off_epa", "def_epa"]).collect()}
+    for r in windows.trailing_form(rows).collect():
+        assert (form[r.game_id].off_epa, form[r.game_id].def_epa) == (r.last3_off_epa, r.last3_def_epa)
+    to_come = rows.where("game_id = 5").withColumn("game_id", F.lit(99)).withColumn("game_date", F.lit(dt.date(2024, 9, 20)))
+    asked = windows.form_before(rows, to_come.union(to_come.withColumn("team", F.lit("New"))), ["off_epa"]).collect()
+    assert {(r.team, r.off_epa) for r in asked} == {("A", 0.25), ("New", None)}
+
+
+def test_games_without_a_kickoff_are_numbered_too(spark):
+    rows = spark.createDataFrame([("A", 2024, 1, None, 7), ("A", 2024, 1, 5, 3), ("A", 2024, 2, None, 1)], "team string, season int, week int, kickoff int, game_id int")
+    got = {r.game_id: r.n for r in windows.position_in_season(rows, ["week", "kickoff", "game_id"], "n").collect()}
+    assert got == {7: 1, 3: 2, 1: 3}
