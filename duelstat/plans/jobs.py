@@ -20,7 +20,7 @@ from duelstat.operators import plays as play_ops
 from duelstat.operators import cluster, forecasts, models, players, prepare, quality, regression, reshape, screening, stats, windows
 from duelstat.plans.inputs import Inputs
 from duelstat.session import cut_lineage, stage_table, workspace
-from duelstat.sources import feeds, store
+from duelstat.sources import feeds, partitions, store
 from duelstat.streaming import plays as play_stream
 
 # ------------------------------------------------------------------ loads
@@ -265,7 +265,7 @@ def pivot_team_stats(spark, root):
     """Wide season statistics per team, upserted by season and team."""
     wide = Inputs(spark, root).team_stats_wide
     path = f"{workspace(spark, root)}/team_stats"
-    out = store.upsert(spark, path, wide, ["season", "team"], [c for c in wide.columns if c not in ("season", "team")])
+    out = partitions.upsert(spark, path, wide, ["season", "team"], [c for c in wide.columns if c not in ("season", "team")], ["season"])
     return out.select(*wide.columns)
 
 
@@ -273,8 +273,8 @@ def stage_sp_ratings(spark, root):
     """Season ratings flattened, upserted by season and team."""
     sp = Inputs(spark, root).sp_ratings
     path = f"{workspace(spark, root)}/sp_ratings"
-    out = store.upsert(spark, path, sp, ["season", "team_name"],
-                       [c for c in sp.columns if c not in ("season", "team_name")])
+    out = partitions.upsert(spark, path, sp, ["season", "team_name"],
+                            [c for c in sp.columns if c not in ("season", "team_name")], ["season"])
     return out.select(*sp.columns)
 
 
@@ -949,8 +949,8 @@ def game_environment(spark, root):
 def ingest_plays_stream(spark, root):
     """Stream play deliveries into the play table, once per play id, resumable."""
     base = workspace(spark, root)
-    play_stream.ingest_plays(spark, f"{root}/plays.parquet", f"{base}/plays", f"{base}/_streams/plays")
-    return play_stream.play_table(spark, f"{base}/plays").select(*feeds.PLAY_COLUMNS.values())
+    play_stream.ingest_plays(spark, f"{root}/plays.parquet", f"{base}/plays_by_week", f"{base}/_streams/plays_by_week")
+    return play_stream.play_table(spark, f"{base}/plays_by_week").select(*feeds.PLAY_COLUMNS.values())
 
 
 def refresh_sources(spark, root):
@@ -967,7 +967,7 @@ def refresh_sources(spark, root):
     load_games(spark, root)
     counts.append(("games", spark.read.parquet(f"{base}/games").count()))
     ingest_plays_stream(spark, root)
-    counts.append(("plays", store.read_versioned(spark, f"{base}/plays").count()))
+    counts.append(("plays", play_stream.play_table(spark, f"{base}/plays_by_week").count()))
     for name, fn in (("odds", flatten_odds), ("team_stats", pivot_team_stats), ("sp_ratings", stage_sp_ratings),
                      ("teams", stage_fbs_teams)):
         counts.append((name, fn(spark, root).count()))
@@ -975,11 +975,11 @@ def refresh_sources(spark, root):
     counts.append(("venues", store.upsert(spark, f"{base}/venues", venues, ["venue_id"],
                                           [c for c in venues.columns if c != "venue_id"]).count()))
     rec = inp.recruiting
-    counts.append(("recruiting", store.upsert(spark, f"{base}/recruiting", rec, ["year", "team"],
-                                              ["points", "rank", "commits"]).count()))
+    counts.append(("recruiting", partitions.upsert(spark, f"{base}/recruiting", rec, ["year", "team"],
+                                                   ["points", "rank", "commits"], ["year"]).count()))
     adv = inp.advanced
-    counts.append(("advanced_stats", store.upsert(spark, f"{base}/advanced_stats", adv, ["season", "team"],
-                                                  [c for c in adv.columns if c not in ("season", "team")]).count()))
+    counts.append(("advanced_stats", partitions.upsert(spark, f"{base}/advanced_stats", adv, ["season", "team"],
+                                                       [c for c in adv.columns if c not in ("season", "team")], ["season"]).count()))
     weather = _weather_table(spark, root)
     counts.append(("weather", weather.count()))
     spark.createDataFrame(counts, "table_name string, rows bigint").withColumn(
@@ -1001,7 +1001,7 @@ def build_feature_layer(spark, root):
                         ("team_season_features", lambda: team_season_features_frame(inp)),
                         ("team_season_context", lambda: team_season_context(spark, root)),
                         ("game_environment", lambda: game_environment(spark, root))):
-        frame().write.mode("overwrite").parquet(f"{base}/{name}")
+        frame().write.mode("overwrite").partitionBy("season").parquet(f"{base}/{name}")
         built[name] = spark.read.parquet(f"{base}/{name}")
     gtf = built["game_team_features"]
     checks = [

@@ -78,6 +78,24 @@ def read_versioned(spark: SparkSession, path: str) -> DataFrame | None:
     return None if v is None else spark.read.parquet(f"{path}/v={v}")
 
 
+def upserted(current: DataFrame, batch: DataFrame, keys: Sequence[str], update_cols: Sequence[str], ingested_col: str | None) -> DataFrame:
+    """``current`` with the new keys of ``batch``, and with ``update_cols`` of its other keys overwritten."""
+    keep = [c for c in current.columns if c not in keys]
+    b = batch.withColumn("_in_batch", F.lit(True))
+    cur = current.withColumn("_in_current", F.lit(True))
+    j = cur.join(b, list(keys), "full_outer")
+    cols = []
+    refreshed = set(update_cols) | ({ingested_col} if ingested_col else set())
+    for c in keep:
+        if c in refreshed:
+            cols.append(F.when(b["_in_batch"], b[c]).otherwise(cur[c]).alias(c))
+        elif c in batch.columns:
+            cols.append(F.when(cur["_in_current"], cur[c]).otherwise(b[c]).alias(c))
+        else:
+            cols.append(cur[c].alias(c))
+    return j.select(*keys, *cols)
+
+
 def upsert(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str],
            update_cols: Sequence[str], ingested_col: str | None = "_ingested_at") -> DataFrame:
     """Insert new keys and overwrite only ``update_cols`` of existing keys.
@@ -90,20 +108,7 @@ def upsert(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str]
     if current is None:
         merged = batch
     else:
-        keep = [c for c in current.columns if c not in keys]
-        b = batch.withColumn("_in_batch", F.lit(True))
-        cur = current.withColumn("_in_current", F.lit(True))
-        j = cur.join(b, list(keys), "full_outer")
-        cols = []
-        refreshed = set(update_cols) | ({ingested_col} if ingested_col else set())
-        for c in keep:
-            if c in refreshed:
-                cols.append(F.when(b["_in_batch"], b[c]).otherwise(cur[c]).alias(c))
-            elif c in batch.columns:
-                cols.append(F.when(cur["_in_current"], cur[c]).otherwise(b[c]).alias(c))
-            else:
-                cols.append(cur[c].alias(c))
-        merged = j.select(*keys, *cols)
+        merged = upserted(current, batch, keys, update_cols, ingested_col)
     version = (current_version(spark, path) or 0) + 1
     merged.write.mode("overwrite").parquet(f"{path}/v={version}")
     spark.createDataFrame([(version,)], "version int").write.mode("append").parquet(f"{path}/_manifest")

@@ -4,14 +4,14 @@ Deliveries land as Parquet files; a file stream picks up each new file once,
 and ``foreachBatch`` merges the micro-batch into the play table by play id,
 keeping the earliest-received delivery. The stream's checkpoint records which
 files were processed, so a stopped job resumes where it left off, and the
-keyed merge makes a replayed micro-batch change nothing.
+keyed merge makes a replayed micro-batch change nothing. Only weeks that a batch touches are rewritten.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duelstat.sources import feeds, store
+from duelstat.sources import feeds, partitions
 
 
 def ingest_plays(spark: SparkSession, landing: str, table: str, checkpoint: str, pattern: str = "*.parquet",
@@ -27,7 +27,7 @@ def ingest_plays(spark: SparkSession, landing: str, table: str, checkpoint: str,
     stream = reader.parquet(landing)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        store.merge_earliest(batch.sparkSession, table, feeds.stage_plays(batch), ["play_id"], "received_at")
+        partitions.merge_earliest(batch.sparkSession, table, feeds.stage_plays(batch), ["play_id"], "received_at", ["season", "week"])
 
     query = (stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
@@ -35,5 +35,5 @@ def ingest_plays(spark: SparkSession, landing: str, table: str, checkpoint: str,
 
 
 def play_table(spark: SparkSession, table: str) -> DataFrame:
-    """The current version of the play table."""
-    return store.read_versioned(spark, table)
+    """The play table as it stands."""
+    return partitions.read(spark, table)
