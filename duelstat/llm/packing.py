@@ -11,6 +11,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from duelstat.session import stage_table
 
@@ -79,8 +80,15 @@ def _packed(ids: list[int]) -> bytes:
 _encoders: dict[str, WordEncoder] = {}
 
 
+def _key_type(docs: DataFrame, key: str) -> tuple[str, dict[str, str]]:
+    """The key's type in Spark and, for whole numbers, the pandas type that can hold nulls."""
+    kind = docs.schema[key].dataType
+    return ("long", {"key": "Int64"}) if isinstance(kind, IntegralType) else (kind.simpleString(), {})
+
+
 def tokenize_pieces(docs: DataFrame, tokenizer: str, key: str, text: str, capacity: int, end_id: int) -> DataFrame:
     """One row per piece of at most ``capacity`` tokens: its place in the text, length and checksum."""
+    kind, nullable = _key_type(docs, key)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         if tokenizer not in _encoders:
@@ -96,10 +104,10 @@ def tokenize_pieces(docs: DataFrame, tokenizer: str, key: str, text: str, capaci
                     for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                         part = ids[at : at + 4 * capacity]
                         rows.append((name, piece, at // 4, len(part) // 4, crc32(part)))
-            yield pd.DataFrame(rows, columns=["key", "piece", "start", "length", "ids_crc32"]).astype({"key": "Int64"})
+            yield pd.DataFrame(rows, columns=["key", "piece", "start", "length", "ids_crc32"]).astype(nullable)
 
-    return docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).mapInPandas(
-        cut, "key long, piece int, start long, length long, ids_crc32 long"
+    return docs.select(F.col(key).cast(kind).alias("key"), F.col(text).alias("text")).mapInPandas(
+        cut, f"key {kind}, piece int, start long, length long, ids_crc32 long"
     )
 
 
@@ -211,10 +219,11 @@ def pack_documents(
 
     Returns per piece the key, ``piece``, ``start``, ``length``, ``ids_crc32``,
     ``sequence_id`` and ``offset``. Null and empty texts hold only the end mark;
-    repeated rows are packed each. The key must be a whole number or null.
+    repeated rows are packed each. Keys may be null.
     ``tokenizer`` is the path of a tokenizer file that every executor can read.
     """
     cut = stage_table(tokenize_pieces(docs, tokenizer, key, text, capacity, end_id), "pieces")
+    kind, nullable = _key_type(docs, key)
     shards = cut.count() // SHARD_PIECES + 1
 
     def pack(shard: pd.DataFrame) -> pd.DataFrame:
@@ -222,10 +231,10 @@ def pack_documents(
         shard["bin"] = fit_bins(shard["length"].to_numpy(), capacity)
         shard["sequence_id"] = shard["shard"].astype("int64") * (1 << 32) + shard["bin"]
         shard["offset"] = shard.groupby("bin")["length"].cumsum() - shard["length"]
-        return shard[["key", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]].astype({"key": "Int64"})
+        return shard[["key", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]].astype(nullable)
 
     dealt = cut.withColumn("shard", F.pmod(F.xxhash64("key", "piece", "ids_crc32", F.monotonically_increasing_id()), F.lit(shards)).cast("int"))
     packed = dealt.groupBy("shard").applyInPandas(
-        pack, "key long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
+        pack, f"key {kind}, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
     )
     return packed.withColumnRenamed("key", key)

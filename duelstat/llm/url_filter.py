@@ -35,15 +35,20 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^/?#]*([^?#]*)", 1)
 
 
+def query_of(url: Column) -> Column:
+    """The query with its question mark; empty if there is none or it holds nothing."""
+    return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^[^?#]*(\?[^#]+)", 1)
+
+
 def canonical_url(url: Column) -> Column:
     """One spelling for the addresses under which a site serves the same page.
 
-    Drops the scheme, a leading ``www.`` or ``m.``, the query, the fragment, a
-    trailing slash and an ``.html`` ending. Null without a host.
+    Drops the scheme, a leading ``www.`` or ``m.`` before a name with a dot, the fragment, a
+    trailing slash and an ``.html`` ending. The query stays, as it may choose the page. Null without a host.
     """
-    host = F.regexp_replace(host_of(url), r"^(www|m)\.", "")
+    host = F.regexp_replace(host_of(url), r"^(www|m)\.(?=[^.]+\.[^.])", "")
     path = F.regexp_replace(path_of(url), r"(/|\.html?)$", "")
-    return F.when(host != "", F.concat(host, path))
+    return F.when(host != "", F.concat(host, path, query_of(url)))
 
 
 def _without_dots(path: Column) -> Column:
@@ -60,9 +65,10 @@ def _without_dots(path: Column) -> Column:
 
 
 def resolve_url(target: Column, page: Column) -> Column:
-    """The absolute address that a link on a page leads to, without query and fragment; null if it leads to no host."""
+    """The absolute address that a link on a page leads to, without fragment; null if it leads to no host."""
     scheme, host = F.regexp_extract(page, r"(?s)^(.*?)://", 1), host_of(page)
     plain = F.regexp_extract(target, r"(?s)^([^?#]*)", 1)
+    query = F.when((plain == "") & (query_of(target) == ""), query_of(page)).otherwise(query_of(target))
     folder = F.regexp_extract(path_of(page), r"(?s)^(.*/)", 1)
     path = (
         F.when(plain == "", path_of(page))
@@ -73,7 +79,7 @@ def resolve_url(target: Column, page: Column) -> Column:
         F.when(target.rlike(r"(?i)^[a-z][a-z0-9+.-]*://"), target)
         .when(target.rlike(r"(?i)^[a-z][a-z0-9+.-]*:") | (host == ""), F.lit(None))
         .when(target.startswith("//"), F.concat(scheme, F.lit(":"), target))
-        .otherwise(F.concat(scheme, F.lit("://"), host, path))
+        .otherwise(F.concat(scheme, F.lit("://"), host, path, query))
     )
 
 

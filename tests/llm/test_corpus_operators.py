@@ -139,7 +139,7 @@ def test_trigram_queries_follow_the_patterns():
 def test_blocks_reach_aliases_unless_one_is_allowed(spark):
     link = '<link rel="canonical" href="https://bad.org/x/1">'
     pages = [
-        (1, "http://bad.org/x/1", ""), (2, "https://other.com/a", link), (3, "https://www.other.com/a/?q=1", None),
+        (1, "http://bad.org/x/1", ""), (2, "https://other.com/a", link), (3, "https://www.other.com/a/#top", None),
         (4, "https://good.com/1", '<link rel="canonical" href="https://bad.org/x/2">'), (5, "http://bad.org/x/2", ""),
         (6, "http://third.com/c", '<link href="https://good.com/1" rel="canonical">'), (7, None, None), (8, "no address", ""),
     ]
@@ -154,7 +154,7 @@ def test_blocks_reach_aliases_unless_one_is_allowed(spark):
 def test_blocks_reach_aliases_by_relative_links(spark):
     link = '<link rel="canonical" href="{}">'
     pages = [
-        (1, "http://a.org/bad/1", ""), (2, "http://a.org/x/y", link.format("/bad/1")), (3, "http://a.org/x/z", link.format("../bad/./1?q")),
+        (1, "http://a.org/bad/1", ""), (2, "http://a.org/x/y", link.format("/bad/1")), (3, "http://a.org/x/z", link.format("../bad/./1#q")),
         (4, "https://b.org/n", link.format("//a.org/bad/1")), (5, "http://a.org/p", link.format("/q") + link.format("bad/1")),
         (6, "http://a.org/m", link.format("mailto:bad/1")), (7, "http://b.org/o", link.format("/bad/1")),
     ]
@@ -162,6 +162,17 @@ def test_blocks_reach_aliases_by_relative_links(spark):
     assert {r.page_id for r in found.collect() if r.verdict == "block"} == {1, 2, 3, 4, 5}
 
 
+def test_other_pages_of_a_site_are_no_aliases(spark):
+    link = '<link rel="canonical" href="{}">'
+    pages = [
+        (1, "http://bad.org/x?id=1", link.format("/view?id=1")), (2, "http://bad.org/view?id=1", ""), (3, "http://bad.org/view?id=2", ""), (4, "http://bad.org/view", ""),
+        (5, "http://m.org/x", ""), (6, "http://www.org/x", ""), (7, "http://www.m.org/x", ""), (8, "http://bad.org/y?a", link.format("?id=3")), (9, "http://bad.org/y?id=3", ""),
+    ]
+    rules = rules_from_text("block bad.org/x\nblock www.org/x\nblock bad.org/y")
+    found = filter_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), rules)
+    assert {r.page_id for r in found.collect() if r.verdict == "block"} == {1, 2, 6, 8, 9}
+
+
 def test_mixture_keeps_every_document_and_its_limit(spark):
     docs = table(spark, [prose(i, 50) for i in range(200)]).withColumn("source", F.when(F.col("doc_id") <= 150, "big").when(F.col("doc_id") <= 190, "small"))
     mixed = mixing.mix_sources(docs, repetition_limit=2.0).groupBy("source").agg(F.count("*").alias("n"), F.count_distinct("doc_id").alias("d"))
