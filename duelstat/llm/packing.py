@@ -76,7 +76,7 @@ def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-#: One per tokenizer file and worker, so that words stay known from task to task.
+#: One per tokenizer file and worker, as loading takes a while.
 _encoders: dict[str, WordEncoder] = {}
 
 
@@ -105,6 +105,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer: str, key: str, text: str, capaci
                         part = ids[at : at + 4 * capacity]
                         rows.append((name, piece, at // 4, len(part) // 4, crc32(part)))
             yield pd.DataFrame(rows, columns=["key", "piece", "start", "length", "ids_crc32"]).astype(nullable)
+        encoder.known = {"": b""}  # the worker may go on to other work
 
     return docs.select(F.col(key).cast(kind).alias("key"), F.col(text).alias("text")).mapInPandas(
         cut, f"key {kind}, piece int, start long, length long, ids_crc32 long"

@@ -23,7 +23,8 @@ SURE = 14
 SKETCH_BITS = 2048
 #: Bits of the filter that tells which sets to compare in full; its size doesn't depend on the data.
 FILTER_BITS = 1 << 23
-CHUNK_CHARS = 1_000_000
+#: Characters whose words are hashed at a time, at some hundred bytes each.
+CHUNK_CHARS = 1 << 18
 
 _RANDOM = np.random.default_rng(5)
 _BYTES = _RANDOM.integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
