@@ -185,14 +185,12 @@ def _may_link(left: str, right: str) -> Column:
     return (4 * F.least(a, b) >= 3 * F.greatest(a, b)) & (7 * _distance(left, right) <= a + b)
 
 
-def _verify(source: DataFrame, named: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs whose shingle sets are similar enough, compared in full.
+def _sets_again(source: DataFrame, named: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Shingle sets of the ``wanted`` nodes, each once.
 
-    The sets are made again where the texts lie, for one row of each, and only those of the pairs move. A
+    The sets are made again where the texts lie, for one row of each, and only the wanted ones move. A
     filter of fixed size picks the rows; what it lets through by chance falls out in the join.
     """
-    pairs = stage_table(pairs, "pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     place = F.pmod(F.xxhash64("key"), F.lit(FILTER_BITS))
     rows = named.select("node", "key").join(wanted, "node").groupBy("node").agg(F.min("key").alias("key")).select(place.alias("place"))
     bits = np.zeros(FILTER_BITS // 64, np.int64)
@@ -212,7 +210,11 @@ def _verify(source: DataFrame, named: DataFrame, pairs: DataFrame) -> DataFrame:
             yield pd.DataFrame(rows, columns=["node", "shingles"])
 
     made = source.select("text", place.alias("place")).mapInPandas(pack, "node long, shingles binary").join(wanted, "node")
-    sets = made.groupBy("node").agg(F.first("shingles").alias("shingles"))
+    return stage_table(made.groupBy("node").agg(F.first("shingles").alias("shingles")), "shingles")
+
+
+def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs whose shingle sets are similar enough, compared in full."""
 
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
         found = []
@@ -222,18 +224,33 @@ def _verify(source: DataFrame, named: DataFrame, pairs: DataFrame) -> DataFrame:
             found.append(4 * both >= 3 * (len(a) + len(b) - both))
         return pd.Series(found, dtype=bool)
 
-    sets = stage_table(sets, "shingles")
     matched = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
     return stage_table(matched.where(F.pandas_udf(similar, "boolean")("left", "right")).select("a", "b"), "linked")
 
 
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+
+
+def _verify(source: DataFrame, named: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs that are linked, going by their texts."""
+    pairs = stage_table(pairs, "pairs")
+    return _similar(pairs, _sets_again(source, named, _ends(pairs)))
+
+
+def _compared(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The pairs that may be linked by their sizes and sketches, and how far ``apart`` the sketches are."""
+    left, right = (nodes.select(F.col("node").alias(end), F.struct("n_shingles", "sketch").alias(side)) for end, side in (("a", "x"), ("b", "y")))
+    return pairs.join(left, "a").join(right, "b").where(_may_link("x", "y")).select("a", "b", _distance("x", "y").alias("apart"))
+
+
 def similar_text_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Components of texts linked by a Jaccard similarity of at least 0.75 between their five-word shingles.
 
     Equal sets are one node. Nodes that share a sketch key are candidates, and those
     whose sketches differ too much are dropped. Each node is first compared with its closest
-    candidate among the first nodes of its keys, then among nodes drawn at random; this joins most families of near copies. What
-    then still lies in different components under one key is compared pair by pair.
+    candidate among the first nodes of its keys, then among nodes drawn at random; this joins most families of near copies. Of
+    nodes whose keys then still hold several components, those are compared that share one of their rarest shingles.
     A link is made only after comparing both sets in full.
 
     Returns per row the key, ``n_shingles`` and ``component_id``, the smallest key that
@@ -251,20 +268,17 @@ def similar_text_groups(docs: DataFrame, key: str = "doc_id", text: str = "text"
     grouped = shared.select(F.explode(F.array("lead", "node")).alias("node")).distinct()
     nodes = stage_table(nodes.join(grouped, "node"), "nodes")
 
-    pairs = shared.select("lead", "node").distinct()
-    close = stage_table(
-        pairs.join(nodes.select(F.col("node").alias("lead"), F.struct("n_shingles", "sketch").alias("x")), "lead")
-        .join(nodes.select("node", F.struct("n_shingles", "sketch").alias("y")), "node")
-        .where(_may_link("x", "y"))
-        .select(F.col("lead").alias("a"), F.col("node").alias("b"), _distance("x", "y").alias("apart")),
-        "close",
-    )
+    close = stage_table(_compared(shared.select(F.col("lead").alias("a"), F.col("node").alias("b")).distinct(), nodes), "close")
     linked = _verify(source, named, close.groupBy("b").agg(F.min_by("a", "apart").alias("a")).select("a", "b"))
     members = stage_table(connected_components(linked, "a", "b"), "members")
-    linked = linked.union(_verify(source, named, _closest_of_new_leads(_open_members(shared, members, nodes))))
+    linked = linked.union(_verify(source, named, _closest_of_new_leads(_open_members(shared, members), nodes)))
     members = stage_table(connected_components(linked, "a", "b"), "members")
-    rest = _across(close.select("a", "b"), members).union(_open_pairs(_open_members(shared, members, nodes)))
-    members = connected_components(linked.union(_verify(source, named, rest.distinct())), "a", "b").toDF("node", "component")
+
+    apart = stage_table(_across(close.select("a", "b"), members), "apart")
+    opened = stage_table(_open_members(shared, members).select("node", "component").distinct().join(nodes.drop("sketch"), "node"), "open")
+    sets = _sets_again(source, named, opened.select("node").union(_ends(apart)).distinct())
+    rest = apart.union(_compared(_rare_pairs(opened, sets), nodes).select("a", "b")).distinct()
+    members = connected_components(linked.union(_similar(rest, sets)), "a", "b").toDF("node", "component")
 
     placed = named.drop("sketch").join(members, "node", "left").withColumn("place", F.coalesce("component", "node"))
     least = placed.where("n_shingles > 0").groupBy("place").agg(F.min("key").alias("least"))
@@ -280,28 +294,62 @@ def _across(pairs: DataFrame, members: DataFrame) -> DataFrame:
     return pairs.join(left, "a", "left").join(right, "b", "left").where(apart).select("a", "b")
 
 
-def _open_members(shared: DataFrame, members: DataFrame, nodes: DataFrame) -> DataFrame:
+def _open_members(shared: DataFrame, members: DataFrame) -> DataFrame:
     """The nodes of keys that hold several components so far, apart from each key's first node."""
     placed = shared.join(members, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
     several = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    opened = placed.join(several, "key").join(nodes, "node")
-    return stage_table(opened.select("key", F.struct("node", "component", "n_shingles", "sketch").alias("x")), "open")
+    return placed.join(several, "key")
 
 
-def _closest_of_new_leads(opened: DataFrame) -> DataFrame:
+def _closest_of_new_leads(opened: DataFrame, nodes: DataFrame) -> DataFrame:
     """Each open node with the closest of the nodes that its keys draw at random.
 
     In a large family of near copies, the first node of many keys is the same one, which may be far from most. Another
     try joins nearly all of the family, so that few of its pairs are left to compare.
     """
+    opened = stage_table(opened.join(nodes, "node").select("key", F.struct("node", "component", "n_shingles", "sketch").alias("x")), "open")
     drawn = opened.groupBy("key").agg(F.min(F.struct(F.xxhash64("key", "x.node"), "x"))["x"].alias("y"))
     near = opened.join(drawn, "key").where((F.col("x.component") != F.col("y.component")) & _may_link("x", "y"))
     return near.groupBy(F.col("x.node").alias("b")).agg(F.min_by("y.node", _distance("x", "y")).alias("a")).select("a", "b")
 
 
-def _open_pairs(opened: DataFrame) -> DataFrame:
-    """Pairs of open nodes under one key that may be linked and aren't connected so far."""
-    other = opened.select("key", F.col("x").alias("y"))
-    differ = (F.col("x.node") < F.col("y.node")) & (F.col("x.component") != F.col("y.component"))
-    matched = opened.alias("l").join(other.alias("r"), (F.col("l.key") == F.col("r.key")) & differ & _may_link("x", "y"))
-    return matched.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+def _single_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One row for each shingle of each set, in parts of bounded size."""
+    for batch in batches:
+        sizes = batch["shingles"].map(len).astype("int64") // 8
+        for _, part in batch.groupby(sizes.cumsum() // CHUNK_CHARS):
+            shingles = np.frombuffer(b"".join(part["shingles"]), np.int64)
+            yield pd.DataFrame({"shingle": shingles, "node": np.repeat(part["node"].to_numpy(), sizes[part.index])})
+
+
+def _rare_pairs(opened: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs of open nodes in different components that share a shingle early enough to be linked.
+
+    Each set is put in order from its rarest shingle to its most common one. From the first shingle that two
+    linked sets share, both must go on for at least 3/7 of their joint size. That is 3/4 of either set
+    and 6/7 of the smaller one, so a passage that many texts hold brings only those together that hold little else.
+    Under one shingle, the component with most nodes is compared with the others, never with itself.
+    """
+    single = sets.mapInPandas(_single_shingles, "shingle long, node long")
+    common = single.groupBy("shingle").count().where("count > 1")
+    from_last = F.sort_array(F.collect_list(F.struct("count", "shingle")), asc=False)
+    ordered = single.join(common, "shingle").groupBy("node").agg(from_last.alias("from_last"))
+    keys = ordered.join(opened, "node").select("node", "component", "n_shingles", F.posexplode("from_last").alias("after", "x"))
+    keys = keys.select("x.shingle", "node", "component", "n_shingles", (F.col("after") + 1).alias("left")).where("4 * left >= 3 * n_shingles")
+    keys = stage_table(keys, "rare")
+
+    sizes = keys.groupBy("shingle", "component").agg(F.count("*").alias("size"))
+    main = sizes.groupBy("shingle").agg(F.max(F.struct("size", "component"))["component"].alias("main"), F.count("*").alias("parts"))
+    keys = stage_table(keys.join(main.where("parts > 1").drop("parts"), "shingle"), "rare")
+    small, aside = keys.where("7 * left >= 6 * n_shingles"), F.col("component") != F.col("main")
+    found = [_meeting(small.where(aside), keys), _meeting(small.where(~aside), keys.where(aside))]
+    return found[0].union(found[1]).distinct()
+
+
+def _meeting(small: DataFrame, large: DataFrame) -> DataFrame:
+    """Pairs of a node and one at least as large under the same shingle, with enough left from there on."""
+    x, y = small.alias("x"), large.alias("y")
+    ordered = F.struct("x.n_shingles", "x.node") < F.struct("y.n_shingles", "y.node")
+    enough = 7 * F.least("x.left", "y.left") >= 3 * (F.col("x.n_shingles") + F.col("y.n_shingles"))
+    met = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component")) & ordered & enough)
+    return met.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))

@@ -63,6 +63,33 @@ def test_near_copies_link_as_in_brute_force(spark):
     assert [found[i + 1].n_shingles for i in range(len(texts))] == [len(s) for s in sets]
 
 
+def least_linked(texts):
+    """For each text the place of the first that links lead to, comparing all pairs of sets of word sequences."""
+    sets = []
+    for text in texts:
+        words = text.lower().split()
+        sets.append({tuple(words[i : i + 5]) for i in range(max(len(words) - 4, 1))})
+    parent = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 4 * len(a & b) >= 3 * len(a | b):
+                low, high = sorted((parent[i], parent[j]))
+                parent = [low if p == high else p for p in parent]
+    return parent
+
+
+def test_texts_around_a_common_passage_link_as_in_brute_force(spark):
+    texts = []
+    for passage, own in ((50, 25), (200, 90)):
+        for i in range(90):  # some hold little else, and some of the rest is shared as well
+            before = prose(1000 + i % 30, i * own // 90)
+            texts.append(f"{before} {prose(passage, passage)} {prose(i, i % 7)}")
+    found = {r.doc_id: r.component_id for r in similar_texts.similar_text_groups(table(spark, texts)).collect()}
+    expected = least_linked(texts)
+    assert 10 < len(set(expected)) < len(texts)
+    assert [found[i + 1] for i in range(len(texts))] == [p + 1 for p in expected]
+
+
 def test_sketches_never_differ_in_more_bits_than_their_sets():
     rng = np.random.default_rng(0)
     a = rng.integers(0, 1 << 63, 500, np.uint64)
