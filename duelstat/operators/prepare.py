@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duelstat.session import stage_table
@@ -209,3 +209,19 @@ def stratified_split(df: DataFrame, key: str, stratum: str, fraction: float = 0.
     rest = r.where(~boundary).withColumn("_test", whole_test)
     out = rest.unionByName(b)
     return out.select(key, stratum, F.when(F.col("_test"), "test").otherwise("train").alias("split"))
+
+
+def split_by_time(df: DataFrame, period: Column, fraction: float = 0.2) -> DataFrame:
+    """Adds ``split``: 'test' for the latest periods, 'train' for all before them.
+
+    Whole periods are tested, as few as hold at least ``fraction`` of the rows, so
+    nothing is learned from a game that was played later than one it is judged on.
+    Rows without a period train. Only one count per period is put in order.
+    """
+    df = df.withColumn("_period", period)
+    counts = df.where(F.col("_period").isNotNull()).groupBy("_period").count()
+    later = F.coalesce(F.sum("count").over(Window.orderBy(F.desc("_period")).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    total = F.sum("count").over(Window.partitionBy())
+    tested = counts.select("_period", (later < fraction * total).alias("_tested")).where("_tested")
+    return df.join(tested, "_period", "left").withColumn(
+        "split", F.when(F.col("_tested"), "test").otherwise("train")).drop("_period", "_tested")

@@ -1097,17 +1097,17 @@ def rating_surplus_frame(inp: Inputs, min_games: int = 7, rating_lag: int = 0) -
     return g.withColumn("surplus_delta", F.col("home_surplus") - F.col("away_surplus"))
 
 
-def evaluate_forecasts(spark, root, fraction: float = 0.2, seed: int = 42):
+def evaluate_forecasts(spark, root, fraction: float = 0.2):
     """Held-out evaluation of a rating-plus-Elo forecaster against a
     rating-only baseline: Brier score, calibration by probability tenth and
     spread error by final margin bucket, over all games, per season and by
     conference or non-conference game. Ratings are those of the season before,
-    as a season's own are known only after it. Both are fitted on the 80% training
-    split of each season."""
+    as a season's own are known only after it. Both are judged on the latest weeks, which
+    hold a fifth of the games, and fitted on all games before them."""
     inp = Inputs(spark, root)
-    g = rated_games(inp, rating_lag=1).join(inp.completed.select(F.col("id").alias("game_id"), "conferenceGame"), "game_id")
-    split = prepare.stratified_split(g.select("game_id", "season"), "game_id", "season", fraction, seed)
-    g = g.join(split.select("game_id", "split"), "game_id")
+    week = F.struct("season", F.col("seasonType") == "postseason", "week").alias("played_in")
+    g = rated_games(inp, rating_lag=1).join(inp.completed.select(F.col("id").alias("game_id"), "conferenceGame", week), "game_id")
+    g = prepare.split_by_time(g.where("rating_diff is not null and elo_diff is not null"), F.col("played_in"), fraction)
     subgroups = {"all": F.lit("all"), "season": F.col("season"),
                  "conference_game": F.when(F.col("conferenceGame"), "conference").otherwise("non_conference")}
     return forecasts.evaluate(g, ["rating_diff", "elo_diff"], ["rating_diff"], subgroups)
