@@ -38,14 +38,14 @@ def learn_odds(
     prior_tokens: float = 100.0,
     least_odds: float = 6.0,
     least_contexts: int = 5,
-    vocabulary: int = 50_000,
 ) -> ToxicityModel:
     """Log-odds of each token between toxic and other documents.
 
     Counts get a Dirichlet prior of ``prior_tokens`` tokens spread like the whole
     corpus, which draws rare tokens towards no difference. Toxic documents must also
     use a token after at least ``least_contexts`` different words, counting one
-    for each text: words of a text that was merely copied often fail that. At most ``vocabulary`` tokens with the highest odds are kept. All labelled rows are counted.
+    for each text: words of a text that was merely copied often fail that. All labelled rows are
+    counted and all tokens found are kept; their number is bounded by the labelled toxic texts, not by the corpus.
     """
     known = labelled.where(F.col(toxic).isNotNull()).select(
         (F.col(toxic) > 0).alias("toxic"), F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), BETWEEN).alias("words"), F.xxhash64(text).alias("doc")
@@ -71,8 +71,7 @@ def learn_odds(
         return F.log((F.col(count) + prior) / (F.lit(total + prior_tokens) - F.col(count) - prior))
 
     found = both.select("token", (odds("bad", n_bad) - odds("good", n_good)).alias("odds")).where(F.col("odds") >= least_odds)
-    rows = found.orderBy(F.desc("odds"), "token").limit(vocabulary).collect()
-    return ToxicityModel({r["token"]: r["odds"] for r in rows}, share)
+    return ToxicityModel({r["token"]: r["odds"] for r in found.collect()}, share)
 
 
 def _forms(word: Column) -> Column:
@@ -121,8 +120,6 @@ def chance(passages: list[float], length: int, rate: float) -> float:
             continue
         tail = -total + (r - 1) * log(total) - lgamma(r + 1) - lgamma(r)
         best = min(best, exp(max(tail, -700.0)))
-        if r == 50:  # the tail falls with every passage; it is long past any threshold here
-            break
     return best
 
 
