@@ -16,9 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
+from duelstat.session import stage_table
 from duelstat.sources import store
 
 MANIFEST = "write long, folder string, part string, shape string"
+#: Rows that a first load aims to put into one file.
+ROWS_PER_FILE = 200_000
 
 
 def _parts(spark: SparkSession, path: str) -> list:
@@ -51,14 +54,48 @@ def _names(rows: DataFrame, by: Sequence[str]) -> set[str]:
     return {"/".join(f"{c}={value(r[c])}" for c in by) for r in rows.select(*by).distinct().collect()}
 
 
-def _replace(spark: SparkSession, path: str, parts: set[str], rows: DataFrame, by: Sequence[str]) -> None:
+def _next_folder(spark: SparkSession, path: str) -> tuple[int, str]:
     write = max((p["write"] for p in _parts(spark, path)), default=0) + 1
-    folder = f"{write:08d}-{uuid.uuid4().hex}"
-    rows.repartition(*by, F.pmod(F.xxhash64(*rows.columns), F.lit(8))).write.partitionBy(*by).parquet(f"{path}/{folder}")
-    lines = [(write, folder, part, rows.schema.json()) for part in sorted(parts)]
+    return write, f"{write:08d}-{uuid.uuid4().hex}"
+
+
+def _publish(spark: SparkSession, path: str, write: int, folder: str, parts: set[str], shape: StructType) -> None:
+    lines = [(write, folder, part, shape.json()) for part in sorted(parts)]
     spark.createDataFrame(lines, MANIFEST).coalesce(1).write.mode("append").parquet(f"{path}/_parts")
 
 
+def _replace(spark: SparkSession, path: str, parts: set[str], rows: DataFrame, by: Sequence[str]) -> None:
+    write, folder = _next_folder(spark, path)
+    rows.repartition(*by, F.pmod(F.xxhash64(*rows.columns), F.lit(8))).write.partitionBy(*by).parquet(f"{path}/{folder}")
+    _publish(spark, path, write, folder, parts, rows.schema)
+
+
+def _load_first(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str], order: str, by: Sequence[str]) -> int:
+    """Store each key's earliest row where no row of its part is stored yet; returns the number of rows.
+
+    Whole rows are shuffled once, to the file that they belong to, and the earliest is found there. Only keys that were
+    delivered for several parts are brought together by themselves. These are told by hashes, so a clash costs time only.
+    """
+    largest = batch.groupBy(*by).count().agg(F.max("count")).first()[0]
+    if not largest:
+        return 0
+    place, part = F.xxhash64(*keys), F.xxhash64(*by, *[F.col(c).isNull() for c in by])
+    parts_of_key = batch.groupBy(place.alias("_place")).agg(F.min(part).alias("_low"), F.max(part).alias("_high"))
+    moved = stage_table(parts_of_key.where("_low != _high").select("_place"), "moved")
+    rows = batch.withColumn("_place", place)
+    settled = rows.join(moved, "_place", "left_anti").withColumn("_file", F.pmod("_place", F.lit(largest // ROWS_PER_FILE + 1))).drop("_place")
+    write, folder = _next_folder(spark, path)
+    target = f"{path}/{folder}"
+    first = store.first_by_key(settled.repartition(*by, "_file"), [*by, "_file", *keys], order)
+    first.select(*batch.columns).write.partitionBy(*by).parquet(target)
+    if not moved.isEmpty():
+        several = rows.join(moved, "_place", "left_semi").drop("_place")
+        store.first_by_key(several, keys, order).select(*batch.columns).write.mode("append").partitionBy(*by).parquet(target)
+    stored = spark.read.schema(batch.schema).parquet(target)
+    _publish(spark, path, write, folder, _names(stored, by), batch.schema)
+    return stored.count()
+
+
 def upsert(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str], update_cols: Sequence[str], by: Sequence[str],
            ingested_col: str | None = "_ingested_at") -> DataFrame:
     """Insert new keys and overwrite only ``update_cols`` of existing ones, like the upsert of whole tables.
@@ -80,12 +117,12 @@ def merge_earliest(spark: SparkSession, path: str, batch: DataFrame, keys: Seque
 
     A batch that brings nothing new or earlier, such as a replayed one, writes nothing.
     """
+    current = read(spark, path, _names(batch, by))
+    if current is None:
+        return _load_first(spark, path, batch, keys, order, by)
     fresh = store.first_by_key(batch, keys, order).cache()
-    current = read(spark, path, _names(fresh, by))
-    news = fresh
-    if current is not None:
-        stored = current.select(*keys, F.col(order).alias("_stored"), F.lit(True).alias("_known"))
-        news = fresh.join(stored, list(keys), "left").where(F.col("_known").isNull() | (F.col(order) < F.col("_stored"))).drop("_stored", "_known")
+    stored = current.select(*keys, F.col(order).alias("_stored"), F.lit(True).alias("_known"))
+    news = fresh.join(stored, list(keys), "left").where(F.col("_known").isNull() | (F.col(order) < F.col("_stored"))).drop("_stored", "_known")
     count = news.count()
     touched = _names(news, by)
     if count:

@@ -55,3 +55,23 @@ def test_a_write_that_stops_halfway_leaves_the_table_as_it_was(spark, scratch, m
 def test_parts_need_whole_numbers(spark, scratch):
     with pytest.raises(ValueError):
         partitions.upsert(spark, f"{scratch}/t", spark.createDataFrame([("a", 1)], "k string, v int"), ["k"], ["v"], ["k"])
+
+
+def test_a_first_load_shuffles_whole_rows_once_and_keeps_one_row_per_key(spark, scratch, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_FILE", 500)
+    batch = [(f"p{i % 4000}", 2024, i % 4000 % 3, i % 7, float(i)) for i in range(8000)]
+    # "moved" was delivered for another week first, and "c" came without a week
+    batch += [("moved", 2024, 1, 5, 1.0), ("moved", 2024, 9, 4, 2.0), ("c", 2024, None, 3, 3.0), ("moved", 2024, 8, 6, 4.0)]
+    expected = {}
+    for row in batch:
+        key = (row[3], row[1], -1 if row[2] is None else row[2], row[4])
+        if row[0] not in expected or key < expected[row[0]][0]:
+            expected[row[0]] = (key, row)
+    df = spark.createDataFrame(batch, PLAYS)
+    grouped = []
+    first_by_key = partitions.store.first_by_key
+    monkeypatch.setattr(partitions.store, "first_by_key", lambda *a: grouped.append(first_by_key(*a)) or grouped[-1])
+    assert partitions.merge_earliest(spark, f"{scratch}/plays", df, ["play_id"], "received_at", ["season", "week"]) == 4002
+    assert rows(spark, f"{scratch}/plays") == {row for _, row in expected.values()}
+    plan = grouped[0]._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
