@@ -19,6 +19,7 @@ estimated with them; both belong to the log-normal family.
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -70,50 +71,104 @@ def prepare_rows(df: DataFrame, spec: ModelSpec) -> DataFrame:
 
 
 class Pairings:
-    """Weighted cross-products of the global terms and the response, per (conference, team, opponent) and matchup."""
+    """Weighted cross-products of the model's terms and the response, per conference.
+
+    The driver receives one number for every two levels that met in a conference, and the products with the
+    global terms once per level, not per pairing.
+    """
 
     def __init__(self, rows: DataFrame, spec: ModelSpec, response: Column, weight: Column):
         self.spec = spec
         terms = [F.lit(1.0), F.col("home"), *[F.col(f) for f in spec.features], response]
-        upper = np.triu_indices(len(terms))
-        keys = ["conference", "team", "opponent", *(["matchup"] if "matchup" in spec.effects else [])]
-        found = rows.groupBy(*keys).agg(
-            F.count(F.lit(1)).alias("n"),
-            F.array(*[F.sum(weight * terms[i] * terms[j]) for i, j in zip(*upper)]).alias("sums"),
-        ).orderBy(*keys).toPandas()
-        self.cross = np.zeros((len(found), len(terms), len(terms)))
-        if len(found):
-            self.cross[:, upper[0], upper[1]] = np.stack(found["sums"].to_numpy())
-            self.cross[:, upper[1], upper[0]] = self.cross[:, upper[0], upper[1]]
-        self.conferences, self.conference = np.unique(found["conference"].to_numpy(str), return_inverse=True)
-        self.games = np.bincount(self.conference, found["n"], len(self.conferences))
+        size, last = len(terms), len(terms) - 1
+        upper = list(zip(*np.triu_indices(size)))
+        effects = [e for e in spec.effects if e in EFFECT_KEYS]
+        keys = [EFFECT_KEYS[e] for e in effects if e != "conference"]
+        sets = [(), *[(k,) for k in keys], *itertools.combinations(keys, 2)]
+        named = rows.withColumns({k: F.coalesce(F.col(k), F.lit("")) for k in ("conference", *keys)})
+        met = named.groupBy("conference", *keys).agg(
+            F.count(F.lit(1)).alias("n"), *[F.sum(weight * terms[i] * terms[j]).alias(f"s{i}_{j}") for i, j in upper])
+        # all products per conference, those of the intercept per level, and the weight alone for two levels
+        used = F.size(F.array_compact(F.array(*[F.when(F.grouping(k) == 0, 1) for k in keys]))) if keys else F.lit(0)
+        total = {(i, j): F.sum(f"s{i}_{j}") for i, j in upper}
+        sums = F.when(used == 0, F.array(*[total[x] for x in upper])).when(used == 1, F.array(*[total[0, j] for j in range(size)])) \
+            .otherwise(F.array(total[0, 0]))
+        found = met.groupingSets([[F.col("conference"), *[F.col(k) for k in s]] for s in sets], F.col("conference"), *[F.col(k) for k in keys]).agg(
+            F.when(used == 0, F.sum("n")).alias("n"), sums.alias("sums")).toPandas()
+        given = found[keys].notna().to_numpy() if keys else np.zeros((len(found), 0), bool)
+        tables = {}
+        for s in sets:
+            at = found[(given == [k in s for k in keys]).all(axis=1)]
+            tables[s] = at.sort_values(["conference", *s])
+        whole = tables[()]
+        self.conferences = whole["conference"].to_numpy(str)
+        self.games = whole["n"].to_numpy(float)
+        cross = np.zeros((len(whole), size, size))
+        if len(whole):
+            first, second = np.triu_indices(size)
+            cross[:, first, second] = cross[:, second, first] = np.stack(whole["sums"].to_numpy())
+        self.square = cross[:, last, last]
         self.names: list[str] = []
         self.levels: list[str | None] = []
         self.precision: list[float] = []
-        #: Each term's place among the parameters for every row, the global term that it multiplies, and its sign.
-        self.terms: list[tuple[np.ndarray, int, float]] = []
-        self.places: dict[str, np.ndarray] = {}
-        nowhere = np.zeros(len(found), int)
+        #: Products of two parameters' terms, and of a parameter's term with the response: conference, places, value.
+        self.products: list[tuple] = []
+        self.responses: list[tuple] = []
+        self.effects = effects
+
+        every = np.arange(len(self.conferences))
+        shared: list[tuple[np.ndarray, int]] = []  # place by conference, and the global term that it multiplies
         slopes = [(f"slope:{f}", i + 2, spec.slope_sd ** -2) for i, f in enumerate(spec.features)]
         own = [f"slope:{f}" for f in spec.slopes_by_conference]
         for name, source, precision in [("intercept", 0, 0.0), ("home", 1, spec.home_prior[1] ** -2), *[x for x in slopes if x[0] not in own]]:
-            self._add(name, [None], nowhere, source, 1.0, precision)
+            shared.append((np.full(len(every), self._add(name, [None], precision)), source))
         self.k = len(self.names)
         for name, source, precision in (x for x in slopes if x[0] in own):
-            self._add(name, self.conferences.tolist(), self.conference, source, 1.0, precision)
-        for name in (e for e in spec.effects if e in EFFECT_KEYS):
-            levels, code = np.unique(found[EFFECT_KEYS[name]].fillna("").to_numpy(str), return_inverse=True)
-            self.places[name] = len(self.names) + code
-            self._add(name, levels.tolist(), code, 0, EFFECT_SIGNS[name], spec.scales.get(name, 1.0) ** -2)
+            shared.append((self._add(name, self.conferences.tolist(), precision) + every, source))
+        starts, codes = {}, {}
+        for name in effects:
+            precision = spec.scales.get(name, 1.0) ** -2
+            if name == "conference":
+                shared.append((self._add(name, self.conferences.tolist(), precision) + every, 0))
+                continue
+            key = EFFECT_KEYS[name]
+            levels = np.unique(tables[(key,)][key].to_numpy(str))
+            starts[key], codes[key] = self._add(name, levels.tolist(), precision), levels
+        for i, (at, source) in enumerate(shared):
+            self.responses.append((every, at, cross[:, source, last]))
+            for other, factor in shared[: i + 1]:
+                self._product(every, at, other, cross[:, source, factor], at is other)
+        sign = {EFFECT_KEYS[e]: EFFECT_SIGNS[e] for e in effects}
+        for s in sets[1:]:
+            table = tables[s]
+            conference = np.searchsorted(self.conferences, table["conference"].to_numpy(str))
+            at = [starts[k] + np.searchsorted(codes[k], table[k].to_numpy(str)) for k in s]
+            values = np.stack(table["sums"].to_numpy()) if len(table) else np.zeros((0, size))
+            if len(s) == 2:
+                self._product(conference, *at, sign[s[0]] * sign[s[1]] * values[:, 0], False)
+                continue
+            self.responses.append((conference, at[0], sign[s[0]] * values[:, last]))
+            self._product(conference, at[0], at[0], values[:, 0], True)
+            for other, source in shared:
+                self._product(conference, at[0], other[conference], sign[s[0]] * values[:, source], False)
+        self.products = [np.concatenate(x) for x in zip(*self.products)]
+        self.responses = [np.concatenate(x) for x in zip(*self.responses)]
         self.estimated = {e: self._levels_of(e) for e in spec.estimated}
         for i in (i for i, (name, level) in enumerate(zip(self.names, self.levels)) if name == "matchup" and level == ""):
             self.precision[i] = 1e12  # rows without a matchup get no effect
 
-    def _add(self, name: str, levels: list, code: np.ndarray, source: int, sign: float, precision: float) -> None:
-        self.terms.append((len(self.names) + code, source, sign))
+    def _add(self, name: str, levels: list, precision: float) -> int:
+        """Add a parameter per level; returns the place of the first."""
+        start = len(self.names)
         self.names += [name] * len(levels)
         self.levels += levels
         self.precision += [precision] * len(levels)
+        return start
+
+    def _product(self, conference: np.ndarray, at: np.ndarray, other: np.ndarray, value: np.ndarray, same: bool) -> None:
+        self.products.append((conference, at, other, value))
+        if not same:
+            self.products.append((conference, other, at, value))
 
     def _levels_of(self, name: str) -> np.ndarray:
         return np.array([i for i, n in enumerate(self.names) if n == name and self.levels[i] != ""], int)
@@ -124,26 +179,22 @@ class Pairings:
 
     def equations(self, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Posterior precision matrix and right-hand side, with one weight per conference."""
-        cross = self.cross * weight[self.conference][:, None, None]
         size = len(self.names)
-        a, b = np.zeros((size, size)), np.zeros(size)
-        for i, (at, source, sign) in enumerate(self.terms):
-            b += np.bincount(at, sign * cross[:, source, -1], size)
-            for other, factor, other_sign in self.terms[: i + 1]:
-                np.add.at(a, (at, other), sign * other_sign * cross[:, source, factor])
-        a = np.tril(a) + np.tril(a, -1).T
+        conference, at, other, value = self.products
+        a = np.bincount(at * size + other, value * weight[conference], size * size).reshape(size, size)
+        conference, at, value = self.responses
+        b = np.bincount(at, value * weight[conference], size)
         a[np.diag_indices(size)] += self.precision
         b[1] += self.precision[1] * self.spec.home_prior[0]
         return a, b
 
     def squared_errors(self, theta: np.ndarray) -> np.ndarray:
         """Sum of squared residuals per conference."""
-        local = np.zeros(self.cross.shape[:2])
-        local[:, -1] = -1.0
-        for at, source, sign in self.terms:
-            local[:, source] += sign * theta[at]
-        errors = np.einsum("ri,rij,rj->r", local, self.cross, local)
-        return np.maximum(np.bincount(self.conference, errors, len(self.conferences)), 0.0)
+        count = len(self.conferences)
+        conference, at, other, value = self.products
+        errors = self.square + np.bincount(conference, value * theta[at] * theta[other], count)
+        conference, at, value = self.responses
+        return np.maximum(errors - 2 * np.bincount(conference, value * theta[at], count), 0.0)
 
 
 def solve_bounded(a: np.ndarray, b: np.ndarray, bounds: dict[int, tuple[float, float]], spread: Sequence[int] = ()) -> tuple[np.ndarray, dict[int, float]]:
@@ -203,7 +254,7 @@ def _fit_count(rows: DataFrame, spec: ModelSpec) -> tuple[Pairings, np.ndarray,
         if pairs is not None:
             for x, slope in zip(["home", *spec.features], theta[1 : pairs.k]):
                 eta = eta + F.lit(float(slope)) * F.col(x)
-            for name in pairs.places:
+            for name in pairs.effects:
                 table = [(pairs.levels[i], float(theta[i])) for i, n in enumerate(pairs.names) if n == name]
                 current = current.join(spark.createDataFrame(table, f"{EFFECT_KEYS[name]} string, e_{name} double"), EFFECT_KEYS[name])
                 eta = eta + F.lit(EFFECT_SIGNS[name]) * F.col(f"e_{name}")
@@ -268,7 +319,7 @@ def sample_posterior(df: DataFrame, spec: ModelSpec, chains: int = 4, draws: int
         for step in range(warmup + draws):
             a, b = pairs.equations(sd ** -2)
             root = np.linalg.cholesky(a)
-            theta = np.linalg.solve(root.T, np.linalg.solve(root, b) + rng.normal(size=len(b)))
+            theta = np.linalg.solve(a, b + root @ rng.normal(size=len(b)))
             errors = pairs.squared_errors(theta) + worth * guess ** 2
             sd = np.sqrt(errors / rng.chisquare(pairs.games + worth))
             if step >= warmup:

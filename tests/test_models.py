@@ -110,3 +110,26 @@ def test_bounded_solution_is_the_best_within_bounds():
             assert low <= x[i] <= high
             assert abs(slope[i]) < 1e-6 or (x[i] == low and slope[i] > 0) or (x[i] == high and slope[i] < 0)
         assert variance[2] > 0
+
+
+def _many_pairings(spark):
+    """Each of 40 teams meets all others, at features that are made up."""
+    teams = spark.range(40)
+    met = teams.crossJoin(teams.withColumnRenamed("id", "other")).where("id != other")
+    return met.selectExpr("id game_id", "concat('T', id) team", "concat('T', other) opponent", "2024 season", "id % 2 = 0 is_home",
+                          "'Even' conference", "20 + id % 7 points_for", *[f"rand({i}) f{i}" for i in range(5)])
+
+
+def test_two_teams_that_met_send_one_number_to_the_driver(spark, monkeypatch):
+    received, frame = [], type(spark.range(1))
+    to_pandas = frame.toPandas
+    monkeypatch.setattr(frame, "toPandas", lambda df: received.append(to_pandas(df)) or received[-1])
+    models.fit(_many_pairings(spark), models.ModelSpec(features=[f"f{i}" for i in range(5)]))
+    assert sum(len(sums) for found in received for sums in found["sums"]) <= 40 * 39 + 2 * 40 * 8 + 36
+
+
+def test_a_step_of_the_sampler_handles_few_numbers_per_pairing(spark):
+    spec = models.ModelSpec(features=[f"f{i}" for i in range(5)])
+    pairs = models.Pairings(models.prepare_rows(_many_pairings(spark), spec), spec, F.log1p("y"), F.lit(1.0))
+    held = [v for x in vars(pairs).values() for v in (x if isinstance(x, (list, tuple)) else [x]) if isinstance(v, np.ndarray)]
+    assert sum(v.size for v in held) < 20 * 40 * 39
