@@ -102,3 +102,15 @@ def test_dense_index_is_sorted_and_gapless(spark):
     names = spark.createDataFrame([(n,) for n in ["delta", "alpha", "charlie", "alpha", "bravo"]], "name string")
     got = prepare.dense_index(names.repartition(3), ["name"], "idx").orderBy("idx").collect()
     assert [(r.name, r.idx) for r in got] == [("alpha", 0), ("bravo", 1), ("charlie", 2), ("delta", 3)]
+
+
+def test_bootstrap_holds_the_weights_of_few_rows_at_a_time(spark, monkeypatch):
+    mix = regression._splitmix
+
+    def checked(x):
+        assert x.size <= 512_000
+        return mix(x)
+
+    monkeypatch.setattr(regression, "_splitmix", checked)
+    df = spark.range(5000).selectExpr("id", "rand(1) x", "rand(2) y").coalesce(1)
+    assert regression.bootstrap_corr(df, "x", "y", ["id"]).first().n == 5000
