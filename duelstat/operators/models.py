@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -311,8 +311,7 @@ def sample_posterior(df: DataFrame, spec: ModelSpec, chains: int = 4, draws: int
     centre = np.zeros(len(pairs.names))
     centre[1] = spec.home_prior[0]
 
-    def run(chain: pd.DataFrame) -> pd.DataFrame:
-        number = int(chain["chain"].iloc[0])
+    def draw_chain(number: int) -> pd.DataFrame:
         rng = np.random.default_rng([seed, number])
         sd = guess * np.exp(rng.normal(size=len(pairs.conferences)))
         kept = []
@@ -329,8 +328,12 @@ def sample_posterior(df: DataFrame, spec: ModelSpec, chains: int = 4, draws: int
         return pd.DataFrame({"parameter": np.tile(names, draws), "chain": number,
                              "draw": np.repeat(np.arange(draws), len(names)), "value": np.concatenate(kept)})
 
-    numbers = df.sparkSession.createDataFrame([(c,) for c in range(chains)], "chain int")
-    return numbers.groupBy("chain").applyInPandas(run, "parameter string, chain int, draw int, value double")
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield from map(draw_chain, batch["id"].tolist())
+
+    # partitions of a range stay apart, while groups this small would be shuffled into one task
+    return df.sparkSession.range(0, chains, 1, chains).mapInPandas(run, "parameter string, chain int, draw int, value double")
 
 
 def place(rows: DataFrame, effects: DataFrame, spec: ModelSpec) -> DataFrame:

@@ -57,6 +57,13 @@ def test_draws_agree_with_the_fit_and_pass_their_checks(spark):
     assert not models.convergence(stuck).toPandas()["rhat_ok"].any()
 
 
+def test_each_chain_is_a_task_of_its_own(spark):
+    _, _, games = _season("lognormal", 200, 4)
+    draws = models.sample_posterior(spark.createDataFrame(games), models.ModelSpec(features=["x"]), chains=3, draws=5, warmup=1)
+    tasks = draws.select("chain", F.spark_partition_id().alias("task")).distinct().toPandas()
+    assert len(tasks) == 3 and tasks["chain"].nunique() == tasks["task"].nunique() == 3
+
+
 def test_matchups_and_their_spread_are_recovered(spark):
     rng = np.random.default_rng(8)
     _, _, games = _season("lognormal", 12_000, 24)
