@@ -26,7 +26,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duelstat.session import stage_table
@@ -277,6 +277,24 @@ def _fit_count(rows: DataFrame, spec: ModelSpec) -> tuple[Pairings, np.ndarray,
     return pairs, theta, np.array([spread[c] for c in pairs.conferences]), a, settled
 
 
+def standard_errors(spark: SparkSession, precision: np.ndarray) -> np.ndarray:
+    """Roots of the diagonal of the inverse of ``precision``.
+
+    Each task solves for a share of the columns. Inverting hundreds of parameters in the session's own process
+    can stall, as NumPy would start threads there; Spark gives its workers one thread each.
+    """
+    size = len(precision)
+
+    def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            at = batch["id"].to_numpy()
+            columns = np.linalg.solve(precision, np.eye(size)[:, at])
+            yield pd.DataFrame({"id": at, "se": np.sqrt(columns[at, np.arange(len(at))])})
+
+    found = spark.range(0, size, 1, size // 500 + 1).mapInPandas(solve, "id long, se double").collect()
+    return np.array([se for _, se in sorted(found)])
+
+
 def fit(df: DataFrame, spec: ModelSpec) -> DataFrame:
     """Fit the model to team-game rows (points_for, conference, team,
     opponent, is_home and the feature columns). Returns the effects table.
@@ -287,7 +305,7 @@ def fit(df: DataFrame, spec: ModelSpec) -> DataFrame:
     rows = stage_table(prepare_rows(df, spec), "rows")
     lognormal = spec.family == "lognormal"
     pairs, theta, spread, precision, converged = (_fit_lognormal if lognormal else _fit_count)(rows, spec)
-    se = np.sqrt(np.diag(np.linalg.inv(precision)))
+    se = standard_errors(df.sparkSession, precision)
     effects = [e for e in zip(pairs.names, pairs.levels, theta.tolist(), se.tolist()) if e[1] != ""]
     effects += [(f"sd_{name}", None, pairs.precision[at[0]] ** -0.5, None) for name, at in pairs.estimated.items() if len(at)]
     for conference, value, games in zip(pairs.conferences.tolist(), spread.tolist(), pairs.games.tolist()):

@@ -119,6 +119,14 @@ def test_bounded_solution_is_the_best_within_bounds():
         assert variance[2] > 0
 
 
+def test_standard_errors_of_many_parameters(spark):
+    m = np.random.default_rng(4).normal(size=(1600, 1600)) / 40
+    precision = m + m.T + 5 * np.eye(1600)
+    errors = models.standard_errors(spark, precision)
+    for i in (0, 700, 1599):
+        assert errors[i] == pytest.approx(np.sqrt(np.linalg.solve(precision, np.eye(1600)[i])[i]))
+
+
 def _many_pairings(spark):
     """Each of 40 teams meets all others, at features that are made up."""
     teams = spark.range(40)
