@@ -256,7 +256,8 @@ def _fit_count(rows: DataFrame, spec: ModelSpec) -> tuple[Pairings, np.ndarray,
                 eta = eta + F.lit(float(slope)) * F.col(x)
             for name in pairs.effects:
                 table = [(pairs.levels[i], float(theta[i])) for i, n in enumerate(pairs.names) if n == name]
-                current = current.join(spark.createDataFrame(table, f"{EFFECT_KEYS[name]} string, e_{name} double"), EFFECT_KEYS[name])
+                effect = spark.createDataFrame(table, f"{EFFECT_KEYS[name]} string, e_{name} double")
+                current = current.join(F.broadcast(effect), EFFECT_KEYS[name])  # without the hint, the driver would gather and send all rows
                 eta = eta + F.lit(EFFECT_SIGNS[name]) * F.col(f"e_{name}")
         mu = F.exp(F.col("eta"))
         current = current.withColumn("eta", eta)
@@ -265,7 +266,7 @@ def _fit_count(rows: DataFrame, spec: ModelSpec) -> tuple[Pairings, np.ndarray,
         excess = (F.sum(F.pow(F.col("y") - mu, 2) - mu) + share * known) / (F.sum(mu * mu) + known)
         found = {r[0]: 1 / max(r[1], 1e-4) for r in current.groupBy("conference").agg(excess).collect()}
         sizes = spark.createDataFrame(list(found.items()), "conference string, size double")
-        pairs = Pairings(current.join(sizes, "conference"), spec, F.col("eta") + (F.col("y") - mu) / mu,
+        pairs = Pairings(current.join(F.broadcast(sizes), "conference"), spec, F.col("eta") + (F.col("y") - mu) / mu,
                          mu / (F.lit(1.0) + mu / F.col("size")))
         a, b = pairs.equations(np.ones(len(pairs.conferences)))
         new = np.linalg.solve(a, b)

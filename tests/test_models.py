@@ -143,6 +143,15 @@ def test_two_teams_that_met_send_one_number_to_the_driver(spark, monkeypatch):
     assert sum(len(sums) for found in received for sums in found["sums"]) <= 40 * 39 + 2 * 40 * 8 + 36
 
 
+def test_steps_of_the_count_fit_leave_the_rows_where_they_are(spark, monkeypatch):
+    plans, frame = [], type(spark.range(1))
+    to_pandas = frame.toPandas
+    monkeypatch.setattr(frame, "toPandas", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or to_pandas(df))
+    models.fit(_many_pairings(spark), models.ModelSpec(family="count", features=["f0"]))
+    joined = [p for p in plans if "Join" in p]
+    assert joined and all("BuildRight" in p and "BuildLeft" not in p and "SortMergeJoin" not in p for p in joined)
+
+
 def test_a_step_of_the_sampler_handles_few_numbers_per_pairing(spark):
     spec = models.ModelSpec(features=[f"f{i}" for i in range(5)])
     pairs = models.Pairings(models.prepare_rows(_many_pairings(spark), spec), spec, F.log1p("y"), F.lit(1.0))
