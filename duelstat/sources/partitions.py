@@ -20,7 +20,7 @@ from duelstat.session import stage_table
 from duelstat.sources import store
 
 MANIFEST = "write long, folder string, part string, shape string"
-#: Rows that a first load aims to put into one file.
+#: Rows that a first load aims to put into one file, and to sort at a time.
 ROWS_PER_FILE = 200_000
 
 
@@ -75,18 +75,21 @@ def _load_first(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence
 
     Whole rows are shuffled once, to the file that they belong to, and the earliest is found there. Only keys that were
     delivered for several parts are brought together by themselves. These are told by hashes, so a clash costs time only.
+    The number of tasks follows the number of rows, so that what a task sorts fits into its memory however large the load is.
     """
-    largest = batch.groupBy(*by).count().agg(F.max("count")).first()[0]
+    largest, total = batch.groupBy(*by).count().agg(F.max("count"), F.sum("count")).first()
     if not largest:
         return 0
+    tasks = max(total // ROWS_PER_FILE + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     place, part = F.xxhash64(*keys), F.xxhash64(*by, *[F.col(c).isNull() for c in by])
-    parts_of_key = batch.groupBy(place.alias("_place")).agg(F.min(part).alias("_low"), F.max(part).alias("_high"))
+    places = batch.select(place.alias("_place"), part.alias("_part")).repartition(tasks, "_place")
+    parts_of_key = places.groupBy("_place").agg(F.min("_part").alias("_low"), F.max("_part").alias("_high"))
     moved = stage_table(parts_of_key.where("_low != _high").select("_place"), "moved")
     rows = batch.withColumn("_place", place)
     settled = rows.join(moved, "_place", "left_anti").withColumn("_file", F.pmod("_place", F.lit(largest // ROWS_PER_FILE + 1))).drop("_place")
     write, folder = _next_folder(spark, path)
     target = f"{path}/{folder}"
-    first = store.first_by_key(settled.repartition(*by, "_file"), [*by, "_file", *keys], order)
+    first = store.first_by_key(settled.repartition(tasks, *by, "_file"), [*by, "_file", *keys], order)
     first.select(*batch.columns).write.partitionBy(*by).parquet(target)
     if not moved.isEmpty():
         several = rows.join(moved, "_place", "left_semi").drop("_place")

@@ -1,6 +1,7 @@
 """Writes to tables in parts, on made-up deliveries."""
 
 import os
+import re
 
 import pytest
 
@@ -75,3 +76,13 @@ def test_a_first_load_shuffles_whole_rows_once_and_keeps_one_row_per_key(spark,
     assert rows(spark, f"{scratch}/plays") == {row for _, row in expected.values()}
     plan = grouped[0]._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_a_larger_first_load_has_more_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_FILE", 100)
+    grouped, first_by_key = [], partitions.store.first_by_key
+    monkeypatch.setattr(partitions.store, "first_by_key", lambda *a: grouped.append(first_by_key(*a)) or grouped[-1])
+    df = spark.createDataFrame([(f"p{i}", 2024, i % 3, i % 7, float(i)) for i in range(4000)], PLAYS)
+    assert partitions.merge_earliest(spark, f"{scratch}/plays", df, ["play_id"], "received_at", ["season", "week"]) == 4000
+    tasks = re.search(r"Exchange hashpartitioning\(.*, (\d+)\)", grouped[0]._jdf.queryExecution().executedPlan().toString())
+    assert int(tasks[1]) >= 40
