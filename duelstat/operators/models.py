@@ -316,6 +316,22 @@ def fit(df: DataFrame, spec: ModelSpec) -> DataFrame:
         {"family": F.lit(spec.family), "converged": F.lit(bool(converged))})
 
 
+def solve_triangle(lower: np.ndarray, b: np.ndarray, transposed: bool = False, block: int = 64) -> np.ndarray:
+    """The x with ``lower @ x = b``, or with ``lower.T @ x = b``, for a lower triangular matrix.
+
+    It is solved block by block, so the work grows with the square of the size; a general solver's grows with the cube.
+    """
+    x = np.zeros(len(b))
+    starts = range(0, len(b), block)
+    for i in reversed(starts) if transposed else starts:
+        at = slice(i, i + block)
+        if transposed:
+            x[at] = np.linalg.solve(lower[at, at].T, b[at] - x[i + block :] @ lower[i + block :, at])
+        else:
+            x[at] = np.linalg.solve(lower[at, at], b[at] - lower[at, :i] @ x[:i])
+    return x
+
+
 def sample_posterior(df: DataFrame, spec: ModelSpec, chains: int = 4, draws: int = 250, warmup: int = 50, seed: int = 42) -> DataFrame:
     """Draws (parameter, chain, draw, value) of the log-normal model by Gibbs sampling.
 
@@ -337,7 +353,7 @@ def sample_posterior(df: DataFrame, spec: ModelSpec, chains: int = 4, draws: int
         for step in range(warmup + draws):
             a, b = pairs.equations(sd ** -2)
             root = np.linalg.cholesky(a)
-            theta = np.linalg.solve(a, b + root @ rng.normal(size=len(b)))
+            theta = solve_triangle(root, solve_triangle(root, b) + rng.normal(size=len(b)), transposed=True)
             errors = pairs.squared_errors(theta) + worth * guess ** 2
             sd = np.sqrt(errors / rng.chisquare(pairs.games + worth))
             if step >= warmup:

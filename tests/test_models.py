@@ -157,3 +157,13 @@ def test_a_step_of_the_sampler_handles_few_numbers_per_pairing(spark):
     pairs = models.Pairings(models.prepare_rows(_many_pairings(spark), spec), spec, F.log1p("y"), F.lit(1.0))
     held = [v for x in vars(pairs).values() for v in (x if isinstance(x, (list, tuple)) else [x]) if isinstance(v, np.ndarray)]
     assert sum(v.size for v in held) < 20 * 40 * 39
+
+
+def test_triangles_are_solved_in_small_blocks(monkeypatch):
+    rng, sizes, solve = np.random.default_rng(5), [], np.linalg.solve
+    lower, b = np.tril(rng.normal(size=(300, 300)) / 40) + np.eye(300), rng.normal(size=300)
+    expected = solve(lower, b), solve(lower.T, b)
+    monkeypatch.setattr(np.linalg, "solve", lambda a, x: sizes.append(len(a)) or solve(a, x))
+    assert models.solve_triangle(lower, b) == pytest.approx(expected[0])
+    assert models.solve_triangle(lower, b, transposed=True) == pytest.approx(expected[1])
+    assert sum(sizes) == 600 and max(sizes) < 100
